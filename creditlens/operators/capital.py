@@ -56,7 +56,7 @@ BU_GROUP = {
 
 DETAIL_ATTRIBUTES = [
     "icaap_bus_unit", "icaap_coll_typ", "icaap_cntr_typ", "icaap_prod_cd",
-    "icaap_team_desc", "on_off_ind", "elim_lvl",
+    "icaap_team_desc", "on_off_ind", "elim_lvl", "bal_ogl_acct", "alco_prod_cd",
 ]
 
 
