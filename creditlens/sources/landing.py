@@ -41,6 +41,11 @@ def checkpoint_root(spark: SparkSession, base_dir: str) -> str:
     return f"{output_root(spark, base_dir)}/_checkpoints"
 
 
+def table_dir(base_dir: str, name: str) -> str:
+    """Folder of a source table: ``<base_dir>/<name>.parquet``."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,6 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def partition_path(table_path: str, month) -> str:
     return f"{table_path}/report_month={month_end(month).isoformat()}"
 
