@@ -13,6 +13,40 @@ from creditlens.sources.tables import (
 )
 
 
+# DuckDB statement of account_collateral for December 2014, used as an independent check.
+ACCOUNT_COLLATERAL_SQL = """
+SELECT acct_key,
+       sum(pos_amt_hke) AS pos_amt, sum(allocated_cmv_hke) AS allocated,
+       sum(residual_cmv_hke) AS residual, sum(uncover_amt_hke) AS uncovered,
+       CASE WHEN sum(allocated_cmv_hke) IS NULL AND sum(residual_cmv_hke) IS NULL THEN NULL
+            ELSE coalesce(sum(allocated_cmv_hke), 0) + coalesce(sum(residual_cmv_hke), 0) END AS cmv
+FROM (SELECT nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS acct_key, *
+      FROM collateral_allocations WHERE as_of_dt >= TIMESTAMP '2014-12-01 00:00:00' AND as_of_dt < TIMESTAMP '2015-01-01 00:00:00')
+WHERE acct_key IS NOT NULL
+GROUP BY acct_key
+"""
+
+# DuckDB statement of counterparty_count for December 2014.
+COUNTERPARTY_COUNT_SQL = """
+WITH e AS (SELECT DISTINCT ON (extract_row_id) * FROM exposure_snapshots WHERE as_of_dt >= TIMESTAMP '2014-12-01 00:00:00' AND as_of_dt < TIMESTAMP '2015-01-01 00:00:00'),
+k AS (SELECT upper(trim(entity)) AS entity, nullif(trim(port_cd), '') AS port_cd, trim(cust_sec_id) AS cust,
+             nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS acct FROM e)
+SELECT entity, port_cd, count(*) AS row_count,
+       count(DISTINCT cust) + max(CASE WHEN cust IS NULL THEN 1 ELSE 0 END) AS counterparties,
+       count(DISTINCT acct) + max(CASE WHEN acct IS NULL THEN 1 ELSE 0 END) AS accounts
+FROM k GROUP BY entity, port_cd
+"""
+
+# DuckDB statement of exposure_subtotals for December 2014.
+EXPOSURE_SUBTOTALS_SQL = """
+WITH e AS (SELECT DISTINCT ON (extract_row_id) * FROM exposure_snapshots WHERE as_of_dt >= TIMESTAMP '2014-12-01 00:00:00' AND as_of_dt < TIMESTAMP '2015-01-01 00:00:00'),
+k AS (SELECT upper(trim(entity)) AS entity, coalesce(nullif(trim(port_cd), ''), 'NONE') AS port,
+             appl_crm_amt_hke, risk_weighted_amt_hke FROM e)
+SELECT CASE grouping(entity, port) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS level, entity, port,
+       count(*) AS row_count, coalesce(sum(appl_crm_amt_hke), 0) AS crm, coalesce(sum(risk_weighted_amt_hke), 0) AS rwa
+FROM k GROUP BY ROLLUP (entity, port)
+"""
+
 def account_collateral(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Per-account collateral totals and collateral market value for the month."""
     return cap.account_collateral(month_allocations(spark, base_dir, month)).select(

@@ -22,6 +22,18 @@ def _sum0(c):
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+# DuckDB statement of derivative_check for December 2014.
+DERIVATIVE_CHECK_SQL = """
+WITH e AS (SELECT DISTINCT ON (extract_row_id) * FROM exposure_snapshots WHERE as_of_dt >= TIMESTAMP '2014-12-01 00:00:00' AND as_of_dt < TIMESTAMP '2015-01-01 00:00:00')
+SELECT trim(port_cd) AS port_cd, trim(prod_sys_cd) AS prod_sys_cd, count(*) AS row_count,
+       coalesce(sum(cur_exp_amt_hke), 0) AS current, coalesce(sum(potent_exp_amt_hke), 0) AS potential,
+       coalesce(sum(appl_crm_amt_hke), 0) AS crm, coalesce(sum(risk_weighted_amt_hke), 0) AS rwa
+FROM e WHERE trim(port_cd) IN ('B10','B11','B12','B13','B14','B15','B16','B17','B18')
+GROUP BY 1, 2
+UNION ALL
+SELECT 'ALL', NULL, count(*), NULL, NULL, NULL, coalesce(sum(risk_weighted_amt_hke), 0) FROM e
+"""
+
 def off_balance_check(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Off-balance totals by port and CCF with port subtotals and an overall total."""
     e = month_exposures(spark, base_dir, month).withColumn("port_cd", clean_code("port_cd")).filter(

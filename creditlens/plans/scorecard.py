@@ -25,6 +25,14 @@ def _panel(spark, base_dir):
     return sc.performance_panel(_flags(spark, base_dir))
 
 
+# DuckDB statement of decline_reason_list.
+DECLINE_REASON_LIST_SQL = """
+SELECT napsref, array_to_string(list_sort(r), ' ') AS reasons, CAST(len(r) AS INTEGER) AS reason_count
+FROM (SELECT napsref, list_filter(list_transform(decline_reasons, lambda x: trim(x)), lambda x: x IS NOT NULL AND x <> '') AS r
+      FROM card_applications)
+WHERE len(r) > 0
+"""
+
 def decline_reason_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted decline reasons per application."""
     return sc.decline_reason_list(_apps(spark, base_dir))
