@@ -41,9 +41,9 @@ def industry_list(exposures: DataFrame) -> DataFrame:
         F.col("acct_key").isNotNull()).distinct()
 
 
-def tagged(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+def tagged(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, stored: bool = False) -> DataFrame:
     """The segmented fact with mainland, property and debt-security tags."""
-    seg = stress_jobs.segmented(spark, base_dir, month)
+    seg = (stress_jobs.stored_segmented if stored else stress_jobs.segmented)(spark, base_dir, month)
     listed = sheets.mainland_list(read_table(spark, base_dir, "sheet_rows")).filter("nbmce").select(
         F.col("acct_key").alias("_nk"), F.lit(True).alias("_nbmce"))
     props = industry_list(seg).select(F.col("acct_key").alias("_pk"), F.lit(True).alias("_prop"))
@@ -74,8 +74,8 @@ def reverse_segment():
     )
 
 
-def _segmented(spark, base_dir, month):
-    return tagged(spark, base_dir, month).withColumn("rev_segment", reverse_segment())
+def _segmented(spark, base_dir, month, stored: bool = False):
+    return tagged(spark, base_dir, month, stored).withColumn("rev_segment", reverse_segment())
 
 
 def reverse_segments(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -148,7 +148,7 @@ def reverse_loans(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run:
 
 def reverse_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST") -> DataFrame:
     """All segments of the tagged fact under one run's parameters, long form."""
-    t = _segmented(spark, base_dir, month)
+    t = _segmented(spark, base_dir, month, stored=True)
     p = stress_jobs.params(spark, base_dir, run, month)
     coll = stress_jobs._collateral(spark, base_dir, month)
     measures = ["crm", "ead", "rwa", "crm_npl", "ia", "ead_npl", "rwa_npl", "el", "ead_npl_secured", "ead_npl_clean"]

@@ -29,6 +29,17 @@ def segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFr
     return st.stress_segments(e)
 
 
+def stored_segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+    """The segmented fact written once as a month table and read back.
+
+    The mart uses it in several branches; reading a stored table instead of
+    re-running the enrichment joins in each branch cuts the lineage and the
+    repeated shuffles.
+    """
+    from creditlens.sources import landing
+    return landing.write_month(spark, base_dir, "segmented_fact", segmented(spark, base_dir, month), month, replace=True)
+
+
 def stress_segments(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Exactly one stress segment per exposure row of the month."""
     return segmented(spark, base_dir, month).select("extract_row_id", "cls", "segment")
@@ -100,8 +111,8 @@ def stress_taxi(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Data
     return st.taxi_summary(_taxi(spark, base_dir, month))
 
 
-def _banks(spark, base_dir, month):
-    seg = segmented(spark, base_dir, month).filter(F.col("segment") == "BANK")
+def _banks(spark, base_dir, month, seg=None):
+    seg = (segmented(spark, base_dir, month) if seg is None else seg).filter(F.col("segment") == "BANK")
     ratings = read_table(spark, base_dir, "agency_ratings")
     scale = F.broadcast(read_table(spark, base_dir, "rating_scale"))
     return rt.attach_notch(seg, rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale)), scale
@@ -120,9 +131,9 @@ def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: st
     segment and off-balance other loans keep today's values; exception rows
     keep null measures.  Report attributes are joined back once on the row id.
     """
-    seg = segmented(spark, base_dir, month)
+    seg = stored_segmented(spark, base_dir, month)
     p = params(spark, base_dir, run, month)
-    banks, scale = _banks(spark, base_dir, month)
+    banks, scale = _banks(spark, base_dir, month, seg)
     bu_map = F.create_map(*[F.lit(x) for kv in st.LOAN_SEGMENT_OF_BU.items() for x in kv])
     unmapped = seg.filter((F.col("segment") == "OTHER_LOAN") & (
         ~st.on_balance() | F.try_element_at(bu_map, upper_code("icaap_bus_unit")).isNull()))
