@@ -1,7 +1,7 @@
 """Removal of word sequences that already occur earlier in the corpus.
 
 Every window of consecutive words gets a 64-bit hash. Windows travel packed: a row holds the windows of many documents
-that fall into one hash range, about ten bytes for each, not one row for each window.
+that fall into one hash range, about eight bytes for each, not one row for each window.
 """
 
 from __future__ import annotations
@@ -22,16 +22,19 @@ GATHERED = 1_000_000
 _PACKED = "bucket int, known boolean, block long, ids binary, starts binary, hashes binary"
 
 
-def pack_integers(values: np.ndarray) -> bytes:
-    """Differences of 64-bit values, lowest bytes of all first, so that equal and small ones compress to almost nothing."""
-    steps = np.diff(values, prepend=values[:1] * 0)
-    return steps.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack_integers(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Compressed 64-bit integers, lowest bytes of all first; ``ascending`` ones as differences."""
+    steps = np.diff(values, prepend=values[:1] * 0) if ascending else values
+    planes = np.ascontiguousarray(steps.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpack_integers(packed: bytes) -> np.ndarray:
+def unpack_integers(packed: bytes, ascending: bool = False) -> np.ndarray:
     """The values given to ``pack_integers``, as unsigned integers."""
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * size, "zstd"), np.uint8).reshape(8, -1)
+    values = np.ascontiguousarray(planes.T).view("<u8").ravel()
+    return np.cumsum(values, dtype=np.uint64) if ascending else values
 
 
 def later_in_group(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +85,7 @@ def repeated_ranges(documents: DataFrame, size: int = 20) -> DataFrame:
             hashes, ids, starts = hashes[~later], ids[~later], starts[~later]
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             edges = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows += [(i, False, block, pack_integers(ids[a:b]), pack_integers(starts[a:b]), pack_integers(hashes[a:b]))
+            rows += [(i, False, block, pack_integers(ids[a:b]), pack_integers(starts[a:b]), pack_integers(hashes[a:b], ascending=True))
                      for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
             yield _rows(rows)
 
@@ -91,8 +94,9 @@ def repeated_ranges(documents: DataFrame, size: int = 20) -> DataFrame:
         done = [x for x in rows if x["known"]]
         rows = [x for x in rows if not x["known"]]
         if rows:
-            hashes, ids, starts = (np.concatenate([unpack_integers(x[c]) for x in rows]) for c in ("hashes", "ids", "starts"))
-            source = np.repeat(np.arange(len(rows)), [len(x["hashes"]) // 8 for x in rows])
+            each = [unpack_integers(x["hashes"], ascending=True) for x in rows]
+            source, hashes = np.repeat(np.arange(len(rows)), [len(x) for x in each]), np.concatenate(each)
+            ids, starts = (np.concatenate([unpack_integers(x[c]) for x in rows]) for c in ("ids", "starts"))
             order, later = later_in_group(hashes, ids.view(np.int64), starts.view(np.int64))
             at = order[later]
             at = at[np.lexsort((starts[at], ids.view(np.int64)[at], source[at]))]
