@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.functions.lineage import materialised
+
 #: Characters stripped from both ends of a line before it is compared.
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -19,9 +21,8 @@ def line_key(line: Column) -> Column:
     return lower_ascii(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _line_hash(line: Column) -> Column:
+def _hash(key: Column) -> Column:
     """128 bits, so that even trillions of different lines do not meet."""
-    key = line_key(line)
     return F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
 
 
@@ -39,10 +40,9 @@ def dedup_lines(documents: DataFrame, min_chars: int = 10, min_documents: int =
     """
     documents = documents.drop("n_lines", "n_dropped")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    long_enough = F.filter(lines, lambda line: F.char_length(F.btrim(line, F.lit(WHITE_SPACE))) >= min_chars)
-    held = documents.where("doc_id is not null").select(
-        "doc_id", F.explode(F.array_distinct(F.transform(long_enough, _line_hash))).alias("line")
-    )
+    keys = F.filter(F.transform(lines, line_key), lambda key: F.char_length(key) >= min_chars)
+    held = documents.where("doc_id is not null").select("doc_id", F.explode(F.array_distinct(F.transform(keys, _hash))).alias("line"))
+    held = materialised(held)  # 16 bytes for each line; taking the texts apart costs more than reading these again
     if min_documents <= 2:  # at least two documents hold a line if its smallest and largest doc_id differ
         shared = held.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
     else:
@@ -51,7 +51,7 @@ def dedup_lines(documents: DataFrame, min_chars: int = 10, min_documents: int =
     gone = held.join(shared.select("line", "keeper"), "line").where("doc_id > keeper")
     gone = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     split = documents.join(gone, "doc_id", "left").withColumn("_lines", lines)
-    left = F.filter("_lines", lambda line: ~F.array_contains("_gone", _line_hash(line)))
+    left = F.filter("_lines", lambda line: ~F.array_contains("_gone", _hash(line_key(line))))
     split = split.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(left))
     n_lines, n_kept = F.size("_lines").cast("long"), F.size("_kept").cast("long")
     out = split.withColumns({"text": F.array_join("_kept", "\n"), "n_lines": n_lines, "n_dropped": n_lines - n_kept})
