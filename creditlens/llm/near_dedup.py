@@ -19,8 +19,8 @@ SHINGLE = 5
 BANDS, ROWS = 40, 5
 #: Sets smaller than this are compared by some of their shingles instead, which cannot miss a link.
 SMALL = 64
-#: Shingles in one block of a candidate group; larger groups are compared block by block.
-BLOCK = 1 << 18
+#: Shingles that are compared in one task; larger candidate groups are cut into blocks, of which each pair fits.
+COMPARED = 1 << 17
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +156,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     ties = buckets.join(centres, "key").select(F.col("doc_id").alias("a"), "b").distinct()
     groups = connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = classes.select("doc_id", "n_shingles").join(groups, "doc_id")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    total = F.sum("n_shingles")
+    blocks = members.groupBy("group").agg(F.when(total <= COMPARED, 1).otherwise(F.ceil(2 * total / COMPARED)).cast("int").alias("blocks"))
     members = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
     members = members.select("doc_id", "group", "own", F.explode(others).alias("other"))
