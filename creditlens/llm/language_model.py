@@ -125,6 +125,18 @@ def count_words(documents: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def frequent_words(vocabulary: DataFrame) -> DataFrame:
+    """The words above a count that at most ``CACHED`` words exceed, found from their number at each of some 1,000 levels."""
+    level = F.floor(F.log2("n") * 16)
+    sizes, least, total = vocabulary.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), 1 << 30, 0
+    for x in sorted(sizes, key=lambda x: -x["level"]):
+        total += x["words"]
+        if total > CACHED:
+            break
+        least = x["level"]
+    return vocabulary.where(level >= least)
+
+
 def train_classes(documents: DataFrame, frequent: np.ndarray, rounds: int = 2) -> ClassModel:
     """Fit the class model by distributed gradient steps.
 
@@ -181,9 +193,10 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     vocabulary = materialised(count_words(learned))
     totals = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     n_train, n_words = sum(x["n"] for x in totals), sum(x["words"] for x in totals)
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(CACHED).toArrow()
+    top = frequent_words(vocabulary).toArrow()
     known, known_counts, endings = (top.column(c).to_numpy() for c in ("word", "n", "ending"))
-    frequent = np.flatnonzero(known.view(np.uint64) != END)[:FREQUENT]
+    order = np.lexsort((known, -known_counts))
+    frequent = order[known.view(np.uint64)[order] != END][:FREQUENT]
 
     group_tokens, group_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for x in totals:
