@@ -54,22 +54,21 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def host_rates(judged: DataFrame) -> DataFrame:
+def host_rates(judged: DataFrame, broadcast_hosts: int = 1_000_000) -> DataFrame:
     """Share of each ``source`` that ``failed``, shrunk towards the share that is usual among hosts (``host_rate``).
 
     The prior is a beta distribution with the mean and variance of the hosts' own rates, so a host with few documents is
     judged by it and one with many by its own. Where hosts do not differ, or there is one only, its strength is that of
-    a hundred documents.
+    a hundred documents. Up to ``broadcast_hosts`` hosts are marked for broadcasting, at some 50 bytes each.
     """
     hosts = judged.where("source is not null").groupBy("source").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")
     )
-    rates = hosts.agg((F.sum("bad") / F.sum("n")).alias("mean"), F.var_pop(F.col("bad") / F.col("n")).alias("spread"))
-    strength = F.when(F.col("spread") > 0, F.col("mean") * (1 - F.col("mean")) / F.col("spread") - 1).otherwise(100.0)
-    prior = rates.select("mean", F.greatest(F.lit(1.0), F.least(F.lit(100.0), strength)).alias("strength"))
-    shrunk = (F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))
-    one_row = F.broadcast(prior.withColumn("_one", F.lit(1)))
-    return hosts.withColumn("_one", F.lit(1)).join(one_row, "_one").select("source", shrunk.alias("host_rate"))
+    count, mean, spread = hosts.agg(F.count(F.lit(1)), F.sum("bad") / F.sum("n"), F.var_pop(F.col("bad") / F.col("n"))).first()
+    mean = mean or 0.0
+    strength = min(100.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 100.0
+    rates = hosts.select("source", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    return F.broadcast(rates) if count <= broadcast_hosts else rates
 
 
 def judge_documents(documents: DataFrame, host_limit: float = 0.5) -> DataFrame:
