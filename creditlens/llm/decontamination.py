@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -108,12 +109,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     An item of fewer than five words, or without text, is too short to tell and never matches; nor does such a document.
     Rows with equal ids are judged one by one. The benchmark goes to the executors in groups of about 20,000 items.
     """
-    parts = -(-benchmark.count() // ITEMS)
-    found = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, first_word long, n_words long")
+    parts, found = max(1, -(-benchmark.count() // ITEMS)), []
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select(F.col("item_id").cast("long"), "text").collect()
-        found = found.unionByName(_search(documents, ItemIndex([x[0] for x in rows], [x[1] for x in rows]), similarity))
-    return found
+        found.append(_search(documents, ItemIndex([x[0] for x in rows], [x[1] for x in rows]), similarity))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _search(documents: DataFrame, index: ItemIndex, similarity: float) -> DataFrame:
