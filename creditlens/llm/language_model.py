@@ -89,7 +89,7 @@ class ClassModel:
         scores -= scores.max(1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
-    def learn(self, features: list[np.ndarray], group: np.ndarray, seen: np.ndarray, rate: float = 0.1) -> None:
+    def learn(self, features: list[np.ndarray], group: np.ndarray, seen: np.ndarray, rate: float = 0.5) -> None:
         """One gradient step on the likelihood of the classes; ``seen`` gathers squared slopes (AdaGrad)."""
         gap = -np.exp(self.log_probabilities(features))
         gap[np.arange(len(group)), group] += 1
