@@ -24,6 +24,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Where tables are stored for later runs: ``spark.checkpoint.dir`` itself, not this session's folder below it."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def materialised(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared checkpoint folder.
 

@@ -39,19 +39,19 @@ FALLBACK_PORT_OF_COUNTERPARTY = {"BANK": "IV", "PSE": "II4", "RSB": "VIIIb", "IN
 
 # Business-unit groups used by the stress parameters and reports.
 BU_GROUP = {
-    "CBG": "1.0 WBG",
-    "WBG-REF": "1.1 WBG-REF",
-    "CBIC": "2.0 CBIC",
-    "IBG": "3.0 IBG",
-    "MBR": "3.0 IBG",
-    "IBG-SGP": "3.1 IBG-SGP",
-    "CARD": "4.0 PBG",
-    "RBG": "4.0 PBG",
-    "SCBF": "4.0 PBG",
-    "RBG-BB": "4.1 PBG-BB",
-    "CTU": "5.0 CTU",
-    "FUND": "5.0 CTU",
-    "TSY": "5.0 CTU",
+    "CBG": "WBG",
+    "WBG-REF": "WBG-REF",
+    "CBIC": "CBIC",
+    "IBG": "IBG",
+    "MBR": "IBG",
+    "IBG-SGP": "IBG-SGP",
+    "CARD": "PBG",
+    "RBG": "PBG",
+    "SCBF": "PBG",
+    "RBG-BB": "PBG-BB",
+    "CTU": "CTU",
+    "FUND": "CTU",
+    "TSY": "CTU",
 }
 
 DETAIL_ATTRIBUTES = [
@@ -210,35 +210,53 @@ def reclassify(exposures: DataFrame) -> DataFrame:
     }).drop("_ent", "_appl", "_prod", "_port", "_orig", "_short", "_arw", "_orw", "_flag", "_rw_set")
 
 
-# Counterparty-name patterns that mark intra-group exposures, per entity.
-INTERCOMPANY_PATTERNS = [
-    # (entity, portfolio prefix or None, name substring, flag set)
-    ("KW", None, "VORPEX VOR", "combined"),
-    ("VC", None, "PEXORU NALSUR", "combined"),
-    ("KW", "IV", "NALSUR BANK", "consolidated"),
-]
+def correct_subsidiaries(reclassified: DataFrame) -> DataFrame:
+    """The finance and mainland subsidiaries' own corrections, on top of ``reclassify``; adds ``deleted``.
+
+    Short-term bank claims of the finance subsidiary get a weight of 50 if they were at 100 without collateral, else 20.
+    The mainland subsidiary's derivatives are deleted, as the derivative sheet supplies them.
+    """
+    entity, port = upper_code("entity"), F.col("port_cd")
+    claim = F.coalesce((entity == "CF") & F.col("short_term") & (port == "IV"), F.lit(False))
+    bare = F.coalesce(F.col("orig_risk_weight") == 100, F.lit(False)) & blank_null("coll_acct_id").isNull()
+    weight = F.when(bare, 50.0).otherwise(20.0)
+    new = {"orig_port_cd": F.lit("IV"), "appl_risk_weight": weight, "orig_risk_weight": weight,
+           "rwa": F.col("appl_crm_amt_hke") * weight / 100.0, "flag_adj": F.lit("8.1")}
+    supplied = port.isin("B10", "B11", "B12", "B13", "B14", "B15", "B16", "B17")
+    return reclassified.withColumns({
+        **{name: F.when(claim, value).otherwise(F.col(name)) for name, value in new.items()},
+        "deleted": F.coalesce((entity == "SZ") & supplied, F.lit(False)),
+    })
 
 
-def flag_intercompany(exposures: DataFrame, patterns=INTERCOMPANY_PATTERNS) -> DataFrame:
-    """Flags for combined and consolidated elimination from counterparty-name rules.
+def flag_intercompany(exposures: DataFrame, companies: DataFrame) -> DataFrame:
+    """``elim_combined`` and ``elim_consolidated``: exposures to the bank's own group companies.
 
-    ``patterns`` is caller configuration: (entity, portfolio prefix or None,
-    upper-case name substring, 'combined' or 'consolidated').
+    ``companies`` lists names per booking entity and level. A name counts where it occurs in the counterparty's name, case
+    ignored; combined ones on port VI, consolidated ones on ports that start with IV. Names are gathered per entity first,
+    so each exposure stays one row.
     """
-    name = F.upper(F.coalesce(F.col("cust_name"), F.lit("")))
-    ent = upper_code("entity")
+    name, level = F.lower(blank_null("name_part")), upper_code("level")
+    names = companies.groupBy(upper_code("entity").alias("_entity")).agg(
+        F.collect_set(F.when(level == "COMBINED", name)).alias("_combined"),
+        F.collect_set(F.when(level == "CONSOLIDATED", name)).alias("_consolidated"),
+    )
+    held = F.lower("cust_name")
     port = clean_code("port_cd")
-    comb, cons = F.lit(False), F.lit(False)
-    for entity, prefix, text, kind in patterns:
-        cond = (ent == entity) & name.contains(text)
-        if prefix:
-            cond = cond & port.startswith(prefix)
-        cond = F.coalesce(cond, F.lit(False))
-        if kind == "combined":
-            comb = comb | cond
-        else:
-            cons = cons | cond
-    return exposures.withColumns({"flag_elim_combin": comb, "flag_elim_consol": cons})
+    found = lambda names: F.coalesce(F.exists(names, lambda x: F.contains(held, x)), F.lit(False))
+    e = exposures.join(names, upper_code(exposures["entity"]) == names["_entity"], "left")
+    return e.withColumns({
+        "elim_combined": F.coalesce(port == "VI", F.lit(False)) & found("_combined"),
+        "elim_consolidated": F.coalesce(port.startswith("IV"), F.lit(False)) & found("_consolidated"),
+    }).drop("_entity", "_combined", "_consolidated")
+
+
+def reporting_scope(exposures: DataFrame, companies: DataFrame) -> DataFrame:
+    """Whether each corrected exposure (``deleted`` set) counts in the consolidated and in the solo report."""
+    e = flag_intercompany(exposures, companies)
+    combined = ~F.col("deleted") & ~F.col("elim_combined")
+    own = F.coalesce(upper_code("entity").isin("KW", "VC"), F.lit(False))
+    return e.withColumns({"in_consolidated": combined & ~F.col("elim_consolidated"), "in_solo": combined & own})
 
 
 # ----------------------------------------------------- class and business unit
@@ -275,40 +293,37 @@ def business_unit(fact: DataFrame, real_estate_facilities: DataFrame | None = No
     team, retail small business on an unmapped port, remedial units by
     counterparty); missing units are inferred first-match; then the finance
     subsidiary, derivatives and listed real-estate facilities override.
-    Expects ``asset_class`` and the capital-detail attributes.
+    Expects ``asset_class``, ``fallback_port`` and the capital-detail attributes.
     """
-    supplied = blank_null("icaap_bus_unit")
-    cntr = upper_code("icaap_cntr_typ")
-    appl = upper_code("appl_cd")
-    ent = upper_code("entity")
-    bu = supplied
-    bu = F.when(supplied.isNotNull() & (appl == "OL"), F.lit("IBG")).otherwise(bu)
-    bu = F.when(supplied.isNotNull() & F.coalesce(F.upper(F.col("icaap_team_desc")).startswith("BUSINESS BANKING"), F.lit(False)),
-                F.lit("RBG-BB")).otherwise(bu)
-    bu = F.when(supplied.isNotNull() & (F.col("asset_class") == "99") & (cntr == "RSB"), F.lit("RBG-BB")).otherwise(bu)
-    bu = F.when((supplied == "RAM") & (cntr == "CORP"), F.lit("CBG")).otherwise(bu)
-    bu = F.when((supplied == "RAM") & (cntr == "RSB"), F.lit("RBG-BB")).otherwise(bu)
+    supplied = F.upper(blank_null("icaap_bus_unit"))
+    cntr, appl, ent = upper_code("icaap_cntr_typ"), upper_code("appl_cd"), upper_code("entity")
+    is_ = lambda condition: F.coalesce(condition, F.lit(False))
+    bu = F.when(is_(appl == "OL"), F.lit("IBG")).otherwise(supplied)
+    bu = F.when(is_(upper_code("icaap_team_desc").startswith("BUSINESS BANKING")), F.lit("RBG-BB")).otherwise(bu)
+    bu = F.when(is_((F.col("asset_class") == "99") & (cntr == "RSB")), F.lit("RBG-BB")).otherwise(bu)
+    bu = F.when(is_((supplied == "RAM") & (cntr == "CORP")), F.lit("CBG")).otherwise(bu)
+    bu = F.when(is_((supplied == "RAM") & (cntr == "RSB")), F.lit("RBG-BB")).otherwise(bu)
     inferred = (
         F.when(ent == "SZ", "CBIC")
-        .when(F.coalesce(F.col("source") == "BRANCH", F.lit(False)) if "source" in fact.columns else F.lit(False), "IBG-SGP")
         .when(appl == "OL", "IBG")
         .when(appl == "CC", "RBG")
-        .when(blank_null("prod_sys_cd").isNull() & acct_key("acct_id").isNull(), "CONSOL ADJ")
+        .when(blank_null("prod_sys_cd").isNull() & blank_null("acct_id").isNull(), "CONSOL ADJ")
         .when(clean_code("cust_bk_group") == "1", "RBG")
         .otherwise("CBG")
     )
-    bu = F.coalesce(F.when(supplied.isNotNull(), bu), inferred)
-    bu = F.when(ent == "CF", F.lit("SCBF")).otherwise(bu)
-    bu = F.when(F.col("asset_class") == "14", F.lit("CTU")).otherwise(bu)
+    bu = F.when(supplied.isNotNull(), bu).otherwise(inferred)
+    bu = F.when(is_(ent == "CF"), F.lit("SCBF")).otherwise(bu)
+    bu = F.when(effective_class() == "14", F.lit("CTU")).otherwise(bu)
     out = fact
     if real_estate_facilities is not None:
-        listed = real_estate_facilities.select(F.trim("fac_ref").alias("_re_fac")).distinct()
-        out = out.join(listed, F.trim(out["fac_ref"]) == listed["_re_fac"], "left")
+        listed = real_estate_facilities.select(blank_null("fac_ref").alias("_re_fac")).where("_re_fac is not null").distinct()
+        out = out.join(listed, clean_code(out["fac_ref"]) == listed["_re_fac"], "left")
         bu = F.when(F.col("_re_fac").isNotNull(), F.lit("WBG-REF")).otherwise(bu)
-        out = out.withColumn("ind_bus_unit", bu).drop("_re_fac")
-    else:
-        out = out.withColumn("ind_bus_unit", bu)
-    return out.withColumn("bu_group", F.coalesce(lookup(F.col("ind_bus_unit"), BU_GROUP), F.lit("6.0 OTHER")))
+    return out.withColumn("ind_bus_unit", bu).drop("_re_fac").withColumn("bu_group", unit_group("ind_bus_unit"))
+
+
+def unit_group(unit: str) -> Column:
+    return F.coalesce(lookup(F.col(unit), BU_GROUP), F.lit("OTHER"))
 
 
 # ------------------------------------------------------------ amounts and ids
@@ -316,20 +331,18 @@ def business_unit(fact: DataFrame, real_estate_facilities: DataFrame | None = No
 def allocate_pre_crm(exposures: DataFrame) -> DataFrame:
     """Split a repeated pre-mitigation amount equally over the slices that carry it.
 
-    Slices are counted per (original port, account, amount) with a hash
-    aggregate and joined back; adaptive execution splits a hot group.
+    Slices are counted per (original port, account, amount), null ports equal to each other, with a hash aggregate and
+    joined back. Rows without an account or amount join on their own row id, so they spread over all tasks and match
+    nothing.
     """
-    df = exposures.withColumns({"_ak": acct_key("acct_id"), "_op": clean_code("orig_port_cd")})
-    eligible = F.col("_ak").isNotNull() & F.col("orig_crm_amt_hke").isNotNull()
-    keys = ["_op", "_ak", "orig_crm_amt_hke"]
-    counts = df.filter(eligible).groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    counts = counts.withColumnsRenamed({k: f"_c{k}" for k in keys})
-    j = df.join(counts, reduce(lambda a, b: a & b, [df[k] == counts[f"_c{k}"] for k in keys]), "left")
-    n = F.when(eligible, F.col("_n")).otherwise(F.lit(1))
-    return j.withColumns({
-        "slice_count": n,
-        "orig_crm_trn": F.col("orig_crm_amt_hke") / n,
-    }).drop("_ak", "_op", "_n", *[f"_c{k}" for k in keys])
+    account = acct_key("acct_id")
+    eligible = account.isNotNull() & F.col("orig_crm_amt_hke").isNotNull()
+    group = F.struct(clean_code("orig_port_cd").alias("port"), account.alias("account"), F.col("orig_crm_amt_hke").alias("amount"),
+                     F.when(~eligible, F.col("extract_row_id")).alias("row"))
+    df = exposures.withColumn("_group", group)
+    counts = df.filter(eligible).groupBy("_group").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    n = F.coalesce("_n", F.lit(1))
+    return df.join(counts, "_group", "left").withColumns({"slice_count": n, "orig_crm_trn": F.col("orig_crm_amt_hke") / n}).drop("_group", "_n")
 
 
 def flag_debt_securities(exposures: DataFrame) -> DataFrame:

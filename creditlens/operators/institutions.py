@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import clean_code, upper_code
+from creditlens.functions.columns import blank_null, clean_code, upper_code
 
 # Notch given to an unrated institution by its reported risk weight.
 UNRATED_NOTCH_OF_RW = {20.0: 4, 50.0: 10, 100.0: 13, 150.0: 17}
@@ -62,7 +62,8 @@ def institution_downgrade(base: DataFrame, scale: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("case_no"), (F.coalesce(n, F.lit(0)) + 3).alias("case_notch")),
         F.struct(F.lit(2).alias("case_no"), F.greatest(F.coalesce(n, F.lit(11)), F.lit(11)).alias("case_notch")),
     )
-    x = b.select("*", F.inline(cases)).withColumn("case_notch", F.least(F.col("case_notch"), F.lit(WORST_NOTCH)))
+    x = b.select("*", F.inline(cases)).withColumn(
+        "case_notch", F.when(F.col("case_notch") > WORST_NOTCH, WORST_NOTCH).otherwise(F.col("case_notch")))
     s = F.broadcast(scale.select(F.col("notch").alias("_sn"), F.col("pd_avg").alias("_pd"), F.col("rw_long").alias("_rwl")))
     x = x.join(s, x["case_notch"] == s["_sn"], "left")
     f = F.when(clean_code("port_cd").isin(CCF_PORTS), F.col("ccf") / 100.0).otherwise(F.lit(1.0))
@@ -72,17 +73,17 @@ def institution_downgrade(base: DataFrame, scale: DataFrame) -> DataFrame:
         "extract_row_id", "case_no", F.col("case_notch").alias("notch"), F.col("_pd").alias("pd"), rw.alias("rw"),
         (crm * f * F.col("_pd") * 0.45).alias("el"),
         F.when(F.col("case_no") == 0, F.col("risk_weighted_amt_hke")).otherwise(crm * f * rw / 100.0).alias("rwa"),
-        *[c for c in ("group_name", "cust_name", "unrated") if c in base.columns],
+        (crm * f).alias("exposure"), *[c for c in ("group_name", "cust_name", "cust_sec_id", "unrated") if c in base.columns],
     )
 
 
 def institution_report(cases: DataFrame, by: str = "group") -> DataFrame:
     """Exposure, RWA and EL per case by group name (else customer) or by rated status, with totals."""
-    label = (F.coalesce(F.trim("group_name"), F.trim("cust_name")) if by == "group"
+    label = (F.coalesce(blank_null("group_name"), blank_null("cust_name")) if by == "group"
              else F.when(F.col("unrated"), "UNRATED").otherwise("RATED"))
     r = cases.withColumn("_label", label).rollup("case_no", "_label").agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum("rwa"), F.lit(0.0)).alias("rwa"), F.coalesce(F.sum("el"), F.lit(0.0)).alias("el"),
+        F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("exposure"), F.coalesce(F.sum("rwa"), F.lit(0.0)).alias("rwa"), F.coalesce(F.sum("el"), F.lit(0.0)).alias("el"),
     ).filter(F.col("case_no").isNotNull())
     return r.select("case_no", F.when(F.col("_gid") == 1, "TOTAL").otherwise(F.col("_label")).alias(by),
-                    "rows", "rwa", "el")
+                    "rows", "exposure", "rwa", "el")

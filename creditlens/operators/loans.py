@@ -165,10 +165,10 @@ def loan_affordability(loans: DataFrame, applications: DataFrame) -> DataFrame:
 
 
 def month_gaps(df: DataFrame, keys: list[str], month_col) -> DataFrame:
-    """First and last month, months present and months missing inside the span, per key."""
-    g = df.withColumn("_m", F.trunc(month_col, "month")).groupBy(*keys).agg(
-        F.min("_m").alias("first_month"), F.max("_m").alias("last_month"),
-        F.count_distinct("_m").cast("int").alias("months_present"),
+    """First and last date as stored, months present and months missing inside the span, per key."""
+    g = df.withColumn("_d", month_col).groupBy(*keys).agg(
+        F.min("_d").alias("first_month"), F.max("_d").alias("last_month"),
+        F.count_distinct(F.trunc("_d", "month")).cast("int").alias("months_present"),
         F.count(F.lit(1)).alias("row_count"),
     )
     span = (F.year("last_month") - F.year("first_month")) * 12 + F.month("last_month") - F.month("first_month") + 1

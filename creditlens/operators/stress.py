@@ -34,6 +34,9 @@ LOAN_SEGMENT_OF_BU = {
 
 SCENARIOS = [0, 1, 2, 3]
 
+#: Columns that identify a row of the extract in the results.
+ROW = ("extract_row_id",)
+
 
 def on_balance() -> Column:
     return ~F.coalesce(clean_code("port_cd").startswith("B"), F.lit(False))
@@ -41,11 +44,12 @@ def on_balance() -> Column:
 
 def stress_segments(classified: DataFrame) -> DataFrame:
     """``cls`` (class used for routing) and exactly one ``segment`` per exposure."""
-    cls = effective_class()
-    seg = None
-    for name, classes in SEGMENT_OF_CLASS:
-        seg = F.when(cls.isin(classes), F.lit(name)) if seg is None else seg.when(cls.isin(classes), F.lit(name))
-    return classified.withColumns({"cls": cls, "segment": seg.otherwise(F.lit("EXCEPTION"))})
+    return classified.withColumn("cls", effective_class()).withColumn("segment", segment_of(F.col("cls")))
+
+
+def segment_of(cls: Column) -> Column:
+    found = [F.when(cls.isin(classes), F.lit(name)) for name, classes in SEGMENT_OF_CLASS]
+    return F.coalesce(*found, F.lit("EXCEPTION"))
 
 
 def with_scenarios(df: DataFrame, scenarios=SCENARIOS) -> DataFrame:
@@ -60,11 +64,11 @@ def ccf_factor(null_ccf_as_one: bool = False) -> Column:
     return F.when(F.coalesce(clean_code("port_cd").startswith("B"), F.lit(False)), ccf).otherwise(F.lit(1.0))
 
 
-def stress_passthrough(seg: DataFrame) -> DataFrame:
+def stress_passthrough(seg: DataFrame, keep=ROW) -> DataFrame:
     """Sovereign and past-due rows repeat today's values in every scenario."""
     rows = with_scenarios(seg.filter(F.col("segment").isin("SOVEREIGN", "PAST_DUE")))
     crm = F.col("appl_crm_amt_hke")
-    return rows.select("extract_row_id", "scenario", "segment", crm.alias("crm"), (crm * ccf_factor()).alias("ead"),
+    return rows.select(*keep, "scenario", "segment", crm.alias("crm"), (crm * ccf_factor()).alias("ead"),
                        F.col("risk_weighted_amt_hke").alias("rwa"))
 
 
@@ -72,18 +76,18 @@ def growth_row(effective: DataFrame) -> DataFrame:
     return parameter_row(effective, {"g": ("ALL", "LOAN_GROWTH")})
 
 
-def stress_cash(seg: DataFrame, effective: DataFrame) -> DataFrame:
+def stress_cash(seg: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
     """Cash rows grow by the scenario's loan growth (on-balance, not consolidation entries)."""
     rows = with_scenarios(seg.filter(F.col("segment") == "CASH")).join(growth_row(effective), "scenario")
     grows = on_balance() & F.coalesce(clean_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
     f = F.when(grows, 1 + F.col("g")).otherwise(F.lit(1.0))
     crm = F.col("appl_crm_amt_hke")
     ead0 = F.when(F.coalesce(clean_code("port_cd").startswith("B"), F.lit(False)), crm * F.col("ccf") / 100.0).otherwise(crm)
-    return rows.select("extract_row_id", "scenario", (crm * f).alias("crm"), (ead0 * f).alias("ead"),
+    return rows.select(*keep, "scenario", (crm * f).alias("crm"), (ead0 * f).alias("ead"),
                        (F.col("risk_weighted_amt_hke") * f).alias("rwa"))
 
 
-def stress_derivatives(seg: DataFrame, effective: DataFrame) -> DataFrame:
+def stress_derivatives(seg: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
     """Current exposure scaled by the multiplier, a non-performing share split out."""
     p = parameter_row(effective, {"k": ("DERIV", "CURR_EXP_MULTIPLIER"), "n": ("DERIV", "NPL")})
     rows = with_scenarios(seg.filter(F.col("segment") == "DERIVATIVE")).join(p, "scenario")
@@ -95,7 +99,7 @@ def stress_derivatives(seg: DataFrame, effective: DataFrame) -> DataFrame:
     crm = t * (1 - n)
     crm_npl = t * n
     return rows.select(
-        "extract_row_id", "scenario",
+        *keep, "scenario",
         F.when(unchanged, appl).otherwise(crm).alias("crm"),
         F.when(unchanged, F.col("risk_weighted_amt_hke")).otherwise(crm * F.col("appl_risk_weight") / 100.0).alias("rwa"),
         F.when(~unchanged, crm_npl).alias("crm_npl"),
@@ -163,7 +167,7 @@ def mortgage_ltv(exposures: DataFrame, collateral: DataFrame) -> DataFrame:
     return j.withColumn("ltv", ltv).drop("_ck", "_cmv")
 
 
-def stress_mortgages(mortgages: DataFrame, effective: DataFrame) -> DataFrame:
+def stress_mortgages(mortgages: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
     """Collateral shocked by property prices and haircuts; LTV-driven coverage in the kernel.
 
     ``mortgages`` carries ``cmv`` and ``ltv`` (``mortgage_ltv``) and the
@@ -184,7 +188,7 @@ def stress_mortgages(mortgages: DataFrame, effective: DataFrame) -> DataFrame:
     rows = rows.withColumns({"_d": d, "_grown": grown})
     ltv = F.col("ltv0") / F.col("_d")
     ltv = F.when(F.coalesce(ltv != 0, F.lit(False)), ltv).otherwise(
-        F.col("_grown") / (F.col("cmv") * (1 + F.col("g")) * F.col("_d")) * 100.0)
+        F.try_divide(F.col("_grown"), F.col("cmv") * (1 + F.col("g")) * F.col("_d")) * 100.0)
     rows = rows.withColumn("ltv", ltv)
     coverage = F.when(F.coalesce(F.col("ltv") != 0, F.lit(False)),
                       F.least(F.lit(1.0), F.greatest(F.lit(0.0), 100.0 / F.col("ltv")))).otherwise(F.lit(0.0))
@@ -194,7 +198,7 @@ def stress_mortgages(mortgages: DataFrame, effective: DataFrame) -> DataFrame:
     rwa_flat = F.when(F.col("_consol"), F.col("risk_weighted_amt_hke")).otherwise(
         F.col("risk_weighted_amt_hke") * (1 + F.col("g")))
     return rows.select(
-        "extract_row_id", "scenario", "ltv", "coverage",
+        *keep, "scenario", "ltv", "coverage",
         F.when(flat, F.col("_grown")).otherwise(k["crm"]).alias("crm"),
         F.when(~flat, k["crm_npl"]).alias("crm_npl"),
         F.when(~flat, k["ia"]).alias("ia"),
@@ -274,7 +278,8 @@ def migrate_delinquency(loans: DataFrame, seed: str = "pul-migration") -> DataFr
     rows = loans.filter((clean_code("prod_typ") == "PIL") & blank_null("delq_bucket").isNotNull()).select(
         "loan_row_id", dsr_band().alias("band"), clean_code("delq_bucket").alias("from_bucket"),
         keyed_uniform(F.lit(seed), F.col("loan_row_id")).alias("_u"))
-    ranked = number_within(rows, F.struct("band", "from_bucket"), "_u", "_k", "_n", bucket_width=1.0 / 4096)
+    ranked = number_within(rows, F.struct("band", "from_bucket"), "_u", "_k", "_n", bucket_width=1.0 / 4096,
+                           number_type="long")
     m = F.broadcast(migration_table(loans.sparkSession))
     cond = ((ranked["band"] == m["band"]) & (ranked["from_bucket"] == m["from_bucket"])
             & (F.lit(1000) * ranked["_k"] > m["lo"] * ranked["_n"]) & (F.lit(1000) * ranked["_k"] <= m["hi"] * ranked["_n"]))
@@ -328,34 +333,35 @@ def taxi_summary(taxi: DataFrame) -> DataFrame:
         F.coalesce("ia_total", F.lit(0.0)).alias("ia_total"))
 
 
-def stress_banks(rated_banks: DataFrame, effective: DataFrame, scale: DataFrame) -> DataFrame:
+def stress_banks(rated_banks: DataFrame, effective: DataFrame, scale: DataFrame, keep=ROW) -> DataFrame:
     """Bank and securities-firm rows downgraded by the scenario notch shifts.
 
-    notch0 = notch + base shift; scenarios 1-3 add their shift to notch0
-    (capped at the worst notch).  Ports IV/V outside consolidation entries
+    notch0 = notch + base shift. On ports IV and V, consolidation entries
+    left out, scenarios 1-3 add their shift (capped at the worst notch) and
     take the long- or short-term weight of the new notch, never below
-    today's; EL = CRM x PD x LGD x f and RWA = CRM x RW/100 x f, with f = 1
-    for IV/V and CCF/100 otherwise.
+    today's; all other rows keep notch0 and today's weight.
+    EL = CRM x PD x LGD x f and RWA = CRM x RW/100 x f, with f = CCF/100 for
+    off-balance ports and 1 otherwise.
     """
     p = parameter_row(effective, {"shift": ("FI", "NOTCH"), "shift0": ("FI", "NOTCH"), "lgd": ("FI", "LGD")},
                       base_only={"shift0"})
     rows = with_scenarios(rated_banks).join(p, "scenario")
     notch0 = F.coalesce(F.col("notch").cast("double"), F.lit(0.0)) + F.coalesce(F.col("shift0"), F.lit(0.0))
-    notch_s = F.when(F.col("scenario") == 0, notch0).otherwise(notch0 + F.coalesce(F.col("shift"), F.lit(0.0)))
+    port = clean_code("port_cd")
+    ivv = F.coalesce(port.isin("IV", "V"), F.lit(False)) & F.coalesce(upper_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
+    notch_s = F.when(ivv & (F.col("scenario") > 0), notch0 + F.coalesce(F.col("shift"), F.lit(0.0))).otherwise(notch0)
     rows = rows.withColumn("notch_st", F.least(F.round(notch_s).cast("int"), F.lit(21)))
     sc = F.broadcast(scale.select(F.col("notch").alias("_sn"), F.col("pd_avg").alias("pd"),
                                   F.col("rw_long").alias("_rwl"), F.col("rw_short").alias("_rws")))
     rows = rows.join(sc, rows["notch_st"] == sc["_sn"], "left")
-    port = clean_code("port_cd")
-    ivv = F.coalesce(port.isin("IV", "V"), F.lit(False)) & F.coalesce(clean_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
     short = F.coalesce(clean_code("short_term_claim_ind") == "Y", F.lit(False))
     today = F.col("appl_risk_weight")
     new_rw = F.greatest(F.when(short, F.col("_rws")).otherwise(F.col("_rwl")), F.coalesce(today, F.lit(0.0)))
     rw = F.when(ivv & (F.col("scenario") > 0), new_rw).otherwise(today)
-    f = F.when(F.coalesce(port.isin("IV", "V"), F.lit(False)), F.lit(1.0)).otherwise(F.col("ccf") / 100.0)
+    f = ccf_factor()
     crm = F.col("appl_crm_amt_hke")
     return rows.select(
-        "extract_row_id", "scenario", "notch_st", "pd", rw.alias("rw"), crm.alias("crm"),
+        *keep, "scenario", "notch_st", "pd", rw.alias("rw"), crm.alias("crm"),
         (crm * f).alias("ead"), (crm * F.col("pd") * F.col("lgd") * f).alias("el"), (crm * rw / 100.0 * f).alias("rwa"),
     )
 
@@ -363,7 +369,48 @@ def stress_banks(rated_banks: DataFrame, effective: DataFrame, scale: DataFrame)
 MART_MEASURES = ["crm", "ead", "rwa", "crm_npl", "ia", "ead_npl", "rwa_npl", "ca", "el"]
 
 
-def to_mart(part: DataFrame, segment: str) -> DataFrame:
-    """Project one segment's result onto the mart's measure columns."""
+def to_mart(part: DataFrame, keep, ead: Column | None = None) -> DataFrame:
+    """One segment's result with all measures of the mart; ``ead`` fills that column where the segment has none."""
+    if "ead" not in part.columns and ead is not None:
+        part = part.withColumn("ead", ead)
     cols = [F.col(c) if c in part.columns else F.lit(None).cast("double").alias(c) for c in MART_MEASURES]
-    return part.select("extract_row_id", "scenario", F.lit(segment).alias("segment"), *cols)
+    return part.select(*keep, "scenario", *cols)
+
+
+#: Parameter segment of each unit group for loans, and the groups whose collateral lies on the mainland.
+LOAN_SEGMENT_OF_GROUP = {
+    "WBG": "WBG", "CBIC": "CBIC", "IBG": "IBG", "CTU": "CTU", "WBG-REF": "WBG_REF", "IBG-SGP": "IBG", "PBG-BB": "BB", "PBG": "ORR",
+}
+MAINLAND_GROUPS = ("CBIC", "WBG-REF")
+
+
+def stress_loan_book(loans: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
+    """Other loans, on and off balance, under the parameters of their unit group (``bu_group``).
+
+    The formulas are those of ``impairment``; off balance, all results but the two exposure amounts count at the credit
+    conversion factor. A group without parameters keeps today's values in every scenario.
+    """
+    groups = F.create_map(*[F.lit(x) for pair in LOAN_SEGMENT_OF_GROUP.items() for x in pair])
+    common = parameter_row(effective, {
+        "g": ("ALL", "LOAN_GROWTH"), "hk_yoy": ("HK", "PROPERTY_PRICE_YOY"), "hk_cut": ("HK", "PROPERTY_COLL_HAIRCUT"),
+        "cn_yoy": ("CN", "PROPERTY_PRICE_YOY"), "cn_cut": ("CN", "PROPERTY_COLL_HAIRCUT"),
+    })
+    own = segment_parameters(effective, {"npl": "NPL", "nplbase": "NPLBASE", "nplcov": "NPLCOV", "lgd": "LGD"},
+                             base_only={"nplbase"}).withColumnRenamed("segment", "_seg")
+    rows = with_scenarios(loans.withColumn("_seg", F.try_element_at(groups, F.col("bu_group"))))
+    rows = rows.join(common, "scenario").join(own, ["_seg", "scenario"], "left")
+    mainland = F.col("bu_group").isin(*MAINLAND_GROUPS)
+    value = F.when(mainland, (1 + F.col("cn_yoy")) * (1 - F.col("cn_cut"))).otherwise((1 + F.col("hk_yoy")) * (1 - F.col("hk_cut")))
+    crm0, rwa0, weight, f = F.col("appl_crm_amt_hke"), F.col("risk_weighted_amt_hke"), F.col("appl_risk_weight"), ccf_factor()
+    grown = crm0 * (1 + F.col("g"))
+    k = impairment(grown, F.col("nplbase") + F.col("npl"), F.col("nplcov") * value, F.col("lgd"))
+    today, base = F.col("_seg").isNull(), F.col("scenario") == 0
+    stressed = lambda x: F.when(~today & ~base, x)
+    crm = F.when(today, crm0).when(base, grown).otherwise(k["crm"])
+    return rows.select(
+        *keep, "scenario", crm.alias("crm"),
+        F.when(today, F.try_divide(rwa0 * 100.0, weight)).otherwise(crm * f).alias("ead"),
+        F.when(today, rwa0).when(base, rwa0 * (1 + F.col("g"))).otherwise(crm * weight / 100.0 * f).alias("rwa"),
+        stressed(k["crm_npl"]).alias("crm_npl"), stressed(k["rwa_npl"] * f).alias("rwa_npl"),
+        stressed(k["ia"] * f).alias("ia"), stressed(k["ead_npl"] * f).alias("ead_npl"),
+    )

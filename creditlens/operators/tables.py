@@ -57,7 +57,7 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep
 
 def number_within(
     df: DataFrame, key: Column, order_col: str, seq_name: str = "seq", size_name: str | None = None,
-    bucket_width: int = 1 << 16,
+    bucket_width: float = 1 << 16, number_type: str = "int",
 ) -> DataFrame:
     """Number the rows of each key 1, 2, ... in ``order_col`` order.
 
@@ -78,10 +78,10 @@ def number_within(
     )
     within = Window.partitionBy("_nk", "_nb").orderBy(F.col(order_col))
     out = tagged.join(offsets, ["_nk", "_nb"]).withColumn(
-        seq_name, (F.col("_noff") + F.row_number().over(within)).cast("int")
+        seq_name, (F.col("_noff") + F.row_number().over(within)).cast(number_type)
     )
     if size_name:
-        out = out.withColumn(size_name, F.col("_nsize").cast("int"))
+        out = out.withColumn(size_name, F.col("_nsize").cast(number_type))
     return out.drop("_nk", "_nb", "_noff", "_nsize")
 
 
@@ -90,33 +90,6 @@ def count_keys(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.count_distinct(F.struct(*[F.col(k) for k in keys]))
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
-    """Keys that occur more than once, with their row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
-
-
-def stack_sources(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
-    """Union by name with schema widening and a source tag."""
-    out = None
-    for name, frame in frames.items():
-        frame = frame.withColumn(tag, F.lit(name))
-        out = frame if out is None else out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
-def match_status(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer join on one key tagged BOTH, LEFT_ONLY or RIGHT_ONLY."""
-    l = left.withColumn("_in_l", F.lit(True))
-    r = right.withColumn("_in_r", F.lit(True))
-    j = l.join(r, key, "full")
-    status = (
-        F.when(F.col("_in_l") & F.col("_in_r"), "BOTH")
-        .when(F.col("_in_l"), "LEFT_ONLY")
-        .otherwise("RIGHT_ONLY")
-    )
-    return j.withColumn("match_status", status).drop("_in_l", "_in_r")
-
-
 def frequency(df: DataFrame, col: str, count_name: str = "row_count") -> DataFrame:
     """One-way frequency with percent and cumulative percent in code-point order.
 
@@ -128,9 +101,3 @@ def frequency(df: DataFrame, col: str, count_name: str = "row_count") -> DataFra
     running = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
     pct = F.col(count_name) / F.sum(count_name).over(whole) * 100.0
     return counts.withColumn("pct", pct).withColumn("cum_pct", F.sum("pct").over(running))
-
-
-def fill_down(df: DataFrame, col: str, group: Sequence[str], order: str) -> Column:
-    """Carry the last non-null value of ``col`` down within each group in ``order``."""
-    w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(F.col(col), ignorenulls=True).over(w)

@@ -87,11 +87,10 @@ def reclassify_exposures(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH
 
 
 def flag_intercompany(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Combined and consolidated elimination flags from counterparty-name rules."""
-    return cap.flag_intercompany(month_exposures(spark, base_dir, month)).select(
-        "extract_row_id", upper_code("entity").alias("entity"), clean_code("port_cd").alias("port_cd"),
-        "cust_name", "flag_elim_combin", "flag_elim_consol",
-    )
+    """Exposures to the bank's own group companies, for combined and consolidated elimination."""
+    rows = cap.flag_intercompany(month_exposures(spark, base_dir, month), read_table(spark, base_dir, "group_companies"))
+    return rows.select("extract_row_id", upper_code("entity").alias("entity"), clean_code("port_cd").alias("port_cd"),
+                       "cust_name", "elim_combined", "elim_consolidated")
 
 
 def classified_exposures(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -105,7 +104,8 @@ def asset_class(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Data
 
 def business_unit(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Business unit and unit group of each exposure row."""
-    return cap.business_unit(classified_exposures(spark, base_dir, month)).select(
+    facilities = read_table(spark, base_dir, "real_estate_facilities")
+    return cap.business_unit(classified_exposures(spark, base_dir, month), facilities).select(
         "extract_row_id", upper_code("entity").alias("entity"), "icaap_bus_unit", "asset_class",
         "ind_bus_unit", "bu_group",
     )

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import acct_key, clean_code, month_end
+from creditlens.functions.columns import clean_code, month_end
 from creditlens.operators import capital as cap
 from creditlens.operators import ratings as rt
-from creditlens.sources import landing, sheets
-from creditlens.sources.tables import (
-    DEFAULT_MONTH, EXPOSURE_SCHEMA, month_allocations, month_details, month_exposures, read_table,
-)
+from creditlens.plans.book import capital_book
+from creditlens.sources import landing
+from creditlens.sources.tables import DEFAULT_MONTH, month_allocations, month_exposures, read_table
 
 
 @dataclass(frozen=True)
@@ -33,18 +33,7 @@ class Correction:
     assign: dict[str, str] = field(default_factory=dict)
 
 
-# Standing corrections applied to every month they are in force.
-DEFAULT_CORRECTIONS = [
-    Correction("C1", "U", _dt.date(2014, 1, 1), _dt.date(2099, 12, 31),
-               "upper(trim(entity)) = 'SZ' AND trim(port_cd) = 'DUMMY'", {"port_cd": "'VI'", "orig_port_cd": "'VI'"}),
-    Correction("C2", "U", _dt.date(2014, 1, 1), _dt.date(2099, 12, 31),
-               "appl_crm_amt_hke < 0", {"appl_crm_amt_hke": "0.0", "risk_weighted_amt_hke": "0.0"}),
-    Correction("C3", "U", _dt.date(2014, 1, 1), _dt.date(2099, 12, 31),
-               "year(acct_mat_dt) = 9999", {"acct_mat_dt": "CAST(NULL AS TIMESTAMP_NTZ)"}),
-]
-
-
-def apply_corrections_to(df: DataFrame, rules: list[Correction], as_of: _dt.date) -> DataFrame:
+def apply_corrections_to(df: DataFrame, rules: Sequence[Correction], as_of: _dt.date) -> DataFrame:
     """Apply the rules in force at ``as_of`` in order; keep before-values and the last rule's code."""
     live = [r for r in rules if (r.eff_from is None or r.eff_from <= as_of) and (r.eff_to is not None and r.eff_to >= as_of)]
     out = df.withColumn("flag_corr", F.lit(None).cast("string"))
@@ -67,8 +56,8 @@ def apply_corrections_to(df: DataFrame, rules: list[Correction], as_of: _dt.date
     return out
 
 
-def apply_corrections(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, rules=DEFAULT_CORRECTIONS) -> DataFrame:
-    """The month's extract with effective-dated corrections applied (audit code and before-values)."""
+def apply_corrections(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, rules: Sequence[Correction] = ()) -> DataFrame:
+    """The month's extract with the caller's effective-dated corrections applied (audit code and before-values)."""
     return apply_corrections_to(month_exposures(spark, base_dir, month), rules, month_end(month))
 
 
@@ -77,30 +66,30 @@ GUARANTEE_RW = 20.0
 
 
 def split_guaranteed_rows(exposures: DataFrame) -> DataFrame:
-    """Replace partially guaranteed slices by numbered guaranteed and uncovered slices.
+    """Replace slices under a guarantor (``guarantor_id``) by a guaranteed and an uncovered part.
 
-    A flagged row (collateral account present and the applied amount below
-    the original) keeps its place with ``flag_delete='SPLIT'``; slice 1 is
-    the guaranteed part at the guarantor weight, slice 2 the remainder at
-    the row's own weight.  RWA is recomputed for both slices.
+    The part that collateral covers weighs as the guarantor does, the rest as before mitigation. With the original weight
+    w0, the applied weight w and the guarantor's weight g, the covered share is (w0 - w) / (w0 - g), between 0 and 1. The
+    parts add up to the row they replace, which keeps its place with ``flag_delete`` set.
     """
-    appl, orig = F.col("appl_crm_amt_hke"), F.col("orig_crm_amt_hke")
-    flagged = F.coalesce(clean_code("coll_acct_id").isNotNull() & (appl < orig) & (appl >= 0), F.lit(False))
-    e = exposures.withColumn("_flag", flagged)
-    kept = e.withColumn("flag_delete", F.when(F.col("_flag"), F.lit("SPLIT"))).withColumn("slice_no", F.lit(0))
+    w0, w, amount = F.col("orig_risk_weight"), F.col("appl_risk_weight"), F.col("appl_crm_amt_hke")
+    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(w0 - w, w0 - GUARANTEE_RW)))
+    flagged = F.coalesce(F.col("guarantor_id").isNotNull() & (w0 > GUARANTEE_RW) & (w < w0) & (amount > 0), F.lit(False))
+    e = exposures.withColumns({"_flag": flagged, "_share": share})
+    kept = e.withColumns({"flag_delete": F.when(F.col("_flag"), "SPLIT"), "slice_no": F.lit(0)})
+    part = lambda no, size, weight: F.struct(F.lit(no).alias("slice_no"), (amount * size).alias("_amt"), weight.alias("_rw"))
     slices = e.filter("_flag").select("*", F.inline(F.array(
-        F.struct(F.lit(1).alias("slice_no"), (orig - appl).alias("_amt"), F.lit(GUARANTEE_RW).alias("_rw")),
-        F.struct(F.lit(2).alias("slice_no"), appl.alias("_amt"), F.col("appl_risk_weight").alias("_rw")),
-    ))).withColumns({
-        "appl_crm_amt_hke": F.col("_amt"), "appl_risk_weight": F.col("_rw"),
-        "risk_weighted_amt_hke": F.col("_amt") * F.col("_rw") / 100.0, "flag_delete": F.lit(None).cast("string"),
-    }).drop("_amt", "_rw")
-    return kept.unionByName(slices).drop("_flag")
+        part(1, F.col("_share"), F.lit(GUARANTEE_RW)), part(2, 1 - F.col("_share"), w0)))).withColumns({
+            "appl_crm_amt_hke": F.col("_amt"), "appl_risk_weight": F.col("_rw"),
+            "risk_weighted_amt_hke": F.col("_amt") * F.col("_rw") / 100.0, "flag_delete": F.lit(None).cast("string"),
+        }).drop("_amt", "_rw")
+    return kept.unionByName(slices).drop("_flag", "_share")
 
 
 def split_guaranteed(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """The month's extract with partially guaranteed slices split and re-weighted."""
-    return split_guaranteed_rows(month_exposures(spark, base_dir, month)).select(
+    rows = cap.attach_guarantors(month_exposures(spark, base_dir, month), read_table(spark, base_dir, "guarantors"))
+    return split_guaranteed_rows(rows).select(
         "extract_row_id", "slice_no", "flag_delete", clean_code("port_cd").alias("port_cd"), "appl_crm_amt_hke",
         "appl_risk_weight", "risk_weighted_amt_hke")
 
@@ -141,31 +130,16 @@ def assign_rating(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Da
 
 
 def exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """The month's exposure fact as a plan: every enrichment step composed lazily."""
-    e = apply_corrections_to(month_exposures(spark, base_dir, month), DEFAULT_CORRECTIONS, month_end(month))
-    e = cap.reclassify(e).withColumn("risk_weighted_amt_hke", F.col("rwa")).drop("rwa")
-    e = cap.attach_capital_attributes(e, month_details(spark, base_dir, month))
-    ratings = read_table(spark, base_dir, "agency_ratings")
-    scale = F.broadcast(read_table(spark, base_dir, "rating_scale"))
-    e = assign_rating_to(e, rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale),
+    """The month's exposure fact as a plan: the capital book with ratings, guarantors, collateral and amount splits."""
+    ratings, scale = read_table(spark, base_dir, "agency_ratings"), F.broadcast(read_table(spark, base_dir, "rating_scale"))
+    e = assign_rating_to(capital_book(spark, base_dir, month), rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale),
                          read_table(spark, base_dir, "guarantors"), scale)
     coll = cap.account_collateral(month_allocations(spark, base_dir, month)).select(
         F.col("acct_key").alias("_ck"), F.col("cmv").alias("coll_cmv"))
-    e = e.withColumn("acct_key", acct_key("acct_id"))
     e = e.join(coll, e["acct_key"] == coll["_ck"], "left").drop("_ck")
-    e = cap.flag_intercompany(cap.flag_debt_securities(cap.allocate_pre_crm(e)))
-    e = cap.business_unit(cap.asset_class(e.withColumn("file_src", F.lit("SYSTEM"))))
-    manual = sheets.stack_manual_exposures(read_table(spark, base_dir, "sheet_rows")).select(
-        F.col("source").alias("file_src"), F.concat_ws("-", "source", "upload_id", "line_no", "part").alias("manual_ref"),
-        "port_cd", F.col("risk_weight").alias("appl_risk_weight"), F.col("crm").alias("appl_crm_amt_hke"),
-        F.col("rwa").alias("risk_weighted_amt_hke"))
-    return e.unionByName(manual, allowMissingColumns=True).withColumn("report_month", F.lit(month_end(month)))
+    return cap.flag_debt_securities(cap.allocate_pre_crm(e))
 
 
 def build_exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Build and store the month's exposure fact (partition report_month=M, replaced); return it."""
-    fact = exposure_fact(spark, base_dir, month)
-    return landing.write_month(spark, base_dir, "exposure_fact", fact, month, replace=True)
-
-
-__all__ = ["EXPOSURE_SCHEMA", "build_exposure_fact", "apply_corrections", "split_guaranteed", "assign_rating"]
+    return landing.write_month(spark, base_dir, "exposure_fact", exposure_fact(spark, base_dir, month), month, replace=True)

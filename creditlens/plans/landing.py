@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import clean_code, month_end, upper_code
+from creditlens.functions.columns import clean_code, upper_code
 from creditlens.sources import landing
 from creditlens.sources.tables import (
     DEFAULT_MONTH, EXPOSURE_SCHEMA, drop_redelivered, month_exposures, month_snapshot, read_exposures,
@@ -28,39 +28,30 @@ def drop_redelivered_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_redelivered(read_exposures(spark, base_dir))
 
 
-def _with_month(df: DataFrame, month) -> DataFrame:
-    return df.withColumn("report_month", F.lit(month_end(month)))
-
-
 def land_exposure_month(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, replace: bool = False) -> DataFrame:
     """Store one month of the extract as partition report_month=M (rerunnable); return it."""
-    rows = _with_month(month_exposures(spark, base_dir, month), month)
-    return landing.write_month(spark, base_dir, "exposure_month", rows, month, replace, EXPOSURE_SCHEMA)
+    return landing.write_month(spark, base_dir, "exposure_month", month_exposures(spark, base_dir, month), month, replace)
 
 
 def exposure_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land every month present in the extract, month by month, skipping stored months.
+    """Land every month of the extract that is not stored yet, in one pass over it, and return all months.
 
-    Only the list of months comes to the driver (one small aggregate); each
-    month is its own write with the month filter pushed into the scan, so a
-    stop loses at most the month in progress.
+    Only the list of months comes to the driver. All missing months are written together and count once the write is
+    committed, so a stop leaves no half month.
     """
-    months = [
-        r["m"] for r in read_exposures(spark, base_dir).filter(F.col("as_of_dt").isNotNull())
-        .select(F.last_day(F.to_date("as_of_dt")).alias("m")).distinct().orderBy("m").collect()
-    ]
-    for m in months:
-        land_exposure_month(spark, base_dir, m, replace=False)
     path = f"{landing.output_root(spark, base_dir)}/exposure_month"
-    stored = landing.read_stored(spark, path, EXPOSURE_SCHEMA)
-    return stored.filter(F.col("report_month").isin(months)) if months else stored.limit(0)
+    dated = read_exposures(spark, base_dir).filter(F.col("as_of_dt").isNotNull()).withColumn("report_month", F.last_day(F.to_date("as_of_dt")))
+    months = {x["report_month"].isoformat() for x in dated.select("report_month").distinct().collect()}
+    missing = sorted(months - landing.stored_months(spark, path).keys())
+    if missing:
+        landing.write_months(drop_redelivered(dated.filter(F.col("report_month").cast("string").isin(missing))), path)
+    held = landing.stored_months(spark, path)
+    return landing.read_months(spark, {x: held[x] for x in sorted(months)}, EXPOSURE_SCHEMA)
 
 
 def export_fact_csv(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Write the month's exposure rows as a headed CSV folder (month M only) and read it back."""
-    path = landing.partition_path(f"{landing.output_root(spark, base_dir)}/fact_csv", month)
-    landing.export_csv(month_exposures(spark, base_dir, month), path)
-    return landing.read_csv(spark, path, EXPOSURE_SCHEMA)
+    return landing.write_csv(spark, base_dir, "fact_csv", month_exposures(spark, base_dir, month), month)
 
 
 def quarantine_reason():
@@ -79,13 +70,6 @@ def quarantine_reason():
 def quarantine_exposure_rows(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Validate the month's rows; store clean and quarantined rows side by side; return the quarantine."""
     checked = month_exposures(spark, base_dir, month).withColumn("reason", quarantine_reason())
-    root = landing.output_root(spark, base_dir)
-    bad_path = landing.partition_path(f"{root}/exposure_quarantine", month)
-    good_path = landing.partition_path(f"{root}/exposure_clean", month)
-    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(good_path)
-    checked.filter(F.col("reason").isNotNull()).select(
-        "extract_row_id", "reason", "entity", "port_cd", "appl_crm_amt_hke", *[
-            c for c in EXPOSURE_SCHEMA.fieldNames() if c not in ("extract_row_id", "entity", "port_cd", "appl_crm_amt_hke")
-        ]
-    ).write.mode("overwrite").parquet(bad_path)
-    return spark.read.parquet(bad_path).select("extract_row_id", "reason", "entity", "port_cd", "appl_crm_amt_hke")
+    landing.write_month(spark, base_dir, "exposure_clean", checked.filter(F.col("reason").isNull()).drop("reason"), month, replace=True)
+    bad = landing.write_month(spark, base_dir, "exposure_quarantine", checked.filter(F.col("reason").isNotNull()), month, replace=True)
+    return bad.select("extract_row_id", "reason", "entity", "port_cd", "appl_crm_amt_hke")

@@ -74,5 +74,5 @@ def account_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     e = read_exposures(spark, base_dir).filter(F.col("as_of_dt").isNotNull()).select(
         upper_code("entity").alias("entity"), acct_key("acct_id").alias("acct_key"), "as_of_dt",
     ).filter(F.col("acct_key").isNotNull())
-    return ln.month_gaps(e, ["entity", "acct_key"], F.to_date("as_of_dt")).select(
+    return ln.month_gaps(e, ["entity", "acct_key"], F.trunc(F.to_date("as_of_dt"), "month")).select(
         "entity", "acct_key", "first_month", "last_month", "months_present", "months_missing")

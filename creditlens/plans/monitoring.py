@@ -56,9 +56,17 @@ def institution_downgrade(spark: SparkSession, base_dir: str, month=DEFAULT_MONT
         "extract_row_id", "case_no", "notch", "pd", "rw", "el", "rwa")
 
 
-def institution_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, by: str = "group") -> DataFrame:
-    """Institution RWA and EL per case by group (or rated status) with totals."""
-    return inst.institution_report(inst.institution_downgrade(_base(spark, base_dir, month), _scale(spark, base_dir)), by)
+def institution_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, by: str = "group",
+                       customers: DataFrame | None = None) -> DataFrame:
+    """Institution exposure, RWA and EL per case by group or rated status, with totals.
+
+    ``customers`` (``cust_sec_id``) restricts the report to a list of customers.
+    """
+    cases = inst.institution_downgrade(_base(spark, base_dir, month), _scale(spark, base_dir))
+    if customers is not None:
+        listed = customers.select(clean_code("cust_sec_id").alias("_listed")).distinct()
+        cases = cases.join(listed, clean_code(cases["cust_sec_id"]) == listed["_listed"], "left_semi")
+    return inst.institution_report(cases, by)
 
 
 def institution_downgrade_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:

@@ -9,62 +9,68 @@ the run's own parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import acct_key, clean_code, upper_code
-from creditlens.operators import capital as cap
 from creditlens.operators import stress as st
 from creditlens.plans import stress as stress_jobs
-from creditlens.sources import sheets
-from creditlens.sources.parameters import parameter_row
-from creditlens.sources.tables import DEFAULT_MONTH, read_table
+from creditlens.plans.book import BOOK_KEY, scopes
+from creditlens.sources import landing, sheets
+from creditlens.sources.parameters import parameter_row, segment_parameters
+from creditlens.sources.tables import DEFAULT_MONTH, month_exposures, read_table
 
-# Counterparty-name endings that mark property investment and development companies.
-PROPERTY_NAME_MARKERS = ["PROPERTIES", "DEVELOPMENT"]
+#: Lines of the industry list that stand for property investment and development.
+PROPERTY_LINES = ["B1a", "B1b", "B1c", "B1d", "B2a", "B2b", "B2c", "B2d"]
 # Business units that only grow in the reverse stress (no impairment).
 GROW_ONLY_UNITS = ["CONSOL ADJ", "OFD", "RAM"]
 LOAN_SEGMENTS = {"PROPERTY": "HK_PRTY_INV_DEV", "MAINLAND": "ALL_NBMCE", "OTHER": "ALL_CUST_LOAN"}
 
 
-def industry_list(exposures: DataFrame) -> DataFrame:
-    """Property investment and development accounts, derived from the counterparty names.
+def property_list(accounts: DataFrame) -> DataFrame:
+    """Distinct account keys of the industry list's property lines.
 
-    Off-balance industry lines (B1a-B1d, B2a-B2d) and on-balance loans of
-    companies whose name marks them as property firms.
+    Hire-purchase lines carry a shortened id; the full one is ``01``, the product and the id.
     """
-    name = F.upper(F.trim("cust_name"))
-    prop = F.lit(False)
-    for marker in PROPERTY_NAME_MARKERS:
-        prop = prop | name.contains(marker)
-    return exposures.filter(F.coalesce(prop, F.lit(False))).select(acct_key("acct_id").alias("acct_key")).filter(
-        F.col("acct_key").isNotNull()).distinct()
-
-
-def tagged(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, stored: bool = False) -> DataFrame:
-    """The segmented fact with mainland, property and debt-security tags."""
-    seg = (stress_jobs.stored_segmented if stored else stress_jobs.segmented)(spark, base_dir, month)
-    listed = sheets.mainland_list(read_table(spark, base_dir, "sheet_rows")).filter("nbmce").select(
-        F.col("acct_key").alias("_nk"), F.lit(True).alias("_nbmce"))
-    props = industry_list(seg).select(F.col("acct_key").alias("_pk"), F.lit(True).alias("_prop"))
-    t = seg.join(listed, seg["acct_key"] == listed["_nk"], "left").join(props, F.col("acct_key") == props["_pk"], "left")
-    t = cap.flag_debt_securities(t)
+    own = acct_key("acct_id")
+    full = F.when(upper_code("appl_cd") == "HP", F.concat(F.lit("01"), clean_code("acct_prod"), own)).otherwise(own)
+    return accounts.filter(clean_code("map_row").isin(PROPERTY_LINES)).select(full.alias("acct_key")).filter("acct_key is not null").distinct()
+
+
+def tag(exposures: DataFrame, mainland: DataFrame, properties: DataFrame) -> DataFrame:
+    """Mainland, property and original-mortgage flags by account (``acct_key``)."""
+    listed = mainland.filter("nbmce").select(F.col("acct_key").alias("_nk"))
+    held = properties.select(F.col("acct_key").alias("_pk"))
+    t = exposures.join(listed, exposures["acct_key"] == listed["_nk"], "left").join(held, exposures["acct_key"] == held["_pk"], "left")
     return t.withColumns({
-        "nbmce": F.coalesce("_nbmce", F.lit(False)), "prty_inv_dev": F.coalesce("_prop", F.lit(False)),
+        "nbmce": F.col("_nk").isNotNull(), "prty_inv_dev": F.col("_pk").isNotNull(),
         "orig_ix": F.coalesce(clean_code("orig_port_cd") == "IX", F.lit(False)),
-    }).drop("_nk", "_pk", "_nbmce", "_prop")
+    }).drop("_nk", "_pk")
+
+
+def _tagged(spark: SparkSession, base_dir: str, exposures: DataFrame) -> DataFrame:
+    mainland = sheets.mainland_list(read_table(spark, base_dir, "sheet_rows"))
+    return tag(exposures, mainland, property_list(read_table(spark, base_dir, "property_accounts")))
 
 
 def tag_property(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Property investment/development and original-mortgage flags per exposure row."""
-    return tagged(spark, base_dir, month).select("extract_row_id", "acct_key", "prty_inv_dev", "orig_ix")
+    """Property and original-mortgage flags of each exposure, then the listed accounts that match none.
+
+    An unmatched account has no ``extract_row_id`` and ``matched`` false.
+    """
+    e = month_exposures(spark, base_dir, month).withColumn("acct_key", acct_key("acct_id"))
+    found = _tagged(spark, base_dir, e).select("extract_row_id", "acct_key", "prty_inv_dev", "orig_ix", F.lit(True).alias("matched"))
+    rest = property_list(read_table(spark, base_dir, "property_accounts")).join(e.select("acct_key"), "acct_key", "left_anti")
+    return found.unionByName(rest.withColumn("matched", F.lit(False)), allowMissingColumns=True)
 
 
 def reverse_segment():
     cls = F.col("cls")
     t = lambda c: F.coalesce(c, F.lit(False))
     return (
-        F.when(F.col("orig_ix") & t(upper_code("entity") != "SZ"), "RML")
+        F.when(F.col("orig_ix") & F.coalesce(upper_code("entity") != "SZ", F.lit(True)), "RML")
         .when(F.col("prty_inv_dev"), "PROPERTY")
         .when(t(cls.isin("04", "05")), "BANK")
         .when(t(cls == "14"), "DERIVATIVE")
@@ -74,113 +80,87 @@ def reverse_segment():
     )
 
 
-def _segmented(spark, base_dir, month, stored: bool = False):
-    return tagged(spark, base_dir, month, stored).withColumn("rev_segment", reverse_segment())
+def _segmented(spark, base_dir, month):
+    """The capital book, computed once, with its tags and reverse-stress segment."""
+    return _tagged(spark, base_dir, stress_jobs.segmented_book(spark, base_dir, month)).withColumn("rev_segment", reverse_segment())
 
 
 def reverse_segments(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Reverse-stress segment of each exposure row (first match)."""
-    return _segmented(spark, base_dir, month).select("extract_row_id", "cls", "rev_segment")
+    return _segmented(spark, base_dir, month).select(*BOOK_KEY, "cls", "rev_segment")
 
 
-def _rml(t: DataFrame, p: DataFrame, collateral: DataFrame) -> DataFrame:
-    rows = st.mortgage_ltv(t.filter(F.col("rev_segment") == "RML"), collateral).withColumnRenamed("ltv", "ltv0")
+def _measures(hit, grown, k: dict, f) -> list:
+    """Result columns: grown values, or the impairment formulas where ``hit``; all but exposures at the conversion factor."""
+    growth, weight = 1 + F.col("g"), F.col("appl_risk_weight") / 100.0
+    crm = F.when(hit, k["crm"]).otherwise(grown)
+    return [
+        crm.alias("crm"), (crm * f).alias("ead"),
+        F.when(hit, crm * weight * f).otherwise(F.col("risk_weighted_amt_hke") * growth).alias("rwa"),
+        F.when(hit, k["crm_npl"]).alias("crm_npl"), *[F.when(hit, k[c] * f).alias(c) for c in ("ia", "ead_npl", "rwa_npl")],
+        F.when(hit, k["secured"] * f).alias("ead_npl_secured"), F.when(hit, (k["clean"] - k["ia"]) * f).alias("ead_npl_clean"),
+    ]
+
+
+def stress_reverse_mortgages(rows: DataFrame, p: DataFrame, collateral: DataFrame, keep=st.ROW) -> DataFrame:
+    """Mortgages with an absolute non-performing rate and coverage from the discounted collateral."""
     pr = parameter_row(p, {"g": ("HK_RML", "LOAN_GROWTH"), "n": ("HK_RML", "NPL"), "lgd": ("HK_RML", "LGD"),
                            "yoy": ("HK", "PROPERTY_PRICE_YOY"), "cut": ("HK", "PROPERTY_COLL_HAIRCUT")})
-    rows = st.with_scenarios(rows).join(pr, "scenario")
-    d = (1 + F.col("yoy")) * (1 - F.col("cut"))
+    rows = st.with_scenarios(st.mortgage_ltv(rows, collateral).withColumnRenamed("ltv", "ltv0")).join(pr, "scenario")
+    d, grown = (1 + F.col("yoy")) * (1 - F.col("cut")), F.col("appl_crm_amt_hke") * (1 + F.col("g"))
+    known = F.try_divide(F.col("ltv0"), d)
+    ltv = F.when(known != 0, known).otherwise(F.try_divide(grown, F.col("cmv") * (1 + F.col("g")) * d) * 100)
+    coverage = F.when(ltv != 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(F.lit(100.0), ltv)))).otherwise(0.0)
+    hit = (F.col("scenario") > 0) & F.coalesce(upper_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
+    return rows.select(*keep, "scenario", *_measures(hit, grown, st.impairment(grown, F.col("n"), coverage, F.col("lgd")), st.ccf_factor(True)))
+
+
+def stress_reverse_loans(rows: DataFrame, p: DataFrame, keep=st.ROW) -> DataFrame:
+    """Property, mainland and other loans, each under the parameters of its segment (one join on segment and scenario)."""
+    names = F.create_map(*[F.lit(x) for pair in LOAN_SEGMENTS.items() for x in pair])
+    own = segment_parameters(p, {"g": "LOAN_GROWTH", "n": "NPL", "c": "NPLCOV", "lgd": "LGD"}).withColumnRenamed("segment", "_key")
+    rows = rows.withColumn("_key", F.try_element_at(names, F.col("rev_segment"))).filter("_key is not null")
+    rows = st.with_scenarios(rows).join(own, ["_key", "scenario"], "left")
     grown = F.col("appl_crm_amt_hke") * (1 + F.col("g"))
-    ltv = F.col("ltv0") / d
-    ltv = F.when(F.coalesce(ltv != 0, F.lit(False)), ltv).otherwise(grown / (F.col("cmv") * (1 + F.col("g")) * d) * 100)
-    cov = F.when(F.coalesce(ltv != 0, F.lit(False)), F.least(F.lit(1.0), F.greatest(F.lit(0.0), 100.0 / ltv))).otherwise(0.0)
-    k = st.impairment(grown, F.col("n"), cov, F.col("lgd"))
-    consol = F.coalesce(clean_code("icaap_bus_unit") == "CONSOL ADJ", F.lit(False))
-    flat = (F.col("scenario") == 0) | consol
-    return rows.select(
-        "extract_row_id", "scenario",
-        F.when(flat, grown).otherwise(k["crm"]).alias("crm"),
-        F.when(flat, F.col("appl_crm_amt_hke") * st.ccf_factor(True) * (1 + F.col("g"))).alias("ead"),
-        F.when(flat, F.col("risk_weighted_amt_hke") * (1 + F.col("g"))).otherwise(
-            k["crm"] * F.col("appl_risk_weight") / 100.0).alias("rwa"),
-        F.when(~flat, k["crm_npl"]).alias("crm_npl"), F.when(~flat, k["ia"]).alias("ia"),
-        F.when(~flat, k["ead_npl"]).alias("ead_npl"), F.when(~flat, k["rwa_npl"]).alias("rwa_npl"),
-        F.when(~flat, k["secured"]).alias("ead_npl_secured"), F.when(~flat, k["clean"] - k["ia"]).alias("ead_npl_clean"),
-    )
-
-
-def _loans(t: DataFrame, p: DataFrame) -> DataFrame:
-    parts = []
-    for seg_name, key in LOAN_SEGMENTS.items():
-        pr = parameter_row(p, {"g": (key, "LOAN_GROWTH"), "n": (key, "NPL"), "c": (key, "NPLCOV"), "lgd": (key, "LGD")})
-        rows = st.with_scenarios(t.filter(F.col("rev_segment") == seg_name)).join(pr, "scenario")
-        grown = F.col("appl_crm_amt_hke") * (1 + F.col("g"))
-        k = st.impairment(grown, F.col("n"), F.col("c"), F.col("lgd"))
-        grow_only = F.coalesce(upper_code("icaap_bus_unit").isin(GROW_ONLY_UNITS), F.lit(False))
-        flat = (F.col("scenario") == 0) | grow_only
-        f = st.ccf_factor(True)
-        parts.append(rows.select(
-            "extract_row_id", "scenario", F.lit(seg_name).alias("rev_segment"),
-            F.when(flat, grown).otherwise(k["crm"]).alias("crm"),
-            (F.when(flat, grown).otherwise(k["crm"]) * f).alias("ead"),
-            F.when(flat, F.col("risk_weighted_amt_hke") * (1 + F.col("g"))).otherwise(
-                k["crm"] * F.col("appl_risk_weight") / 100.0 * f).alias("rwa"),
-            F.when(~flat, k["crm_npl"]).alias("crm_npl"), F.when(~flat, k["ia"]).alias("ia"),
-            F.when(~flat, k["ead_npl"]).alias("ead_npl"), F.when(~flat, k["rwa_npl"]).alias("rwa_npl"),
-            F.when(~flat, k["secured"] * f).alias("ead_npl_secured"),
-            F.when(~flat, (k["clean"] - k["ia"]) * f).alias("ead_npl_clean"),
-        ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    hit = (F.col("scenario") > 0) & ~F.coalesce(upper_code("icaap_bus_unit").isin(GROW_ONLY_UNITS), F.lit(False))
+    return rows.select(*keep, "scenario", *_measures(hit, grown, st.impairment(grown, F.col("n"), F.col("c"), F.col("lgd")), st.ccf_factor(True)))
 
 
 def reverse_mortgages(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST") -> DataFrame:
     """Mortgages under the reverse-stress parameters (absolute NPL rate, local discount)."""
-    t = _segmented(spark, base_dir, month)
-    return _rml(t, stress_jobs.params(spark, base_dir, run, month), stress_jobs._collateral(spark, base_dir, month))
+    rows = _segmented(spark, base_dir, month).filter(F.col("rev_segment") == "RML")
+    return stress_reverse_mortgages(rows, stress_jobs.params(spark, base_dir, run, month), stress_jobs._collateral(spark, base_dir, month), BOOK_KEY)
 
 
 def reverse_loans(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST") -> DataFrame:
     """Property, mainland and other loans under per-segment reverse-stress parameters."""
-    return _loans(_segmented(spark, base_dir, month), stress_jobs.params(spark, base_dir, run, month))
+    return stress_reverse_loans(_segmented(spark, base_dir, month), stress_jobs.params(spark, base_dir, run, month), [*BOOK_KEY, "rev_segment"])
+
+
+MEASURES = ["crm", "ead", "rwa", "crm_npl", "ia", "ead_npl", "rwa_npl", "el", "ead_npl_secured", "ead_npl_clean"]
 
 
 def reverse_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST") -> DataFrame:
-    """All segments of the tagged fact under one run's parameters, long form."""
-    t = _segmented(spark, base_dir, month, stored=True)
-    p = stress_jobs.params(spark, base_dir, run, month)
-    coll = stress_jobs._collateral(spark, base_dir, month)
-    measures = ["crm", "ead", "rwa", "crm_npl", "ia", "ead_npl", "rwa_npl", "el", "ead_npl_secured", "ead_npl_clean"]
-
-    def norm(df: DataFrame, segment: str | None) -> DataFrame:
-        cols = [F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in measures]
-        seg = F.col("rev_segment") if segment is None else F.lit(segment).alias("rev_segment")
-        return df.select("extract_row_id", "scenario", seg, *cols)
-
-    from creditlens.operators import ratings as rt
-    ratings = read_table(spark, base_dir, "agency_ratings")
-    scale = F.broadcast(read_table(spark, base_dir, "rating_scale"))
-    banks = rt.attach_notch(t.filter(F.col("rev_segment") == "BANK"), rt.issuer_ratings(ratings, scale),
-                            rt.bond_ratings(ratings, scale))
-    deriv = t.filter(F.col("rev_segment") == "DERIVATIVE").withColumn("segment", F.lit("DERIVATIVE"))
-    flat = st.with_scenarios(t.filter(F.col("rev_segment") == "PAST_DUE")).select(
-        "extract_row_id", "scenario", F.col("appl_crm_amt_hke").alias("crm"),
-        (F.col("appl_crm_amt_hke") * st.ccf_factor()).alias("ead"), F.col("risk_weighted_amt_hke").alias("rwa"))
-    mart = (norm(_rml(t, p, coll), "RML").unionByName(norm(_loans(t, p), None))
-            .unionByName(norm(st.stress_banks(banks, p, scale), "BANK"))
-            .unionByName(norm(st.stress_derivatives(deriv, p), "DERIVATIVE"))
-            .unionByName(norm(flat, "PAST_DUE")))
-    attrs = t.select("extract_row_id", "cls", "bu_group", upper_code("entity").alias("entity"), "flag_elim_combin",
-                     "flag_elim_consol", F.col("appl_crm_amt_hke").alias("crm_actual"),
-                     F.col("risk_weighted_amt_hke").alias("rwa_actual"))
-    return mart.join(attrs, "extract_row_id").withColumn("run", F.lit(run))
+    """All segments of the tagged book under one run's parameters, long form, with the attributes of the reports."""
+    t, p = _segmented(spark, base_dir, month), stress_jobs.params(spark, base_dir, run, month)
+    keys = [*stress_jobs.MART_KEYS, "rev_segment"]
+    rows = lambda name: t.filter(F.col("rev_segment") == name)
+    banks, scale = stress_jobs.rated(spark, base_dir, rows("BANK"))
+    derivatives = st.stress_derivatives(rows("DERIVATIVE").withColumn("segment", F.lit("DERIVATIVE")), p, keys)
+    past_due = st.with_scenarios(rows("PAST_DUE")).withColumns({
+        "crm": F.col("appl_crm_amt_hke"), "ead": F.col("appl_crm_amt_hke") * st.ccf_factor(), "rwa": F.col("risk_weighted_amt_hke")})
+    parts = [
+        stress_reverse_mortgages(rows("RML"), p, stress_jobs._collateral(spark, base_dir, month), keys),
+        stress_reverse_loans(t, p, keys), st.stress_banks(banks, p, scale, keys), derivatives.withColumn("ead", F.col("crm")), past_due,
+    ]
+    empty = F.lit(None).cast("double")
+    parts = [x.select(*keys, "scenario", *[F.col(c) if c in x.columns else empty.alias(c) for c in MEASURES]) for x in parts]
+    return reduce(DataFrame.unionByName, parts).withColumn("run", F.lit(run))
 
 
 def _report(mart: DataFrame) -> DataFrame:
-    m = mart.withColumn("scope", F.explode(stress_jobs.scopes()))
-    sums = [F.sum(c).alias(c) for c in ["crm_actual", "rwa_actual", "crm", "ead", "rwa", "crm_npl", "ia", "ead_npl",
-                                         "rwa_npl", "el", "ead_npl_secured", "ead_npl_clean"]]
+    m = mart.withColumn("scope", F.explode(scopes()))
+    sums = [F.sum(c).alias(c) for c in ["crm_actual", "rwa_actual", *MEASURES]]
     return m.groupBy("run", "scope", "cls", "rev_segment", "scenario").agg(F.count(F.lit(1)).alias("rows"), *sums)
 
 
@@ -190,23 +170,16 @@ def run_reverse_stress(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH)
 
 
 def run_recovery_plan(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Recovery-plan stress on the tagged fact, with secured and clean NPL EAD totals."""
+    """Recovery-plan stress on the tagged book, with secured and clean NPL EAD totals."""
     return _report(reverse_mart(spark, base_dir, month, "RP"))
 
 
 def securities_extract(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Consolidated AFS and repo rows with mild-scenario CRM, RW and RWA, written as CSV and returned."""
-    from creditlens.sources import landing
-    mart = stress_jobs.stress_mart(spark, base_dir, month).filter(F.col("scenario") == 1)
-    seg = stress_jobs.segmented(spark, base_dir, month)
-    sec = cap.flag_debt_securities(seg).filter(
-        (F.col("is_afs") | F.coalesce(clean_code("port_cd").isin("B16", "B17"), F.lit(False)))
-        & ~F.col("flag_elim_combin") & ~F.col("flag_elim_consol")
-    ).select("extract_row_id", clean_code("acct_id").alias("acct_id"), clean_code("port_cd").alias("port_cd"),
-             clean_code("acct_prod").alias("acct_prod"), "appl_risk_weight")
-    out = sec.join(mart.select("extract_row_id", F.col("crm").alias("crm_mild"), F.col("rwa").alias("rwa_mild")),
-                   "extract_row_id", "left").withColumn(
-        "rw_mild", F.when(F.col("crm_mild") != 0, F.col("rwa_mild") / F.col("crm_mild") * 100.0))
-    path = landing.partition_path(f"{landing.output_root(spark, base_dir)}/securities_extract", month)
-    landing.export_csv(out, path)
-    return out
+    mart = stress_jobs.stress_mart(spark, base_dir, month, keep=("acct_id", "port_cd", "acct_prod", "appl_risk_weight", "is_afs"))
+    repo = F.coalesce(clean_code("port_cd").isin("B16", "B17"), F.lit(False))
+    out = mart.filter((F.col("scenario") == 1) & F.col("in_consolidated") & (F.col("is_afs") | repo)).select(
+        "extract_row_id", clean_code("acct_id").alias("acct_id"), clean_code("port_cd").alias("port_cd"),
+        clean_code("acct_prod").alias("acct_prod"), "appl_risk_weight", F.col("crm").alias("crm_mild"), F.col("rwa").alias("rwa_mild"),
+        F.try_divide(F.col("rwa") * 100.0, F.col("crm")).alias("rw_mild"))
+    return landing.write_csv(spark, base_dir, "securities_extract", out, month)

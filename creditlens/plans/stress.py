@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import acct_key, clean_code, month_end, upper_code
+from creditlens.functions.columns import acct_key, clean_code, month_end
+from creditlens.functions.lineage import materialised
 from creditlens.operators import capital as cap
 from creditlens.operators import ratings as rt
 from creditlens.operators import stress as st
+from creditlens.plans.book import BOOK_KEY, LOAN_CLASSES, capital_book, scopes, sheet_exposure_attributes
 from creditlens.sources import sheets
-from creditlens.sources.parameters import effective_parameters
+from creditlens.sources.parameters import effective_parameters, parameter_row
 from creditlens.sources.tables import (
     DEFAULT_MONTH, month_allocations, month_details, month_exposures, month_of, read_table,
 )
@@ -22,22 +26,9 @@ def params(spark: SparkSession, base_dir: str, run: str = "ST", month=DEFAULT_MO
 
 
 def segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """The month's exposures with capital detail, asset class, business unit, scope flags and segment."""
+    """The month's exposures as delivered, with capital detail, asset class, account key and segment."""
     e = cap.attach_capital_attributes(month_exposures(spark, base_dir, month), month_details(spark, base_dir, month))
-    e = cap.business_unit(cap.asset_class(e))
-    e = cap.flag_intercompany(e).withColumn("acct_key", acct_key("acct_id"))
-    return st.stress_segments(e)
-
-
-def stored_segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """The segmented fact written once as a month table and read back.
-
-    The mart uses it in several branches; reading a stored table instead of
-    re-running the enrichment joins in each branch cuts the lineage and the
-    repeated shuffles.
-    """
-    from creditlens.sources import landing
-    return landing.write_month(spark, base_dir, "segmented_fact", segmented(spark, base_dir, month), month, replace=True)
+    return st.stress_segments(cap.asset_class(e).withColumn("acct_key", acct_key("acct_id")))
 
 
 def stress_segments(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -111,64 +102,55 @@ def stress_taxi(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Data
     return st.taxi_summary(_taxi(spark, base_dir, month))
 
 
-def _banks(spark, base_dir, month, seg=None):
-    seg = (segmented(spark, base_dir, month) if seg is None else seg).filter(F.col("segment") == "BANK")
+def rated(spark: SparkSession, base_dir: str, banks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exposures with their rating notch, and the rating scale."""
     ratings = read_table(spark, base_dir, "agency_ratings")
     scale = F.broadcast(read_table(spark, base_dir, "rating_scale"))
-    return rt.attach_notch(seg, rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale)), scale
+    return rt.attach_notch(banks, rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale)), scale
 
 
 def stress_banks(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST") -> DataFrame:
     """Bank and securities-firm exposures under scenario notch downgrades."""
-    banks, scale = _banks(spark, base_dir, month)
+    banks, scale = rated(spark, base_dir, segmented(spark, base_dir, month).filter(F.col("segment") == "BANK"))
     return st.stress_banks(banks, params(spark, base_dir, run, month), scale)
 
 
-def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST") -> DataFrame:
-    """All fact rows x four scenarios in one long mart with report attributes.
+#: Columns of the book that reports on the mart use.
+MART_KEYS = [*BOOK_KEY, "segment", "cls", "ind_bus_unit", "bu_group", "in_consolidated", "in_solo", "crm_actual", "rwa_actual"]
 
-    Each segment's projection is unioned; other loans without a parameter
-    segment and off-balance other loans keep today's values; exception rows
-    keep null measures.  Report attributes are joined back once on the row id.
+
+def segmented_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+    """The capital book with today's amounts and one stress segment per row, computed once for all segments.
+
+    Formulas that look at the supplied business unit get the derived one, which every row has.
     """
-    seg = stored_segmented(spark, base_dir, month)
-    p = params(spark, base_dir, run, month)
-    banks, scale = _banks(spark, base_dir, month, seg)
-    bu_map = F.create_map(*[F.lit(x) for kv in st.LOAN_SEGMENT_OF_BU.items() for x in kv])
-    unmapped = seg.filter((F.col("segment") == "OTHER_LOAN") & (
-        ~st.on_balance() | F.try_element_at(bu_map, upper_code("icaap_bus_unit")).isNull()))
-    rw = F.col("appl_risk_weight") / 100.0
-    flat = st.with_scenarios(unmapped).select(
-        "extract_row_id", "scenario", F.col("appl_crm_amt_hke").alias("crm"),
-        F.when(rw != 0, F.col("risk_weighted_amt_hke") / rw).alias("ead"), F.col("risk_weighted_amt_hke").alias("rwa"))
-    exc = st.with_scenarios(seg.filter(F.col("segment") == "EXCEPTION")).select("extract_row_id", "scenario")
-    parts = [
-        st.to_mart(st.stress_passthrough(seg).drop("segment"), "PASSTHROUGH"),
-        st.to_mart(st.stress_cash(seg, p), "CASH"),
-        st.to_mart(st.stress_banks(banks, p, scale), "BANK"),
-        st.to_mart(st.stress_mortgages(st.mortgage_ltv(seg.filter(F.col("segment") == "MORTGAGE"),
-                                                       _collateral(spark, base_dir, month)), p), "MORTGAGE"),
-        st.to_mart(st.stress_derivatives(seg, p), "DERIVATIVE"),
-        st.to_mart(st.stress_other_loans(seg, p), "OTHER_LOAN"),
-        st.to_mart(flat, "OTHER_LOAN"),
-        st.to_mart(exc, "EXCEPTION"),
-    ]
-    mart = parts[0]
-    for part in parts[1:]:
-        mart = mart.unionByName(part)
-    attrs = seg.select(
-        "extract_row_id", F.col("segment").alias("stress_segment"), "cls", "ind_bus_unit", "bu_group",
-        upper_code("entity").alias("entity"), "flag_elim_combin", "flag_elim_consol",
-        F.col("appl_crm_amt_hke").alias("crm_actual"), F.col("risk_weighted_amt_hke").alias("rwa_actual"))
-    return mart.join(attrs, "extract_row_id").withColumn("run", F.lit(run))
+    book = capital_book(spark, base_dir, month)
+    book = book.withColumns({"icaap_bus_unit": F.col("ind_bus_unit"), "crm_actual": F.col("appl_crm_amt_hke"),
+                             "rwa_actual": F.col("risk_weighted_amt_hke"), "segment": st.segment_of(F.col("cls"))})
+    return materialised(cap.flag_debt_securities(book))
 
 
-def scopes():
-    """Reporting scopes a row belongs to: consolidated and, for the bank's own entities, solo."""
-    consolidated = ~F.col("flag_elim_combin") & ~F.col("flag_elim_consol")
-    solo = ~F.col("flag_elim_combin") & F.col("entity").isin("KW", "VC")
-    return F.filter(F.array(F.when(consolidated, F.lit("CONSOLIDATED")), F.when(solo, F.lit("SOLO"))),
-                    lambda x: x.isNotNull())
+def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST", keep=()) -> DataFrame:
+    """All rows of the capital book x four scenarios in one long mart, with the attributes that reports use.
+
+    The book is computed once; each segment then takes its rows, joins parameters and prices them without another shuffle
+    of the book, and keeps its attributes, so nothing is joined back. Exception rows keep null measures.
+    """
+    book, p = segmented_book(spark, base_dir, month), params(spark, base_dir, run, month)
+    keys = [*MART_KEYS, *keep]
+    rows = lambda *names: book.filter(F.col("segment").isin(*names))
+    banks, scale = rated(spark, base_dir, rows("BANK"))
+    mortgages = st.mortgage_ltv(rows("MORTGAGE"), _collateral(spark, base_dir, month)).withColumn("_f", st.ccf_factor(True))
+    parts = [
+        st.to_mart(st.stress_passthrough(rows("SOVEREIGN", "PAST_DUE"), [x for x in keys if x != "segment"]), keys),
+        st.to_mart(st.stress_cash(rows("CASH"), p, keys), keys),
+        st.to_mart(st.stress_banks(banks, p, scale, keys), keys),
+        st.to_mart(st.stress_mortgages(mortgages, p, [*keys, "_f"]), keys, F.col("crm") * F.col("_f")),
+        st.to_mart(st.stress_derivatives(rows("DERIVATIVE"), p, keys), keys, F.col("crm")),
+        st.to_mart(st.stress_loan_book(rows("OTHER_LOAN"), p, keys), keys),
+        st.to_mart(st.with_scenarios(rows("EXCEPTION")), keys),
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("run", F.lit(run))
 
 
 def stress_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST") -> DataFrame:
@@ -182,29 +164,32 @@ def stress_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run:
 
 def report(mart: DataFrame, by=("cls", "bu_group")) -> DataFrame:
     m = mart.withColumn("scope", F.explode(scopes()))
-    sums = [F.sum(c).alias(c) for c in ["crm_actual", "rwa_actual", "crm", "ead", "rwa", "crm_npl", "ia", "ca",
-                                         "ead_npl", "rwa_npl", "el"]]
+    sums = [F.sum(c).alias(c) for c in ["crm_actual", "rwa_actual", *st.MART_MEASURES]]
     g = m.groupBy("scope", *by, "scenario").agg(F.count(F.lit(1)).alias("rows"), *sums)
     return g.withColumn("rwa_total", F.coalesce("rwa", F.lit(0.0)) + F.coalesce("rwa_npl", F.lit(0.0)))
 
 
+def row_name():
+    """One name for a row of the book: its row id, or its place in a sheet."""
+    return F.concat_ws("-", "extract_row_id", "upload_id", "line_no", "part")
+
+
 def run_stress_test(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """The regular stress mart plus unsecured-loan and taxi add-on rows (long form)."""
     mart = stress_mart(spark, base_dir, month, "ST").select(
-        F.lit("FACT").alias("source"), F.col("extract_row_id").alias("row_id"), "scenario", "segment", "cls",
-        "bu_group", *st.MART_MEASURES)
+        "source", row_name().alias("row_id"), "scenario", "segment", "cls", "bu_group", *st.MART_MEASURES)
     loans = _loans(spark, base_dir, month)
     moved = st.migrate_delinquency(loans).select("loan_row_id", F.col("to_bucket").alias("_migrated"))
     pul_in = loans.join(moved, "loan_row_id", "left").withColumn(
         "delq_bucket", F.coalesce(F.col("_migrated"), F.col("delq_bucket")))
     pul = st.stress_unsecured(pul_in, params(spark, base_dir, "ST", month)).select(
-        F.lit("PUL").alias("source"), F.col("loan_row_id").alias("row_id"), "scenario", F.lit("PUL").alias("segment"),
-        F.lit("09").alias("cls"), F.lit("4.0 PBG").alias("bu_group"), "crm", "ead", F.lit(None).cast("double").alias("rwa"),
+        F.lit("PUL").alias("source"), F.col("loan_row_id").cast("string").alias("row_id"), "scenario", F.lit("PUL").alias("segment"),
+        F.lit("09").alias("cls"), F.lit("PBG").alias("bu_group"), "crm", "ead", F.lit(None).cast("double").alias("rwa"),
         "crm_npl", F.lit(None).cast("double").alias("ia"), "ead_npl", F.lit(None).cast("double").alias("rwa_npl"), "ca",
         F.lit(None).cast("double").alias("el"))
     taxi = _taxi(spark, base_dir, month).select(
-        F.lit("TAXI").alias("source"), F.col("loan_row_id").alias("row_id"), "scenario", F.lit("TAXI").alias("segment"),
-        F.lit("09").alias("cls"), F.lit("4.0 PBG").alias("bu_group"), "crm", F.col("crm").alias("ead"), "rwa",
+        F.lit("TAXI").alias("source"), F.col("loan_row_id").cast("string").alias("row_id"), "scenario", F.lit("TAXI").alias("segment"),
+        F.lit("09").alias("cls"), F.lit("PBG").alias("bu_group"), "crm", F.col("crm").alias("ead"), "rwa",
         F.lit(None).cast("double").alias("crm_npl"), "ia", F.lit(None).cast("double").alias("ead_npl"),
         F.lit(None).cast("double").alias("rwa_npl"), F.lit(None).cast("double").alias("ca"),
         F.lit(None).cast("double").alias("el"))
@@ -214,30 +199,29 @@ def run_stress_test(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) ->
 def run_icaap_stress(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """The capital-adequacy stress: the mart under the ICAAP parameters, without add-ons."""
     return stress_mart(spark, base_dir, month, "ICAAP").select(
-        "extract_row_id", "scenario", "segment", "cls", "bu_group", *st.MART_MEASURES)
+        *BOOK_KEY, "scenario", "segment", "cls", "bu_group", *st.MART_MEASURES)
 
 
 def stress_branch_view(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Host-regulator mart: the overseas branch's loans under the branch's own parameters."""
-    b = sheets.branch_loan_exposures(read_table(spark, base_dir, "sheet_rows"))
-    p = params(spark, base_dir, "ST", month)
-    from creditlens.sources.parameters import parameter_row
-    pr = parameter_row(p, {"g": ("ALL", "LOAN_GROWTH"), "npl": ("IBG_SGP", "NPL"), "nplbase": ("IBG_SGP", "NPLBASE"),
-                           "nplcov": ("IBG_SGP", "NPLCOV"), "lgd": ("IBG_SGP", "LGD"),
-                           "yoy": ("HK", "PROPERTY_PRICE_YOY"), "cut": ("HK", "PROPERTY_COLL_HAIRCUT")},
-                       base_only={"nplbase"})
-    rows = st.with_scenarios(b).join(pr, "scenario")
-    grown = F.col("amount") * (1 + F.col("g"))
-    k = st.impairment(grown, F.col("nplbase") + F.col("npl"),
-                      F.col("nplcov") * (1 + F.col("yoy")) * (1 - F.col("cut")), F.col("lgd"))
-    s0 = F.col("scenario") == 0
+    """Host-regulator mart of the overseas branch: loans under the branch's own parameters, all other rows as today.
+
+    Off balance, the non-performing amounts and the allowance count at the credit conversion factor, as the exposure does.
+    """
+    branch = sheet_exposure_attributes(spark, base_dir).filter(F.col("source") == "BRANCH")
+    p = parameter_row(params(spark, base_dir, "ST", month), {
+        "g": ("ALL", "LOAN_GROWTH"), "npl": ("IBG_SGP", "NPL"), "nplbase": ("IBG_SGP", "NPLBASE"), "nplcov": ("IBG_SGP", "NPLCOV"),
+        "lgd": ("IBG_SGP", "LGD"), "yoy": ("HK", "PROPERTY_PRICE_YOY"), "cut": ("HK", "PROPERTY_COLL_HAIRCUT")}, base_only={"nplbase"})
+    rows, f = st.with_scenarios(branch).join(p, "scenario"), F.col("ccf_factor")
+    grown = F.col("crm") * (1 + F.col("g"))
+    k = st.impairment(grown, F.col("nplbase") + F.col("npl"), F.col("nplcov") * (1 + F.col("yoy")) * (1 - F.col("cut")), F.col("lgd"))
+    loan = F.col("cls").isin(*LOAN_CLASSES)
+    hit = loan & (F.col("scenario") > 0)
+    crm = F.when(hit, k["crm"]).when(loan, grown).otherwise(F.col("crm"))
     return rows.select(
-        "upload_id", "line_no", "scenario", "port_cd",
-        F.when(s0, grown).otherwise(k["crm"]).alias("crm"),
-        F.when(~s0, k["crm_npl"]).alias("crm_npl"), F.when(~s0, k["ia"]).alias("ia"),
-        F.when(~s0, k["ead_npl"]).alias("ead_npl"),
-        (F.when(s0, grown).otherwise(k["crm"]) * F.col("risk_weight") / 100.0 * F.col("ccf_factor")).alias("rwa"),
-        F.when(~s0, k["rwa_npl"]).alias("rwa_npl"),
+        "upload_id", "line_no", "scenario", "port_cd", "cls", crm.alias("crm"), (crm * f).alias("ead"),
+        F.when(hit, k["crm_npl"]).alias("crm_npl"), *[F.when(hit, k[c] * f).alias(c) for c in ("ia", "ead_npl")],
+        F.when(loan, crm * F.col("risk_weight") / 100.0 * f).otherwise(F.col("rwa")).alias("rwa"),
+        F.when(hit, k["rwa_npl"] * f).alias("rwa_npl"),
     )
 
 
@@ -245,8 +229,7 @@ def slice_check(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, unit: s
                 segment: str = "BANK") -> DataFrame:
     """Severe-scenario RWA of one slice of the mart (default: treasury-booked banks, solo)."""
     m = stress_mart(spark, base_dir, month).filter(
-        (F.col("scenario") == 3) & (F.col("stress_segment") == segment) & (F.col("ind_bus_unit") == unit)
-        & ~F.col("flag_elim_combin") & F.col("entity").isin("KW", "VC"))
+        (F.col("scenario") == 3) & (F.col("segment") == segment) & (F.col("ind_bus_unit") == unit) & F.col("in_solo"))
     return m.agg(F.lit(f"{segment}/{unit}/SOLO").alias("slice"), F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("rwa"), F.lit(0.0)).alias("rwa_severe"),
                  F.coalesce(F.sum("rwa_npl"), F.lit(0.0)).alias("rwa_npl_severe"))

@@ -1,44 +1,39 @@
 """Stored monthly tables: landing, export and quarantine.
 
-Tables are written under one output root per source folder, one directory
-per month (``report_month=YYYY-MM-DD``).  A month counts as stored once its
-directory holds the committer's ``_SUCCESS`` marker, so a job stopped at
-any point is simply rerun: an unfinished month has no marker and is
-rewritten whole, a finished one is kept (or replaced on request).
+A table is a folder of versions, each with one directory per month
+(``version=V/report_month=YYYY-MM-DD``).  A write always makes a new version
+and never touches an older one, so results that still read a table stay
+valid while its months are replaced.  A version counts once it holds the
+committer's ``_SUCCESS`` marker: a job stopped at any point leaves nothing
+that is read, and is simply rerun.  For each month, the newest version that
+holds it is the stored one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.functions.columns import month_end
+from creditlens.functions.lineage import shared_folder
 
 # Timestamps keep their microseconds in exported text.
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def output_root(spark: SparkSession, base_dir: str) -> str:
-    """Folder for tables derived from ``base_dir``: under the session's warehouse directory.
+    """Folder for tables derived from ``base_dir``, below the shared folder of ``spark.checkpoint.dir``.
 
     The source folder is part of the name, so stores built from different
     inputs never mix.
     """
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     tag = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{root}/creditlens/{tag}"
-
-
-def checkpoint_root(spark: SparkSession, base_dir: str) -> str:
-    """Folder for streaming checkpoints: the cluster's ``spark.checkpoint.dir`` when set."""
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        tag = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-        return f"{ckpt.rstrip('/')}/creditlens/{tag}"
-    return f"{output_root(spark, base_dir)}/_checkpoints"
+    return f"{shared_folder(spark)}/creditlens/{tag}"
 
 
 def table_dir(base_dir: str, name: str) -> str:
@@ -52,55 +47,71 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``, in order."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+    found = [x for x in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(x.getPath().getName() for x in found if x.isDirectory() and x.getPath().getName().startswith(prefix))
 
 
-def partition_path(table_path: str, month) -> str:
-    return f"{table_path}/report_month={month_end(month).isoformat()}"
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write to ``path`` was committed."""
+    fs, p = _fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
 
 
-def month_stored(spark: SparkSession, table_path: str, month) -> bool:
-    return path_exists(spark, partition_path(table_path, month) + "/_SUCCESS")
+def new_name(kind: str) -> str:
+    """A folder name that sorts after all earlier ones of its kind."""
+    return f"{kind}={time.time_ns():020d}-{uuid4().hex[:8]}"
 
 
-def read_stored(spark: SparkSession, table_path: str, schema: T.StructType | None = None, month=None) -> DataFrame:
-    """Read a stored table (all months, or one month) with ``report_month`` as a date column."""
-    reader = spark.read.option("basePath", table_path)
-    if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("report_month", T.DateType())]))
-    path = partition_path(table_path, month) if month is not None else table_path
-    df = reader.parquet(path)
-    if schema is None:
-        df = df.withColumn("report_month", F.col("report_month").cast("date"))
-    return df
+def stored_months(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Path of each stored month, by its date."""
+    versions = [f"{table_path}/{x}" for x in folders(spark, table_path, "version=")]
+    return {x.partition("=")[2]: f"{v}/{x}" for v in versions if complete(spark, v) for x in folders(spark, v, "report_month=")}
 
 
-def write_month(spark: SparkSession, base_dir: str, table: str, rows: DataFrame, month, replace: bool = False,
-                schema: T.StructType | None = None) -> DataFrame:
-    """Store one month of a table unless it is already stored (or ``replace``); return the stored month.
+def read_months(spark: SparkSession, months: dict[str, str], schema: T.StructType) -> DataFrame:
+    """Rows of stored months (date -> path) with ``report_month`` as the last column."""
+    whole = T.StructType([*[f for f in schema.fields if f.name != "report_month"], T.StructField("report_month", T.DateType())])
+    if not months:
+        return spark.createDataFrame([], whole)
+    versions: dict[str, list[str]] = {}
+    for path in months.values():
+        versions.setdefault(path.rpartition("/")[0], []).append(path)
+    out = None
+    for version, paths in versions.items():
+        part = spark.read.schema(whole).option("basePath", version).parquet(*paths)
+        out = part if out is None else out.unionByName(part)
+    return out
 
-    Only the month's own directory is written; other months are never touched.
-    """
-    path = f"{output_root(spark, base_dir)}/{table}"
-    if replace or not month_stored(spark, path, month):
-        rows.drop("report_month").write.mode("overwrite").parquet(partition_path(path, month))
-    return read_stored(spark, path, schema, month).select(*rows.columns)
 
+def write_months(rows: DataFrame, table_path: str) -> None:
+    """Store the months in ``rows`` (``report_month``) as a new version, in one pass."""
+    rows.write.partitionBy("report_month").parquet(f"{table_path}/{new_name('version')}")
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Headed, comma-separated CSV; fields quoted where needed, nulls as empty fields."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
-     .option("escape", '"').option("timestampNTZFormat", CSV_TIMESTAMP).csv(path))
 
+def write_month(spark: SparkSession, base_dir: str, table: str, rows: DataFrame, month, replace: bool = False) -> DataFrame:
+    """Store one month of a table unless it is already stored (or ``replace``); return the stored month."""
+    path, day = f"{output_root(spark, base_dir)}/{table}", month_end(month).isoformat()
+    if replace or day not in stored_months(spark, path):
+        write_months(rows.withColumn("report_month", F.lit(month_end(month))), path)
+    held = stored_months(spark, path)
+    return read_months(spark, {day: held[day]} if day in held else {}, rows.schema)
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with its schema."""
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "").option("escape", '"')
-            .option("timestampNTZFormat", CSV_TIMESTAMP).csv(path))
+
+def write_csv(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, month) -> DataFrame:
+    """Write one month of ``rows`` to a new version folder of headed CSV files and read it back with its types.
+
+    Fields are quoted where needed, nulls are empty fields, and white space at the ends of a text stays.
+    """
+    path = f"{output_root(spark, base_dir)}/{name}/{new_name('version')}/report_month={month_end(month).isoformat()}"
+    options = {"header": True, "nullValue": "", "escape": '"', "timestampNTZFormat": CSV_TIMESTAMP,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+    rows.write.options(**options, emptyValue='""').csv(path)
+    return spark.read.schema(rows.schema).options(**options).csv(path)

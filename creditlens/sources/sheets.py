@@ -100,9 +100,6 @@ def ledger_exposures(rows: DataFrame, scale: float = 1000.0) -> DataFrame:
     )
 
 
-TENOR_CODES = {"a": "1Y", "b": "5Y", "c": "OVER5Y"}
-
-
 def derivative_adjustments(rows: DataFrame, scale: float = 1000.0) -> DataFrame:
     """Derivative adjustment sheet: counterparty filled down; combined and consolidated rows."""
     body = sheet_body(rows, "Counterparty")
@@ -161,19 +158,28 @@ def mainland_list(rows: DataFrame) -> DataFrame:
                       ["nbmce", "on_exp", "off_exp", "upload_id", "line_no"])
 
 
-def stack_manual_exposures(rows: DataFrame) -> DataFrame:
-    """Branch, ledger and derivative sheet exposures in one table with a source tag."""
-    cols = ["source", "upload_id", "line_no", "part", "port_cd", "risk_weight", "crm", "rwa"]
+MANUAL_COLUMNS = ["source", "upload_id", "line_no", "part", "port_cd", "risk_weight", "crm", "rwa"]
+
+
+def manual_exposures(rows: DataFrame) -> DataFrame:
+    """Branch, ledger and derivative sheet exposures with a source tag, short-term flag, conversion factor and party."""
+    no, one = F.lit(False), F.lit(1.0)
     branch = branch_loan_exposures(rows).select(
         F.lit("BRANCH").alias("source"), "upload_id", "line_no", F.lit(None).cast("string").alias("part"),
-        "port_cd", "risk_weight", F.col("amount").alias("crm"), "rwa",
+        "port_cd", "risk_weight", F.col("amount").alias("crm"), "rwa", "short_term", "ccf_factor", "related_party",
     )
     ledger = ledger_exposures(rows).select(
         F.lit("LEDGER").alias("source"), "upload_id", "line_no", F.col("office").alias("part"),
-        "port_cd", "risk_weight", "crm", "rwa",
+        "port_cd", "risk_weight", "crm", "rwa", "short_term", one.alias("ccf_factor"), no.alias("related_party"),
     )
     deriv = derivative_adjustments(rows).select(
         F.lit("DERIVATIVE").alias("source"), "upload_id", "line_no", F.col("view").alias("part"),
-        "port_cd", "risk_weight", "crm", (F.col("crm") * F.col("risk_weight") / 100.0).alias("rwa"),
+        "port_cd", "risk_weight", "crm", (F.col("crm") * F.col("risk_weight") / 100.0).alias("rwa"), no.alias("short_term"),
+        one.alias("ccf_factor"), no.alias("related_party"),
     )
-    return branch.select(*cols).unionByName(ledger.select(*cols)).unionByName(deriv.select(*cols))
+    return branch.unionByName(ledger).unionByName(deriv)
+
+
+def stack_manual_exposures(rows: DataFrame) -> DataFrame:
+    """Branch, ledger and derivative sheet exposures in one table with a source tag."""
+    return manual_exposures(rows).select(*MANUAL_COLUMNS)
