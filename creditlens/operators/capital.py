@@ -364,3 +364,28 @@ def stable_slice_id(exposures: DataFrame) -> DataFrame:
     parts = [F.coalesce(F.concat(F.lit("v"), F.col(k).cast("string")), F.lit("n")) for k in EXPOSURE_KEY]
     ident = F.sha2(F.concat_ws("\u0001", *parts, F.col("key_seq").cast("string")), 256)
     return numbered.withColumn("slice_id", ident)
+
+
+def rwa_movement(extract: DataFrame) -> DataFrame:
+    """Change of the risk-weighted amount per entity and month, by new, closed, grown and re-weighted accounts.
+
+    Every account's month is laid beside the one before by counting it twice, as the closing of its month and as the
+    opening of the next, so one aggregate replaces a join of the extract with itself. Rows without an account are one
+    account per entity.
+    """
+    month = F.last_day(F.to_date("as_of_dt"))
+    own = extract.filter(F.col("as_of_dt").isNotNull()).groupBy(month.alias("month"), upper_code("entity").alias("entity"), acct_key("acct_id").alias("acct"))
+    own = own.agg(F.coalesce(F.sum("appl_crm_amt_hke"), F.lit(0.0)).alias("x"), F.coalesce(F.sum("risk_weighted_amt_hke"), F.lit(0.0)).alias("r"))
+    now = F.struct("month", F.col("x").alias("x1"), F.col("r").alias("r1"), F.lit(None).cast("double").alias("x0"), F.lit(None).cast("double").alias("r0"))
+    after = F.struct(F.last_day(F.add_months("month", 1)).alias("month"), F.lit(None).cast("double").alias("x1"), F.lit(None).cast("double").alias("r1"),
+                     F.col("x").alias("x0"), F.col("r").alias("r0"))
+    both = own.select("entity", "acct", F.inline(F.array(now, after))).groupBy("month", "entity", "acct")
+    both = both.agg(*[F.max(c).alias(c) for c in ("x1", "r1", "x0", "r0")])
+    first, last = own.agg(F.min("month"), F.max("month")).first()
+    new, closed = F.col("r0").isNull(), F.col("r1").isNull()
+    volume = F.when(F.abs("x0") <= 0.005, 0.0).otherwise((F.col("x1") - F.col("x0")) * F.col("r0") / F.col("x0"))
+    stayed = lambda x: F.when(~new & ~closed, x)
+    total = lambda x, name: F.coalesce(F.sum(x), F.lit(0.0)).alias(name)
+    return both.filter((F.col("month") > F.lit(first)) & (F.col("month") <= F.lit(last))).groupBy("month", "entity").agg(
+        total("r0", "opening"), total(F.when(new, F.col("r1")), "new_accounts"), total(F.when(closed, -F.col("r0")), "closed_accounts"),
+        total(stayed(volume), "volume"), total(stayed(F.col("r1") - F.col("r0") - volume), "weight"), total("r1", "closing"))

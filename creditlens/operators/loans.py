@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import acct_key, app_key, blank_null, clean_code, plain_number, upper_code
@@ -173,3 +173,23 @@ def month_gaps(df: DataFrame, keys: list[str], month_col) -> DataFrame:
     )
     span = (F.year("last_month") - F.year("first_month")) * 12 + F.month("last_month") - F.month("first_month") + 1
     return g.withColumn("months_missing", (span - F.col("months_present")).cast("int"))
+
+
+def delinquency_roll_rates(loans: DataFrame) -> DataFrame:
+    """Share of retail accounts that move from one delinquency bucket to another within a month.
+
+    Each account counts once a month (lowest row id) and is paired with its row of the next calendar month; without one it
+    is ``GONE``. The latest month has no next one and only serves as a target.
+    """
+    row = F.struct("loan_row_id", F.coalesce(F.upper(blank_null("delq_bucket")), F.lit("UNKNOWN")).alias("bucket"),
+                   clean_code("prod_typ").alias("product"), F.coalesce("prin_hke", F.lit(0.0)).alias("principal"))
+    own = loans.filter(clean_code("book") == "PBG").select(F.last_day("report_month").alias("month"), acct_key("acct_id").alias("acct"), row.alias("row"))
+    own = own.filter("acct is not null and month is not null").groupBy("month", "acct").agg(F.min("row").alias("row"))
+    last = own.agg(F.max("month")).first()[0]
+    following = own.select(F.last_day(F.add_months("month", -1)).alias("month"), "acct", F.col("row.bucket").alias("to_bucket"))
+    pairs = own.filter(F.col("month") < F.lit(last)).join(following, ["month", "acct"], "left")
+    moved = pairs.groupBy("month", F.col("row.product").alias("product"), F.col("row.bucket").alias("from_bucket"),
+                          F.coalesce("to_bucket", F.lit("GONE")).alias("to_bucket"))
+    moved = moved.agg(F.count(F.lit(1)).alias("accounts"), F.sum("row.principal").alias("principal"))
+    start = Window.partitionBy("month", "product", "from_bucket")
+    return moved.withColumn("rate", F.col("accounts") / F.sum("accounts").over(start))

@@ -114,31 +114,26 @@ EXCLUDED_PORTS = ["X19b", "X19c", "X19d", "X19e", "20e"]
 
 
 def spread_risk_tables(table: DataFrame) -> DataFrame:
-    """All spread-risk views in one aggregate: (maturity x quality x sector), RW band and currency.
+    """All spread-risk views in one aggregate: (maturity x quality x sector), original weight band and currency.
 
-    Each row is tagged with its view (``ALL`` or ``EXCLUDED``) and one
-    ``groupingSets`` aggregate produces every table, with balance totals.
+    The view ``ALL`` holds every row; ``EXCLUDED`` repeats those that the return leaves out. One ``groupingSets`` aggregate
+    produces every table, with balance totals.
     """
-    port = clean_code("orig_port_cd")
-    rw = F.col("appl_risk_weight")
+    port, rw = clean_code("orig_port_cd"), F.col("orig_risk_weight")
     excluded = F.coalesce(port.isin(EXCLUDED_PORTS) | ((port == "VIII") & rw.isin(0.0, 100.0)), F.lit(False))
+    views = F.when(excluded, F.array(F.lit("ALL"), F.lit("EXCLUDED"))).otherwise(F.array(F.lit("ALL")))
     t = table.filter(F.col("balance").isin("ON", "OFF")).select(
-        "balance", maturity_band().alias("band"), "quality", "sector", rw_band().alias("rw_band"),
-        clean_code("curr_cd").alias("currency"), F.when(excluded, "EXCLUDED").otherwise("ALL").alias("view"),
-        rounded_amount().alias("amount_r"),
+        "balance", maturity_band().alias("band"), "quality", "sector", rw_band("orig_risk_weight").alias("rw_band"),
+        clean_code("curr_cd").alias("currency"), F.explode(views).alias("view"), rounded_amount().alias("amount_r"),
     )
-    sets = [
-        ["view", "balance", "band", "quality", "sector"],
-        ["view", "balance", "rw_band"],
-        ["view", "balance", "currency"],
-        ["view", "balance"],
-    ]
-    g = t.groupingSets(sets, "view", "balance", "band", "quality", "sector", "rw_band", "currency").agg(
-        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("row_count"), F.sum("amount_r").alias("total"))
-    table_name = (F.when(F.col("_gid") == 0b000011, "MATURITY_QUALITY_SECTOR").when(F.col("_gid") == 0b111101, "RW_BAND")
-                  .when(F.col("_gid") == 0b111110, "CURRENCY").otherwise("TOTAL"))
-    return g.select(table_name.alias("table"), "view", "balance", "band", "quality", "sector", "rw_band", "currency",
-                    "row_count", "total")
+    by = {"MATURITY_QUALITY_SECTOR": ["band", "quality", "sector"], "RW_BAND": ["rw_band"], "CURRENCY": ["currency"], "TOTAL": []}
+    columns = ["view", "balance", "band", "quality", "sector", "rw_band", "currency"]
+    g = t.groupingSets([["view", "balance", *x] for x in by.values()], *columns).agg(
+        F.grouping("band").alias("_band"), F.grouping("rw_band").alias("_rw"), F.grouping("currency").alias("_currency"),
+        F.count(F.lit(1)).alias("row_count"), F.sum("amount_r").alias("total"))
+    name = (F.when(F.col("_band") == 0, "MATURITY_QUALITY_SECTOR").when(F.col("_rw") == 0, "RW_BAND")
+            .when(F.col("_currency") == 0, "CURRENCY").otherwise("TOTAL"))
+    return g.select(name.alias("table"), *columns, "row_count", "total")
 
 
 def cva_disclosure(derivs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import app_key, blank_null, clean_code, null_sum, upper_code
-from creditlens.operators.tables import asc_first, desc_first, frequency, pick_first
+from creditlens.operators.tables import asc_first, asc_last, desc_first, frequency, pick_first
 
 # Code alignment of the older application system to the newer one's codes.
 OLD_MARITAL = {"1": "S", "2": "M", "3": "D", "4": "W"}
@@ -274,3 +274,20 @@ def model_matrix(sample: DataFrame) -> DataFrame:
     cols = [F.col(src).alias(x) for src, x in PREDICTORS.items()]
     coarse = [F.substring(F.col(c), 1, 1).alias(f"{PREDICTORS[c]}_c") for c in ("cclass", "cinctyp", "education")]
     return s.select("app", "ind_bad", *cols, *coarse, x81.alias("x_81"), x82.alias("x_82"))
+
+
+def vintage_bad_rates(apps: DataFrame, panel: DataFrame) -> DataFrame:
+    """Share of each quarter's accepted applications that has gone bad, by month on book.
+
+    An application counts as long as its history lasts, and stays bad once it was. Applications are counted by quarter,
+    product, length of history and first bad month before they are spread over the months.
+    """
+    accepted = apps.filter(clean_code("cresult") == "A").withColumn("app", app_key("napsref"))
+    first = pick_first(accepted, ["app"], [asc_last("dapp_rec"), asc_last("napsref")], ["dapp_rec", "ccardtyp"])
+    history = panel.groupBy("app").agg(F.max("mob").alias("last_mob"), F.min(F.when(F.col("bad").isNotNull(), F.col("mob"))).alias("first_bad"))
+    vintage = F.trunc("dapp_rec", "quarter").alias("vintage")
+    alike = first.join(history, "app").groupBy(vintage, clean_code("ccardtyp").alias("product"), "last_mob", "first_bad").agg(F.count(F.lit(1)).alias("n"))
+    months = alike.filter(F.col("last_mob") >= 1).withColumn("mob", F.explode(F.sequence(F.lit(1), F.col("last_mob").cast("int"))))
+    bad = F.when(F.col("first_bad") <= F.col("mob"), F.col("n")).otherwise(0)
+    out = months.groupBy("vintage", "product", "mob").agg(F.sum("n").alias("accounts"), F.sum(bad).alias("bad"))
+    return out.withColumn("bad_rate", F.col("bad") / F.col("accounts"))

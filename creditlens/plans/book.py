@@ -10,7 +10,7 @@ from creditlens.operators import capital as cap
 from creditlens.operators import stress as st
 from creditlens.sources import sheets
 from creditlens.sources.parameters import effective_parameters
-from creditlens.sources.tables import DEFAULT_MONTH, month_details, month_exposures, read_table
+from creditlens.sources.tables import DEFAULT_MONTH, MONTH_ROWS_SQL, month_details, month_exposures, read_table
 
 #: Key of a row: the extract's row id, or the place in a sheet.
 BOOK_KEY = ["source", "extract_row_id", "upload_id", "line_no", "part"]
@@ -82,3 +82,14 @@ def stress_loan_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, ru
     effective = effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, month_end(month))
     return st.stress_loan_book(loans, effective, [*BOOK_KEY, "bu_group"]).select(
         *BOOK_KEY, "scenario", "bu_group", "crm", "ead", "rwa", "crm_npl", "rwa_npl", "ia", "ead_npl")
+
+
+REPORTING_SCOPE_SQL = MONTH_ROWS_SQL + """, c AS (SELECT extract_row_id, upper(trim(entity)) AS entity, lower(cust_name) AS name,
+    CASE WHEN upper(trim(entity)) NOT IN ('KW', 'VC') THEN trim(port_cd)
+         WHEN trim(appl_cd) = 'OL' AND trim(orig_port_cd) = 'DUMMY' THEN 'VI'
+         WHEN trim(appl_cd) = 'CC' AND trim(port_cd) = 'DUMMY' THEN 'VIIIa' ELSE trim(port_cd) END AS port FROM e),
+g AS (SELECT upper(trim(entity)) AS entity, lower(trim(name_part)) AS part, upper(trim(level)) AS level FROM group_companies WHERE trim(name_part) <> ''),
+f AS (SELECT extract_row_id, entity, coalesce(entity = 'SZ' AND port IN ('B10','B11','B12','B13','B14','B15','B16','B17'), false) AS d,
+    coalesce(port = 'VI', false) AND EXISTS (SELECT 1 FROM g WHERE g.entity = c.entity AND level = 'COMBINED' AND contains(name, part)) AS m,
+    coalesce(port LIKE 'IV%', false) AND EXISTS (SELECT 1 FROM g WHERE g.entity = c.entity AND level = 'CONSOLIDATED' AND contains(name, part)) AS o FROM c)
+SELECT extract_row_id, d, m, o, NOT (d OR m OR o), NOT (d OR m) AND entity IN ('KW', 'VC') FROM f"""

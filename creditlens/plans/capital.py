@@ -9,7 +9,7 @@ from creditlens.functions.columns import acct_key, clean_code, upper_code
 from creditlens.operators import capital as cap
 from creditlens.operators.tables import count_keys
 from creditlens.sources.tables import (
-    DEFAULT_MONTH, month_allocations, month_details, month_exposures, read_exposures, read_table,
+    DEFAULT_MONTH, MONTH_ROWS_SQL, drop_redelivered, month_allocations, month_details, month_exposures, read_exposures, read_table,
 )
 
 
@@ -180,3 +180,36 @@ def rwa_tie_out(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum("_computed"), F.lit(0.0)).alias("computed"),
     )
     return g.withColumn("difference", F.round((F.col("reported") - F.col("computed")) / 0.00005) * 0.00005)
+
+
+def rwa_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly change of the risk-weighted amount per entity, explained by its causes."""
+    return cap.rwa_movement(drop_redelivered(read_exposures(spark, base_dir)))
+
+
+ALLOCATE_PRE_CRM_SQL = MONTH_ROWS_SQL + """, k AS (SELECT *, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k FROM e),
+g AS (SELECT *, count(*) OVER (PARTITION BY trim(orig_port_cd), k, orig_crm_amt_hke) AS n FROM k)
+SELECT extract_row_id, CASE WHEN k IS NULL OR orig_crm_amt_hke IS NULL THEN 1 ELSE n END AS slice_count,
+       orig_crm_amt_hke / CASE WHEN k IS NULL OR orig_crm_amt_hke IS NULL THEN 1 ELSE n END AS orig_crm_trn
+FROM g"""
+
+FLAG_DEBT_SECURITIES_SQL = MONTH_ROWS_SQL + """
+SELECT extract_row_id, coalesce(CASE WHEN upper(trim(entity)) = 'SZ' THEN trim(fac_typ) = 'AFS' ELSE trim(acct_prod) LIKE 'AFS%' END, false)
+FROM e"""
+
+ATTACH_GUARANTORS_SQL = MONTH_ROWS_SQL + """
+SELECT extract_row_id, g.guartor_cust_sec_id, g.guartor_name_1 || coalesce(g.guartor_name_2, '') FROM e
+LEFT JOIN (SELECT * FROM guarantors QUALIFY row_number() OVER (PARTITION BY coll_acct_id, rec_nbr, chg_pri_nbr, fac_ref
+    ORDER BY guartor_cust_sec_id NULLS LAST, guartor_name_1 NULLS LAST, guartor_name_2 NULLS LAST) = 1) g
+ON e.coll_acct_id = g.coll_acct_id AND e.coll_rec_nbr = g.rec_nbr AND e.coll_chg_pri_nbr = g.chg_pri_nbr AND e.fac_ref = g.fac_ref"""
+
+RWA_MOVEMENT_SQL = """
+WITH e AS (SELECT DISTINCT ON (extract_row_id) * FROM exposure_snapshots WHERE as_of_dt IS NOT NULL),
+a AS (SELECT last_day(as_of_dt) AS m, upper(trim(entity)) AS entity, coalesce(nullif(regexp_replace(acct_id, '[ -]', '', 'g'), ''), '') AS k,
+             coalesce(sum(appl_crm_amt_hke), 0) AS x, coalesce(sum(risk_weighted_amt_hke), 0) AS r FROM e GROUP BY ALL),
+p AS (SELECT last_day(m + INTERVAL 1 DAY) AS m, entity, k, x AS x0, r AS r0 FROM a),
+j AS (SELECT m, entity, x, r, x0, r0, CASE WHEN abs(x0) <= 0.005 THEN 0 ELSE (x - x0) * r0 / x0 END AS v FROM a FULL JOIN p USING (m, entity, k))
+SELECT m, entity, coalesce(sum(r0), 0), coalesce(sum(r) FILTER (r0 IS NULL), 0), coalesce(sum(-r0) FILTER (r IS NULL), 0),
+       coalesce(sum(v) FILTER (r IS NOT NULL AND r0 IS NOT NULL), 0), coalesce(sum(r - r0 - v) FILTER (r IS NOT NULL AND r0 IS NOT NULL), 0),
+       coalesce(sum(r), 0)
+FROM j WHERE m > (SELECT min(m) FROM a) AND m <= (SELECT max(m) FROM a) GROUP BY m, entity"""

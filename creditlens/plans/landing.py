@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.columns import clean_code, upper_code
 from creditlens.sources import landing
 from creditlens.sources.tables import (
-    DEFAULT_MONTH, EXPOSURE_SCHEMA, drop_redelivered, month_exposures, month_snapshot, read_exposures,
+    DEFAULT_MONTH, EXPOSURE_SCHEMA, MONTH_ROWS_SQL, drop_redelivered, month_exposures, month_snapshot, read_exposures,
 )
 
 # Portfolio codes accepted on an exposure row besides DUMMY and the off-balance/derivative B codes.
@@ -73,3 +73,12 @@ def quarantine_exposure_rows(spark: SparkSession, base_dir: str, month=DEFAULT_M
     landing.write_month(spark, base_dir, "exposure_clean", checked.filter(F.col("reason").isNull()).drop("reason"), month, replace=True)
     bad = landing.write_month(spark, base_dir, "exposure_quarantine", checked.filter(F.col("reason").isNotNull()), month, replace=True)
     return bad.select("extract_row_id", "reason", "entity", "port_cd", "appl_crm_amt_hke")
+
+
+QUARANTINE_SQL = MONTH_ROWS_SQL + """, r AS (SELECT extract_row_id, CASE
+    WHEN entity IS NULL OR upper(trim(entity)) NOT IN ('KW', 'VC', 'CF', 'SZ') THEN 'NO_ENTITY'
+    WHEN port_cd IS NULL OR trim(port_cd) = '' THEN 'NO_PORT'
+    WHEN trim(port_cd) NOT LIKE 'B%' AND trim(port_cd) NOT IN ('DUMMY', 'Ia', 'Ib', 'Ic', 'II4', 'II5', 'III', 'IV', 'V', 'VI', 'VII', 'VII15a',
+         'VII15b', 'VII16', 'VIII', 'VIIIa', 'VIIIb', 'IX', 'X19a', 'X19b', 'X19c', 'X19d', 'X19e', 'XI', 'XIII_22a', '20e') THEN 'BAD_PORT'
+    WHEN appl_crm_amt_hke IS NULL THEN 'NO_AMOUNT' WHEN appl_crm_amt_hke < 0 THEN 'NEG_AMOUNT' END AS reason, entity, port_cd, appl_crm_amt_hke FROM e)
+SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -76,3 +76,40 @@ def account_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     ).filter(F.col("acct_key").isNotNull())
     return ln.month_gaps(e, ["entity", "acct_key"], F.trunc(F.to_date("as_of_dt"), "month")).select(
         "entity", "acct_key", "first_month", "last_month", "months_present", "months_missing")
+
+
+def delinquency_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly moves between delinquency buckets across the whole retail book."""
+    return ln.delinquency_roll_rates(read_table(spark, base_dir, "loan_accounts"))
+
+
+ACCOUNT_MONTH_GAPS_SQL = """
+SELECT nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, min(report_month), max(report_month), count(DISTINCT report_month),
+       date_diff('month', min(report_month), max(report_month)) + 1 - count(DISTINCT report_month), count(*)
+FROM loan_accounts WHERE k IS NOT NULL GROUP BY k"""
+
+ACCOUNT_MONTH_COVERAGE_SQL = """
+SELECT upper(trim(entity)) AS entity, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, min(date_trunc('month', as_of_dt))::DATE, max(date_trunc('month', as_of_dt))::DATE,
+       count(DISTINCT date_trunc('month', as_of_dt)) AS n, date_diff('month', min(as_of_dt), max(as_of_dt)) + 1 - n
+FROM exposure_snapshots WHERE as_of_dt IS NOT NULL AND k IS NOT NULL GROUP BY ALL"""
+
+DELINQUENCY_ROLL_RATES_SQL = """
+WITH a AS (SELECT last_day(report_month) AS m, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, coalesce(nullif(upper(trim(delq_bucket)), ''), 'UNKNOWN') AS b,
+                  trim(prod_typ) AS p, coalesce(prin_hke, 0) AS x FROM loan_accounts WHERE trim(book) = 'PBG' AND k IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY last_day(report_month), nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') ORDER BY loan_row_id) = 1),
+j AS (SELECT a.m, a.p, a.b, coalesce(n.b, 'GONE') AS t, a.x FROM a LEFT JOIN a n ON n.k = a.k AND n.m = last_day(a.m + INTERVAL 1 DAY)
+      WHERE a.m < (SELECT max(m) FROM a))
+SELECT m, p, b, t, count(*), sum(x), count(*) / sum(count(*)) OVER (PARTITION BY m, p, b) FROM j GROUP BY m, p, b, t"""
+
+RETAIL_LOAN_EXCLUSIONS_SQL = """
+WITH l AS (SELECT *, CASE WHEN staff_ind = 'Y' OR prod_typ = 'STAFF' THEN 'STAFF' WHEN upper(trim(on_off_ind)) = 'OFF' THEN 'OFF_BALANCE'
+                          WHEN prin_hke IS NULL OR prin_hke <= 0 THEN 'NON_POSITIVE' WHEN collection_ind = 'Y' THEN 'COLLECTION' END AS reason
+           FROM loan_accounts WHERE book = 'PBG' AND report_month = DATE '2014-12-31')
+SELECT loan_row_id, acct_id, CASE WHEN prod_typ IN ('CARD', 'MORT', 'PIL', 'TAXI') THEN prod_typ ELSE 'OTHER' END, reason,
+       coalesce(prod_typ = 'PIL', false) AND reason IS NULL FROM l"""
+
+UNMATCHED_WATCHLIST_SQL = """
+WITH l AS (SELECT trim(cust_sec_id) AS c, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k FROM loan_accounts WHERE report_month = DATE '2014-12-31')
+SELECT list_row_id, cust_sec_id, acct_id, name, loan_class_cd, orig_bu_new FROM watchlist w
+WHERE report_month = DATE '2014-12-31' AND (trim(cust_sec_id) <> '' OR trim(acct_id) <> '')
+AND NOT EXISTS (SELECT 1 FROM l WHERE l.c = trim(w.cust_sec_id) AND l.c <> '') AND NOT EXISTS (SELECT 1 FROM l WHERE l.k = nullif(regexp_replace(w.acct_id, '[ -]', '', 'g'), ''))"""

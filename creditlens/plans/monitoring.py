@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import clean_code, month_end
+from creditlens.functions.columns import blank_null, clean_code, month_end
 from creditlens.operators import capital as cap
 from creditlens.operators import institutions as inst
 from creditlens.operators import monitoring as mon
 from creditlens.operators import ratings as rt
-from creditlens.sources.tables import DEFAULT_MONTH, month_details, month_exposures, read_table
+from creditlens.sources.tables import DEFAULT_MONTH, MONTH_ROWS_SQL, month_details, month_exposures, read_table
 
 
 def _scale(spark, base_dir):
@@ -124,36 +126,37 @@ def cva_disclosure(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> D
     return mon.cva_disclosure(d)
 
 
-# Selections of debt securities for the listing: (name, predicate on the rated exposure row).
-def _selections():
-    prod, fac, ogl = clean_code("acct_prod"), clean_code("fac_typ"), clean_code("bal_ogl_acct")
-    port = clean_code("port_cd")
-    return [
-        ("AFS_PRODUCT", prod.startswith("AFS")),
-        ("HTM_PRODUCT", prod.startswith("HTM")),
-        ("TRADING_PRODUCT", prod.startswith("TRD")),
-        ("AFS_FACILITY", fac == "AFS"),
-        ("REPO_LEG", port.isin("B16", "B17")),
-        ("LEDGER_1", ogl.startswith("1")),
-        ("LEDGER_2", ogl.startswith("2")),
-        ("LEDGER_3", ogl.startswith("3")),
-        ("ALCO_SECURITIES", clean_code("alco_prod_cd") == "A310"),
-    ]
+def security_selections(ledger_accounts: Sequence[str] = (), repo_accounts: Sequence[str] = ()) -> dict[str, Column]:
+    """Selections of the listing by name: products, facilities, repo ports and the caller's ledger accounts.
+
+    A row belongs to ``REPO_LEDGER`` if it, or another row of its exposure reference (``_repo``), is on a repo account.
+    """
+    product, ledger = clean_code("acct_prod"), clean_code("bal_ogl_acct")
+    return {
+        "AFS_PRODUCT": product.startswith("AFS"), "HTM_PRODUCT": product.startswith("HTM"), "TRADING_PRODUCT": product.startswith("TRD"),
+        "AFS_FACILITY": clean_code("fac_typ") == "AFS", "REPO_PORT": clean_code("port_cd").isin("B16", "B17"),
+        **{f"LEDGER_{x}": ledger == x for x in ledger_accounts}, **({"REPO_LEDGER": F.col("_repo")} if repo_accounts else {}),
+    }
 
 
-def debt_security_listing(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Debt securities by nine selections with control totals, then securities no selection caught.
+def debt_security_listing(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, ledger_accounts: Sequence[str] = (),
+                          repo_accounts: Sequence[str] = ()) -> DataFrame:
+    """Debt securities by selection with control totals, then securities no selection caught.
 
     Each row is tagged with every selection it meets (``explode``); listed
     rows and their control totals come from one plan.  Securities (AFS
     product or facility) that no selection caught are listed as
     ``UNSELECTED``.  ``row_type`` is ``ROW`` for listed rows and ``TOTAL``
-    for a selection's control total.
+    for a selection's control total.  Which ledger accounts hold securities
+    or repos depends on the bank's chart of accounts, so callers name them.
     """
     e = cap.attach_capital_attributes(month_exposures(spark, base_dir, month), month_details(spark, base_dir, month))
-    sel = _selections()
-    tags = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in sel]),
-                    lambda x: x.isNotNull())
+    if repo_accounts:
+        own = F.coalesce(clean_code("bal_ogl_acct").isin(*repo_accounts), F.lit(False))
+        legs = e.filter(own).select(blank_null("exp_ref").alias("_ref")).filter("_ref is not null").distinct()
+        e = e.join(legs, clean_code(e["exp_ref"]) == legs["_ref"], "left").withColumn("_repo", own | F.col("_ref").isNotNull())
+    tags = F.filter(F.array(*[F.when(F.coalesce(condition, F.lit(False)), F.lit(name))
+                              for name, condition in security_selections(ledger_accounts, repo_accounts).items()]), lambda x: x.isNotNull())
     security = F.coalesce(clean_code("acct_prod").startswith("AFS") | (clean_code("fac_typ") == "AFS"), F.lit(False))
     tagged = e.withColumn("_tags", tags).withColumn(
         "_tags", F.when((F.size("_tags") == 0) & security, F.array(F.lit("UNSELECTED"))).otherwise(F.col("_tags")))
@@ -171,3 +174,10 @@ def debt_security_listing(spark: SparkSession, base_dir: str, month=DEFAULT_MONT
     return listed.unionByName(totals, allowMissingColumns=True).select(
         "selection", "row_type", "extract_row_id", "acct_id", "port_cd", "acct_prod", "bal_ogl_acct", "row_count",
         "appl_crm_amt_hke", "risk_weighted_amt_hke")
+
+
+PRE_CRM_FACT_SQL = MONTH_ROWS_SQL + """, b AS (SELECT *, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, trim(orig_port_cd) AS o, trim(port_cd) AS p,
+    CASE WHEN regexp_full_match(trim(port_cd), 'B1[0-8]') THEN 'DERIV' WHEN trim(port_cd) LIKE 'B%' THEN 'OFF' ELSE 'ON' END AS balance,
+    CASE WHEN trim(orig_port_cd) = 'IX' THEN 'MORTGAGE' ELSE 'SYSTEM' END AS source FROM e)
+SELECT extract_row_id, balance, source, k, o, CASE balance WHEN 'ON' THEN orig_crm_amt_hke WHEN 'OFF' THEN orig_crm_amt_hke * ccf / 100 END FROM b
+QUALIFY source = 'MORTGAGE' OR k IS NULL OR row_number() OVER (PARTITION BY source, balance, k, o ORDER BY extract_row_id) = 1"""

@@ -115,3 +115,22 @@ def model_matrix(spark: SparkSession, base_dir: str, start=SAMPLE_START, end=SAM
 def build_scorecard_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full scorecard build: harmonised applications through the model input."""
     return model_matrix(spark, base_dir)
+
+
+def vintage_bad_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad rate of each quarter's accepted applications by month on book."""
+    return sc.vintage_bad_rates(_apps(spark, base_dir), _panel(spark, base_dir))
+
+
+PERFORMANCE_DUPLICATES_SQL = """
+SELECT ltrim(trim(napsref), '0') AS app, strptime(rpt_mth::VARCHAR, '%Y%m')::DATE AS m, count(*), count(DISTINCT ncard)
+FROM card_performance WHERE trim(napsref) <> '' GROUP BY ALL HAVING count(*) > 1"""
+
+PERFORMANCE_FLAGS_SQL = """
+WITH f AS (SELECT ltrim(trim(napsref), '0') AS app, ncard, rpt_mth, src = 'CRD' AS card, coalesce(cpriblk, '') AS b, kdaydelq, kcycdue, cstatus, ncustalt,
+    CASE WHEN kdaydelq >= 90 OR kcycdue >= 5 THEN 100 WHEN b LIKE '%O%' THEN 200 WHEN b LIKE '%Y%' THEN 201 WHEN b LIKE '%U%' AND acurbal > 0 THEN 202
+         WHEN b LIKE '%G%' THEN 203 WHEN b LIKE '%B%' THEN 204 END AS bad FROM card_performance WHERE trim(napsref) <> '')
+SELECT app, ncard, rpt_mth, bad, CASE WHEN bad IS NOT NULL THEN NULL WHEN card AND b LIKE '%A%' THEN 200 WHEN kdaydelq >= 60 OR kcycdue >= 4 THEN 201
+    WHEN card AND b LIKE '%J%' THEN 202 WHEN card AND b LIKE '%Q%' THEN 203 WHEN b LIKE '%X%' THEN 204 END,
+    CASE WHEN cstatus LIKE '%4%' THEN 1 WHEN try_cast(ncustalt AS DOUBLE) > 0 THEN 2 WHEN b LIKE '%Z%' THEN 100 WHEN b LIKE '%F%' THEN 101
+         WHEN card AND b LIKE '%L%' THEN 103 END FROM f"""

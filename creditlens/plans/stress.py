@@ -16,7 +16,7 @@ from creditlens.plans.book import BOOK_KEY, LOAN_CLASSES, capital_book, scopes,
 from creditlens.sources import sheets
 from creditlens.sources.parameters import effective_parameters, parameter_row
 from creditlens.sources.tables import (
-    DEFAULT_MONTH, month_allocations, month_details, month_exposures, month_of, read_table,
+    DEFAULT_MONTH, MONTH_ROWS_SQL, month_allocations, month_details, month_exposures, month_of, read_table,
 )
 
 
@@ -233,3 +233,12 @@ def slice_check(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, unit: s
     return m.agg(F.lit(f"{segment}/{unit}/SOLO").alias("slice"), F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("rwa"), F.lit(0.0)).alias("rwa_severe"),
                  F.coalesce(F.sum("rwa_npl"), F.lit(0.0)).alias("rwa_npl_severe"))
+
+
+MORTGAGE_LTV_SQL = MONTH_ROWS_SQL + """, c AS (SELECT nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, sum(allocated_cmv_hke) AS a, sum(residual_cmv_hke) AS r FROM collateral_allocations
+    WHERE as_of_dt >= TIMESTAMP '2014-12-01' AND as_of_dt < TIMESTAMP '2015-01-01' GROUP BY k),
+v AS (SELECT k, CASE WHEN a IS NOT NULL OR r IS NOT NULL THEN coalesce(a, 0) + coalesce(r, 0) END AS v FROM c WHERE k IS NOT NULL),
+m AS (SELECT extract_row_id, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, appl_crm_amt_hke AS crm, orig_ltv_ratio, cur_ltv_ratio FROM e WHERE trim(port_cd) = 'IX'),
+j AS (SELECT m.*, coalesce(v, 0) = 0 AS imputed, CASE WHEN coalesce(v, 0) <> 0 THEN v WHEN orig_ltv_ratio <> 0 THEN crm / (orig_ltv_ratio / 100) END AS cmv
+      FROM m LEFT JOIN v ON m.k = v.k)
+SELECT extract_row_id, k, crm, cmv, imputed, CASE WHEN cmv <> 0 THEN crm / cmv * 100 ELSE cur_ltv_ratio END FROM j"""

@@ -110,3 +110,8 @@ def month_details(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Da
 def month_allocations(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Collateral allocation rows of the month."""
     return read_table(spark, base_dir, "collateral_allocations").filter(in_month("as_of_dt", month))
+
+
+#: DuckDB: the exposure rows of December 2014, each once, as ``e``; starts the statements that tests compare queries with.
+MONTH_ROWS_SQL = """WITH e AS (SELECT DISTINCT ON (extract_row_id) * FROM exposure_snapshots
+WHERE as_of_dt >= TIMESTAMP '2014-12-01' AND as_of_dt < TIMESTAMP '2015-01-01')"""
