@@ -44,8 +44,8 @@ def decline_reason_list(apps: DataFrame) -> DataFrame:
     return r.select("napsref", F.array_join("_r", " ").alias("reasons"), F.size("_r").alias("reason_count"))
 
 
-def harmonise_applications(apps: DataFrame) -> DataFrame:
-    """Both systems' applications in the newer system's codes, with decline reasons attached."""
+def harmonise_applications(apps: DataFrame, keep=()) -> DataFrame:
+    """Both systems' applications in the newer system's codes, with decline reasons attached and columns to ``keep``."""
     old = upper_code("app_system") == "OLD"
 
     def aligned(col: str, mapping: dict[str, str]) -> Column:
@@ -68,7 +68,7 @@ def harmonise_applications(apps: DataFrame) -> DataFrame:
         _yes("cbankrupt").alias("bankrupt"), _yes("cincproof").alias("income_proof"),
         F.array_join(reasons, " ").alias("reasons"), F.size(reasons).alias("reason_count"),
         "apr_inc", "ade_inc", "amthinst", "ahousing", "aother_inc", "acrtlmt", "areqlnamt", "anewlmt",
-        "xtotcr1", "xtotused1", "xtotinst1", "xextdebt", "bureau_score",
+        "xtotcr1", "xtotused1", "xtotinst1", "xextdebt", "bureau_score", *keep,
     )
 
 
@@ -92,26 +92,26 @@ def application_features(apps: DataFrame) -> DataFrame:
     )
 
 
-def application_exclusions(features: DataFrame) -> DataFrame:
-    """First-match policy exclusion code (100-341) of each application; null when none applies."""
+#: Exclusion code of each decline reason: missing information (200), income (222, 223), negative records (242), bankruptcy
+#: (280), poor conduct (300, 301), total exposure (321) and suspected fraud (340).
+EXCLUSION_OF_REASON = {"33": 200, "37": 222, "54": 223, "01": 242, "02": 280, "13": 300, "32": 301, "38": 321, "36": 340}
+
+
+def application_exclusions(features: DataFrame, of_reason: dict[str, int] = EXCLUSION_OF_REASON) -> DataFrame:
+    """Lowest policy exclusion code (120-341) that holds for each application; null when none does.
+
+    ``of_reason`` gives the code of each decline reason. Exclusions that rest on supplementary-card, deviation, blacklist
+    or public-record fields are not tested, as applications carry no such columns.
+    """
     reasons = F.concat_ws(" ", kept_reasons())
     cls, inc = upper_code("cclass"), upper_code("cinctyp")
-    has = lambda code: F.coalesce(reasons.contains(code), F.lit(False))
-    rules = [
-        (120, cls == "S"), (121, _yes("nstaff")), (140, cls == "V"), (141, _yes("fvip")),
-        (160, cls == "P"), (161, inc == "T7"),
-        (180, ~F.coalesce(F.col("age").between(18, 65), F.lit(False))),
-        (200, has("33")), (220, blank_null("cinctyp").isNull()),
-        (221, F.coalesce(upper_code("cincproof") == "N", F.lit(False))),
-        (222, has("37")), (223, has("54")), (240, has("NEG")), (242, has("01")),
-        (280, has("02")), (281, _yes("cbankrupt")), (282, has("BK")),
-        (300, has("13")), (301, has("32")), (320, has("31")), (321, has("38")),
-        (340, has("36") | has("FR")), (341, _yes("cfraud")),
-    ]
-    code = F.lit(None).cast("int")
-    for c, cond in reversed(rules):
-        code = F.when(F.coalesce(cond, F.lit(False)), F.lit(c)).otherwise(code)
-    return features.withColumn("exclusion", code)
+    rules = {
+        120: cls == "S", 121: _yes("nstaff"), 140: cls == "V", 141: _yes("fvip"), 160: cls == "P", 161: inc == "T7",
+        180: ~F.coalesce(F.col("age").between(18, 65), F.lit(False)), 220: blank_null("cinctyp").isNull(),
+        221: upper_code("cincproof") == "N", 281: _yes("cbankrupt"), 341: _yes("cfraud"),
+        **{code: reasons.contains(reason) for reason, code in of_reason.items()},
+    }
+    return features.withColumn("exclusion", F.coalesce(*[F.when(rules[code], F.lit(code)) for code in sorted(rules)]))
 
 
 # -------------------------------------------------------------- performance
@@ -252,25 +252,27 @@ def development_sample(features: DataFrame, outcomes: DataFrame, start: _dt.date
     }).drop("_perf")
 
 
-# Predictor names of the model input, by source column.
+#: Predictor names of the model input, by source column. The other names up to x_38 stand for fields that applications
+#: don't carry, such as sex, dependants, occupation, tenor and bureau enquiry counts.
 PREDICTORS = {
     "education": "x_01", "marital": "x_05", "kage": "x_11", "bureau_score": "x_13", "xtotinst1": "x_19",
     "xtotcr1": "x_20", "xtotused1": "x_21", "amthinst": "x_28", "ade_inc": "x_29", "apr_inc": "x_30",
     "acrtlmt": "x_31", "dti": "x_32", "debt": "x_33", "aother_inc": "x_35", "areqlnamt": "x_36",
-    "cclass": "x_40", "cinctyp": "x_41", "nationality": "x_42", "age": "x_43",
+    "cclass": "x_40", "cinctyp": "x_41", "nationality": "x_42", "age": "x_02",
 }
 
 
 def model_matrix(sample: DataFrame) -> DataFrame:
     """Renamed predictors, two debt ratios and coarsened codes for accepted, non-excluded applications."""
     s = sample.filter((F.col("decision") == "A") & F.col("sample_exclusion").isNull())
-    income = F.greatest(F.col("apr_inc"), F.col("ade_inc"))
-    num = null_sum(F.col("xtotinst1"), F.col("xextdebt"), F.col("amthinst"), -F.col("aother_inc"))
-    den = null_sum(income, -F.col("ahousing"))
-    x81 = F.when(den > 0, num / den)
+    # external debt against the income left after the housing instalment
+    num = null_sum(F.col("xtotinst1"), F.col("xtotused1"), -F.col("aother_inc"))
+    den = null_sum(F.greatest("apr_inc", "ade_inc"), -F.col("amthinst"))
+    x81 = F.try_divide(num, den)
     x81 = F.when(x81 > 0, x81)
     lim = F.greatest(F.col("acrtlmt"), F.col("areqlnamt"))
-    x82 = F.when(lim != 0, F.col("xtotcr1") / lim)
+    x82 = F.try_divide(F.col("xtotcr1"), lim)
+    x82 = F.when(x82 != 0, x82)
     cols = [F.col(src).alias(x) for src, x in PREDICTORS.items()]
     coarse = [F.substring(F.col(c), 1, 1).alias(f"{PREDICTORS[c]}_c") for c in ("cclass", "cinctyp", "education")]
     return s.select("app", "ind_bad", *cols, *coarse, x81.alias("x_81"), x82.alias("x_82"))

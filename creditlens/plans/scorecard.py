@@ -104,10 +104,8 @@ def development_sample(spark: SparkSession, base_dir: str, start=SAMPLE_START, e
 def model_matrix(spark: SparkSession, base_dir: str, start=SAMPLE_START, end=SAMPLE_END) -> DataFrame:
     """Model input: renamed predictors and debt ratios of accepted sample applications."""
     apps = _apps(spark, base_dir)
-    feats = sc.application_exclusions(sc.application_features(sc.harmonise_applications(apps).drop("decision")
-                                                              .join(apps.select("napsref", "cresult", "decline_reasons",
-                                                                                "nstaff", "fvip", "cfraud", "cbankrupt",
-                                                                                "cincproof"), "napsref")))
+    raw = ("cresult", "decline_reasons", "nstaff", "fvip", "cfraud", "cbankrupt", "cincproof")
+    feats = sc.application_exclusions(sc.application_features(sc.harmonise_applications(apps, raw).drop("decision", "app")))
     outcomes = sc.application_outcomes(apps, _panel(spark, base_dir))
     return sc.model_matrix(sc.development_sample(feats, outcomes, start, end))
 

@@ -139,3 +139,17 @@ def test_allocation_sums_to_repeated_amount(spark):
     df = spark.createDataFrame(rows, "extract_row_id long, orig_port_cd string, acct_id string, orig_crm_amt_hke double")
     got = {r.extract_row_id: (r.slice_count, r.orig_crm_trn) for r in cap.allocate_pre_crm(df).collect()}
     assert got == {0: (3, 30.0), 1: (3, 30.0), 2: (3, 30.0), 9: (1, 40.0)}
+
+
+def test_debt_ratio_and_exclusions_of_applications(spark):
+    columns = [*sc.PREDICTORS]
+    values = {"xtotinst1": 100.0, "xtotused1": 500.0, "aother_inc": 50.0, "apr_inc": 1000.0, "ade_inc": 1200.0, "amthinst": 100.0,
+              "xtotcr1": 900.0, "acrtlmt": 300.0, "areqlnamt": 450.0}
+    row = spark.range(1).select(F.lit("A").alias("decision"), F.lit(None).cast("int").alias("sample_exclusion"), F.lit("1").alias("app"),
+                                F.lit(0).alias("ind_bad"), *[F.lit(values.get(c)).cast("double").alias(c) for c in columns])
+    r = sc.model_matrix(row).first()
+    assert (r.x_81, r.x_82) == (pytest.approx(0.5), pytest.approx(2.0))
+    rows = [("1", ["36", "33"], "A1", 30), ("2", [], " ", 30), ("3", [], "A1", 30), ("4", None, "A1", 70)]
+    apps = spark.createDataFrame(rows, "napsref string, decline_reasons array<string>, cinctyp string, age int").withColumns(
+        {c: F.lit("N") for c in ("nstaff", "fvip", "cfraud", "cbankrupt")} | {"cclass": F.lit("A"), "cincproof": F.lit("Y"), "cresult": F.lit("D")})
+    assert {r.napsref: r.exclusion for r in sc.application_exclusions(apps).collect()} == {"1": 200, "2": 220, "3": None, "4": 180}
