@@ -21,8 +21,13 @@ from creditlens.sources.tables import (
 
 
 def params(spark: SparkSession, base_dir: str, run: str = "ST", month=DEFAULT_MONTH) -> DataFrame:
-    """Parameters in force for the run at the month end (small; broadcast by the operators)."""
-    return effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, month_end(month))
+    """Parameters in force for the run at the month end.
+
+    The sheet has a few hundred lines at any size of the book, so they are read once and travel with the plan.
+    """
+    found = effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, month_end(month))
+    return spark.createDataFrame(found.collect(), found.schema)
+
 
 
 def segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -119,6 +124,14 @@ def stress_banks(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: s
 MART_KEYS = [*BOOK_KEY, "segment", "cls", "ind_bus_unit", "bu_group", "in_consolidated", "in_solo", "crm_actual", "rwa_actual"]
 
 
+#: What the segments' formulas, tags and reports read; nothing else is kept.
+BOOK_COLUMNS = [
+    *MART_KEYS, "entity", "acct_id", "acct_key", "acct_prod", "coll_acct_id", "curr_cd", "country_cd", "cust_sec_id", "exp_ref", "icaap_bus_unit",
+    "orig_port_cd", "port_cd", "short_term_claim_ind", "orig_crm_amt_hke", "appl_crm_amt_hke", "appl_risk_weight", "risk_weighted_amt_hke", "ccf",
+    "cur_exp_amt_hke", "potent_exp_amt_hke", "orig_ltv_ratio", "cur_ltv_ratio", "is_afs",
+]
+
+
 def segmented_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """The capital book with today's amounts and one stress segment per row, computed once for all segments.
 
@@ -127,7 +140,7 @@ def segmented_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> D
     book = capital_book(spark, base_dir, month)
     book = book.withColumns({"icaap_bus_unit": F.col("ind_bus_unit"), "crm_actual": F.col("appl_crm_amt_hke"),
                              "rwa_actual": F.col("risk_weighted_amt_hke"), "segment": st.segment_of(F.col("cls"))})
-    return materialised(cap.flag_debt_securities(book))
+    return materialised(cap.flag_debt_securities(book).select(*BOOK_COLUMNS))
 
 
 def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST", keep=()) -> DataFrame:
