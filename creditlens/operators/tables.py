@@ -2,7 +2,7 @@
 
 Business rules here are row-ordered ("keep the first row", "number the
 rows of a key").  On Spark these are written so that no single key has to
-be handled by one task: per-key choices are a hash aggregate of a struct
+be handled by one task: per-key choices are the minimum of a struct
 (partial aggregation happens map-side), and numbering inside a key splits
 the key into ordered buckets first.
 """

@@ -23,11 +23,11 @@ from creditlens.sources.tables import (
 def params(spark: SparkSession, base_dir: str, run: str = "ST", month=DEFAULT_MONTH) -> DataFrame:
     """Parameters in force for the run at the month end.
 
-    The sheet has a few hundred lines at any size of the book, so they are read once and travel with the plan.
+    The sheet has a few hundred lines at any size of the book, so they are read once and travel with the plan, in one
+    partition: nothing that the segments derive from them needs a shuffle.
     """
     found = effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, month_end(month))
-    return spark.createDataFrame(found.collect(), found.schema)
-
+    return spark.createDataFrame(found.collect(), found.schema).coalesce(1)
 
 
 def segmented(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
