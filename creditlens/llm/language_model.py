@@ -1,9 +1,9 @@
 """Scores of texts under a maximum-entropy language model.
 
-The probability of a token is that of its class in its context times that of the token in its class. The class depends on
-hashed features of the words before; a token in its class depends on its count alone, for which the maximum-entropy
-solution is the smoothed share. So the model holds a few megabytes, whatever the size of the vocabulary, and counts of
-rare words stay in a distributed table.
+The vocabulary is a tree of nested classes: each class splits into two until single words are left, and the probability of a
+token is that of all choices on the way to its word. Every choice, down to the last, depends on hashed features of the words
+before. Tokens are dealt out by the word before them, and each share learns and applies its own weights, so that classes,
+weights and what is gathered grow with the corpus, while no machine holds more than one share of them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,14 +21,14 @@ from pyspark.sql import types as T
 from creditlens.functions.lineage import materialised
 from creditlens.llm.words import chunks, hash_bytes, lists, mix, split_words, with_arrays
 
-#: Classes: the end of a text, the most frequent words, and all others by their ending.
-CLASSES, FREQUENT = 32, 8
-#: Rows of weights for the word before, the one before that (a skip), the two classes before and the third class before.
-ROWS = (4096, 4096, CLASSES * CLASSES, CLASSES)
-#: Words whose counts travel with the model; the counts of all others are joined.
+#: Groups of words by their ending; they are neighbours in the tree.
+ENDINGS = 1024
+#: Words whose counts travel with the tree; the counts of all others are joined.
 CACHED = 1 << 18
-#: Tokens in a gradient step.
-BATCH = 8192
+#: Tokens that learn together, about.
+SHARE = 1_000_000
+#: Observations, as expected before, that are added to those of each weight.
+PRIOR = 2.0
 
 END = np.uint64(0x5DEECE66D)
 
@@ -39,70 +39,163 @@ class Tokens:
 
     word: np.ndarray
     place: np.ndarray  #: tokens before it in its text
-    group: np.ndarray  #: class
+    ending: np.ndarray
     counts: np.ndarray  #: tokens of each text
 
 
-def read_tokens(texts: pa.Array, frequent: np.ndarray) -> Tokens:
-    """Tokens of each text, A-Z in lower case; ``frequent`` are the words with a class of their own."""
+def read_tokens(texts: pa.Array, endings: bool = False) -> Tokens:
+    """Tokens of each text, A-Z in lower case; their ``ending`` (0 for the end of a text) only on demand."""
     words = split_words(texts, lower=True)
-    ends = words.end - np.isin(words.data[words.end - 1], np.frombuffer(b".,", np.uint8))
-    size = np.minimum(ends - words.start, 2)
-    ending = np.zeros(len(ends), np.uint64)
-    for n in (1, 2):
-        ending[size == n] = hash_bytes(words.data, ends[size == n] - n, n)
-    others = CLASSES - 1 - FREQUENT
-    group = (ending % np.uint64(others)).astype(np.int64) + 1 + FREQUENT
-    for i, word in enumerate(frequent):
-        group[words.hash == word] = 1 + i
     counts = words.counts + 1
-    word, groups = np.full(counts.sum(), END), np.zeros(counts.sum(), np.int64)
-    at = np.arange(len(group)) + words.document
-    word[at], groups[at] = words.hash, group
-    return Tokens(word, np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts), groups, counts)
-
-
-def context_features(tokens: Tokens) -> list[np.ndarray]:
-    """Row of weights that each feature of a token's context picks; the start of a text counts as ends before it."""
-
-    def before(values: np.ndarray, n: int) -> np.ndarray:
-        moved = np.concatenate([np.zeros(n, values.dtype), values[:-n]])[: len(values)]
-        return np.where(tokens.place >= n, moved, values.dtype.type(0))
-
-    hashed = lambda n, rows: (mix(before(tokens.word, n) + np.uint64(n)) % np.uint64(rows)).astype(np.int64)
-    first, second, third = (before(tokens.group, n) for n in (1, 2, 3))
-    return [hashed(1, ROWS[0]), hashed(2, ROWS[1]), second * CLASSES + first, third]
-
-
-class ClassModel:
-    """Softmax over the classes, with one table of weights for each feature and one row for all contexts."""
-
-    def __init__(self, weights: np.ndarray | None = None) -> None:
-        self.weights = np.zeros((sum(ROWS) + 1, CLASSES), np.float32) if weights is None else weights
-        edges = np.cumsum((0, *ROWS))
-        self.tables = [self.weights[a:b] for a, b in zip(edges, edges[1:])]
-
-    def log_probabilities(self, features: list[np.ndarray]) -> np.ndarray:
-        scores = np.repeat(self.weights[-1:], len(features[0]), axis=0)
-        for table, rows in zip(self.tables, features):
-            scores += table[rows]
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    word, ending = np.full(counts.sum(), END), np.zeros(counts.sum() if endings else 0, np.int32)
+    at = np.arange(len(words.hash)) + words.document
+    word[at] = words.hash
+    if endings:
+        ends = words.end - np.isin(words.data[words.end - 1], np.frombuffer(b".,", np.uint8))
+        size, last = np.minimum(ends - words.start, 2), np.zeros(len(ends), np.uint64)
+        for n in (1, 2):
+            last[size == n] = hash_bytes(words.data, ends[size == n] - n, n)
+        ending[at] = last % np.uint64(ENDINGS - 1) + np.uint64(1)
+    return Tokens(word, np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts), ending, counts)
+
+
+class WordTree:
+    """Nested classes of words, each split where half of its tokens are on either side.
+
+    The frequent words are leaves of their own, numbered by their place. All others share the last leaf, below which the
+    bits of their hash tell them apart, as many as they need: such a word has the number of that leaf plus those bits.
+    """
 
-    def learn(self, features: list[np.ndarray], group: np.ndarray, seen: np.ndarray, rate: float = 0.5) -> None:
-        """One gradient step on the likelihood of the classes; ``seen`` gathers squared slopes (AdaGrad)."""
-        gap = -np.exp(self.log_probabilities(features))
-        gap[np.arange(len(group)), group] += 1
-        cells, slopes = np.arange(CLASSES), []
-        for table, rows in zip(self.tables, features):
-            slopes.append(np.bincount((rows[:, None] * CLASSES + cells).ravel(), gap.ravel(), table.size).reshape(-1, CLASSES))
-        slope = np.concatenate([*slopes, gap.sum(0, keepdims=True)]).astype(np.float32)
-        seen += slope**2
-        self.weights += rate * slope / np.sqrt(seen)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, rare_tokens: int, rare_words: int) -> None:
+        order = np.lexsort((words, endings))
+        self.place = np.empty(len(words), np.int64)
+        self.place[order] = np.arange(len(words))
+        by_hash = np.argsort(words)
+        self.words, self.place, self.counts = words[by_hash], self.place[by_hash], counts[by_hash]
+        self.bits = max(0, int(rare_words).bit_length() - 1)
+        total = np.concatenate([[0], np.cumsum(np.append(counts[order], rare_tokens + 1.0))])
+        low, high, self.levels = np.zeros(len(words) + 1, np.int64), np.full(len(words) + 1, len(words) + 1), []
+        self.odds = np.zeros(len(words) + 1, np.float32)
+        while (open_ := high - low > 1).any():
+            middle = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, np.maximum(high - 1, low + 1))
+            right = np.arange(len(low)) >= middle
+            at = middle[open_]
+            self.odds[at] = np.log((total[high[open_]] - total[at]) / (total[at] - total[low[open_]]))
+            self.levels.append(np.where(open_, middle * 2 + right, 0).astype(np.int32))
+            low, high = np.where(open_ & right, middle, low), np.where(open_ & ~right, middle, high)
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each word, whether it is a frequent one, and where its count is then."""
+        rare = len(self.words) + (word & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+        if not len(self.words):
+            return rare, np.zeros(len(word), bool), np.zeros(len(word), np.int64)
+        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        cached = self.words[at] == word
+        return np.where(cached, self.place[at], rare), cached, at
+
+    def choices(self, number: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: the tokens that still have a choice, its class, the side taken, and the log odds of the right one."""
+        n, at = len(self.words), np.arange(len(number))
+        leaf = np.minimum(number, n)
+        for level in self.levels:
+            step = level[leaf[at]]
+            at, step = at[step > 0], step[step > 0]
+            yield at, (step >> 1).astype(np.int64), (step & 1).astype(bool), self.odds[step >> 1]
+        at = np.flatnonzero(number >= n)
+        bits = number[at] - n
+        for i in reversed(range(self.bits)):
+            yield at, n + 1 + (bits >> i + 1) + (1 << self.bits - 1 - i), (bits >> i & 1).astype(bool), np.zeros(len(at), np.float32)
+
+
+def spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indices of several spans, one after the other."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def cuts(context: np.ndarray, tokens: int = 2048) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``tokens`` of a sorted column that keep equal values together."""
+    starts = np.flatnonzero(np.diff(context, prepend=-1))
+    edges = np.unique(np.append(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, tokens))], len(context)))
+    return zip(edges[:-1].tolist(), edges[1:].tolist())
+
+
+def learn(odds: np.ndarray, node: np.ndarray, right: np.ndarray, learned: np.ndarray, context: np.ndarray, size: np.ndarray) -> None:
+    """Move the log odds of choices by the weights of one feature, learned from those where ``learned`` is 1.
+
+    Tokens of equal ``context`` stand together, each with ``size`` choices. A context has as many weights as its tokens
+    have choices, and the class is hashed into them. A weight moves the expected number of right turns of the choices that
+    share it to the observed one (iterative scaling). A token that is learned from has no part in its own weights, so that
+    no text vouches for itself.
+    """
+    starts = np.flatnonzero(np.diff(context, prepend=-1))
+    first = (np.cumsum(size) - size)[starts]
+    weights, tokens = np.diff(first, append=len(odds)), np.diff(starts, append=len(context))
+    use = np.flatnonzero(np.repeat(tokens > 1, weights))
+    if not len(use):
+        return
+    first, weights = (np.repeat(x[tokens > 1], weights[tokens > 1]) for x in (first, weights))
+    row, old, known = first + (node[use] * weights >> 32), odds[use], learned[use]
+    turned, chance = known * right[use], known / (1 + np.exp(-old))
+    seen, turns, expected = (np.bincount(row, x)[row] - x for x in (known, turned, chance))
+    mean = np.clip(expected / np.maximum(seen, 1), 1e-6, 1 - 1e-6)
+    now = np.where(seen > 0, (turns + PRIOR * mean) / (seen + PRIOR), mean)
+    odds[use] = np.clip(old + np.log((now * (1 - mean) / ((1 - now) * mean)).astype(np.float32)), -15, 15)
+
+
+def log_probabilities(tree: WordTree, number: np.ndarray, before: np.ndarray, skip: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """Log probability of each token after the word ``before`` it and the one before that (``skip``).
+
+    The features are the skipped word, the word before, and both. Tokens of a context are worked on together, so that
+    their weights stay in the processor's cache.
+    """
+    words, which = np.unique(number, return_inverse=True)
+    steps = [x for x in tree.choices(words) if len(x[0])]
+    found = np.zeros(len(number))
+    if not steps:
+        return found
+    at, node, right, prior = (np.concatenate(x) for x in zip(*steps))
+    order = np.argsort(at, kind="stable")
+    node, right, prior = node[order] * 0x9E3779B1 & 0xFFFFFFFF, right[order], prior[order]
+    size = np.bincount(at, minlength=len(words))
+    begin, size = (np.cumsum(size) - size)[which], size[which]
+    held, place, filled = np.empty(size.sum(), np.float32), np.empty(len(number), np.int64), 0
+    learned = learned.astype(np.float64)
+
+    order = np.argsort(skip, kind="stable")
+    for a, b in cuts(skip[order]):
+        tokens = order[a:b]
+        n = size[tokens]
+        path = spans(begin[tokens], n)
+        odds = prior[path]
+        learn(odds, node[path], right[path], np.repeat(learned[tokens], n), skip[tokens], n)
+        place[tokens] = filled + np.cumsum(n) - n
+        held[filled : filled + len(odds)] = odds
+        filled += len(odds)
+
+    both = before << 32 | skip
+    order = np.argsort(both, kind="stable")
+    for a, b in cuts(before[order]):
+        tokens = order[a:b]
+        n = size[tokens]
+        path, odds = spans(begin[tokens], n), held[spans(place[tokens], n)]
+        classes, turns, known = node[path], right[path], np.repeat(learned[tokens], n)
+        for context in (before, both):
+            learn(odds, classes, turns, known, context[tokens], n)
+        found[tokens] = np.add.reduceat(-np.log1p(np.exp(np.where(turns, -odds, odds))), np.cumsum(n) - n)
+    return found
+
+
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Equally long columns of integers below 2**32, bytes of the same weight together, which compress well."""
+    return np.ascontiguousarray(np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)).tobytes()
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0]
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` (hash), ``ending`` (class by its ending) and number ``n`` of every token in the texts."""
+    """``word`` (hash), ``ending`` and number ``n`` of every token in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -111,11 +204,11 @@ def count_words(documents: DataFrame) -> DataFrame:
             word, ending = (np.concatenate(x) for x in list(zip(*held))[:2])
             word, first, n = np.unique(word, return_index=True, return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending[first].astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending[first]), pa.array(n)], names=["word", "ending", "n"])
 
         for batch in chunks(batches):
-            tokens = read_tokens(batch.column("text"), np.zeros(0, np.uint64))
-            held.append((tokens.word, tokens.group))
+            tokens = read_tokens(batch.column("text"), endings=True)
+            held.append((tokens.word, tokens.ending))
             if sum(len(x[0]) for x in held) > 2_000_000:
                 yield counted()
         if held:
@@ -137,48 +230,6 @@ def frequent_words(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.where(level >= least)
 
 
-def train_classes(documents: DataFrame, frequent: np.ndarray, rounds: int = 2) -> ClassModel:
-    """Fit the class model by distributed gradient steps.
-
-    Each round takes its own share of the documents. Every task starts from the same weights, follows the gradient over
-    its texts, and returns how far it moved; the mean of the moves, weighted by tokens, starts the next round.
-    """
-    model, slices = ClassModel(), 16
-
-    def total(group: pa.Table) -> pa.Table:
-        moves = [np.frombuffer(x, np.float32) for x in group.column("move").to_pylist()]
-        return pa.table({"slice": group.column("slice")[:1], "part": pa.array([0], pa.int32()),
-                         "tokens": [float(sum(group.column("tokens").to_pylist()))], "move": pa.array([np.sum(moves, axis=0, dtype=np.float32).tobytes()], pa.binary())})
-
-    for turn in range(rounds):
-        start = model.weights
-
-        def follow(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
-            own, seen, tokens = ClassModel(start.copy()), np.full(start.shape, 1.0, np.float32), 0
-            for batch in chunks(batches):
-                read = read_tokens(batch.column("text"), frequent)
-                features = context_features(read)
-                for at in range(0, len(read.word), BATCH):
-                    own.learn([x[at : at + BATCH] for x in features], read.group[at : at + BATCH], seen)
-                tokens += len(read.word)
-            if tokens:
-                moves = [x.tobytes() for x in np.array_split((own.weights - start) * np.float32(tokens), slices)]
-                part = TaskContext.get().partitionId() % 64
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(slices), pa.int32()), pa.array([part] * slices, pa.int32()), pa.array([float(tokens)] * slices), pa.array(moves, pa.binary())],
-                    names=["slice", "part", "tokens", "move"],
-                )
-
-        schema = "slice int, part int, tokens double, move binary"
-        share = documents.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text")
-        moves = share.mapInArrow(follow, schema).groupBy("slice", "part").applyInArrow(total, schema).groupBy("slice").applyInArrow(total, schema)
-        rows = sorted(moves.collect(), key=lambda x: x["slice"])
-        if rows:
-            moved = np.concatenate([np.frombuffer(x["move"], np.float32) / np.float32(x["tokens"]) for x in rows])
-            model = ClassModel(start + moved.reshape(start.shape))
-    return model
-
-
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every whole text, under the model and under plain word counts.
 
@@ -189,59 +240,84 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     documents = documents.drop(*new)
-    learned = documents.where(training)
-    vocabulary = materialised(count_words(learned))
-    totals = vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    n_train, n_words = sum(x["n"] for x in totals), sum(x["words"] for x in totals)
+    vocabulary = materialised(count_words(documents.where(training)))
+    n_train, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = frequent_words(vocabulary).toArrow()
     known, known_counts, endings = (top.column(c).to_numpy() for c in ("word", "n", "ending"))
-    order = np.lexsort((known, -known_counts))
-    frequent = order[known.view(np.uint64)[order] != END][:FREQUENT]
-
-    group_tokens, group_words = np.zeros(CLASSES), np.zeros(CLASSES)
-    for x in totals:
-        group_tokens[x["ending"]], group_words[x["ending"]] = x["n"], x["words"]
-    for i, at in enumerate(frequent):  # they leave the class of their ending for one of their own
-        group_tokens[[endings[at], 1 + i]] += (-known_counts[at], known_counts[at])
-        group_words[[endings[at], 1 + i]] += (-1, 1)
-    log_share = np.log10(group_tokens + group_words + 1)
-    frequent = known[frequent].view(np.uint64)
-    model = train_classes(learned, frequent)
-    order = np.argsort(known.view(np.uint64))
-    known, log_counts = known.view(np.uint64)[order], np.log10(known_counts[order] + 1.0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = WordTree(known.view(np.uint64), known_counts, endings, n_train - int(known_counts.sum()), n_words - len(known))
+    shares = max(1, round(n_train / SHARE))
+    parts = np.ones(len(known) + 1, np.uint64)  # a word before more tokens than a part of a share has its tokens dealt out again
+    parts[tree.place] = -(-tree.counts // max(1, SHARE // 20))
+    log_counts = np.log10(tree.counts + 1.0)
+    kept = [T.StructField(f.name, f.dataType) for f in documents.schema.fields if f.name != "text"]
+    own = [T.StructField("n_tokens", T.LongType()), T.StructField("_known", T.LongType()), T.StructField("_counts", T.DoubleType()), T.StructField("_rare", T.ArrayType(T.LongType()))]
+    about = T.StructType([*kept, *own])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row about each text, and one for each share with its tokens of several texts."""
         for batch in chunks(batches):
-            tokens = read_tokens(batch.column("text"), frequent)
-            features, context = context_features(tokens), np.zeros(len(tokens.word))
-            for at in range(0, len(context), BATCH):
-                group = tokens.group[at : at + BATCH]
-                found = model.log_probabilities([x[at : at + BATCH] for x in features])
-                context[at : at + BATCH] = found[np.arange(len(group)), group] / np.log(10) - log_share[group]
-            at = np.minimum(np.searchsorted(known, tokens.word), max(len(known) - 1, 0))
-            cached = known[at] == tokens.word if len(known) else np.zeros(len(at), bool)
-            counts = np.where(cached, log_counts[at], 0.0) if len(known) else np.zeros(len(at))
+            tokens = read_tokens(batch.column("text"))
+            number, cached, at = tree.find(tokens.word)
+            start = tree.find(np.array([END]))[0][0]
+            before, skip = (np.where(tokens.place >= n, np.concatenate([np.full(n, start), number])[: len(number)], start) for n in (1, 2))
+            text = np.repeat(np.arange(len(batch)), tokens.counts)
+            ids = batch.column("_row").to_numpy()
+            split, twice = (parts[np.minimum(x, len(known))] for x in (before, skip))
+            part = mix(skip.astype(np.uint64) + (twice > 1) * mix(ids.astype(np.uint64) + np.uint64(1))[text]) % split
+            share = (mix(before.astype(np.uint64) + (part << np.uint64(32)) + np.uint64(1)) % np.uint64(shares)).astype(np.uint16 if shares < 1 << 16 else np.int64)
+            order = np.argsort(share, kind="stable")
+            edges = np.searchsorted(share[order], np.arange(shares + 1))
+            learn = batch.column("_learn").to_numpy(zero_copy_only=False)[text]
+            columns = [x[order] for x in (number, before, skip, text * 2 + learn)]
+            used = np.flatnonzero(np.diff(edges))
+            packed = [pack([x[edges[i] : edges[i + 1]] for x in columns]) for i in used]
+
             begins = np.cumsum(tokens.counts) - tokens.counts
             of = lambda values: np.add.reduceat(values, begins)
-            rare = of(~cached * 1)
             out = with_arrays(batch, {
-                "n_tokens": pa.array(tokens.counts), "_known": pa.array(of(cached * 1)), "_counts": pa.array(of(counts)),
-                "_context": pa.array(of(context)), "_rare": lists(tokens.word[~cached].view(np.int64), rare, pa.int64()),
+                "n_tokens": pa.array(tokens.counts), "_known": pa.array(of(cached * 1)),
+                "_counts": pa.array(of(np.where(cached, log_counts[at], 0.0) if len(known) else np.zeros(len(at)))),
+                "_rare": lists(tokens.word[~cached].view(np.int64), of(~cached * 1), pa.int64()),
             })
-            yield out.select([f.name for f in schema.fields])
-
-    kept = [f for f in documents.schema.fields if f.name != "text"]
-    schema = T.StructType([
-        *kept, T.StructField("_row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("_known", T.LongType()),
-        T.StructField("_counts", T.DoubleType()), T.StructField("_context", T.DoubleType()), T.StructField("_rare", T.ArrayType(T.LongType())),
-    ])
-    scored = materialised(documents.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(score, schema))
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(vocabulary.select("word", "n"), "word")
-    rare = rare.groupBy("_row").agg(F.count(F.lit(1)).alias("_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("_rare_counts"))
-    counts = F.col("_counts") + F.coalesce("_rare_counts", F.lit(0.0))
-    return scored.drop("_rare").join(rare, "_row", "left").select(
+            rows = pa.StructArray.from_arrays([out.column(f.name) for f in about.fields], names=[f.name for f in about.fields])
+            yield pa.RecordBatch.from_arrays([pa.array(ids % shares, pa.int32()), pa.array(ids), rows, pa.nulls(len(ids), pa.binary())], names=dealt.names)
+            if len(used):
+                first = np.full(len(used), ids[0])
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(first), pa.nulls(len(used), rows.type), pa.array(packed, pa.binary())], names=dealt.names)
+
+    def score(group: pa.Table) -> pa.Table:
+        rows = group.filter(pc.is_valid(group.column("about"))).select(["_row", "about"])
+        rows = rows.append_column("_context", pa.array(np.zeros(len(rows))))
+        group = group.filter(pc.is_valid(group.column("tokens"))).select(["_row", "tokens"])
+        if not len(group):
+            return rows
+        blocks = [unpack(x.as_py(), 4) for x in group.column("tokens")]
+        ids = np.repeat(group.column("_row").to_numpy(), [x.shape[1] for x in blocks])
+        number, before, skip, text = np.concatenate(blocks, axis=1).astype(np.int64)
+        del blocks, group
+        found = log_probabilities(tree, number, before, skip, text & 1) / np.log(10)
+        ids += text >> 1
+        edges = np.flatnonzero(np.diff(ids, prepend=-1))
+        sums = pa.table({"_row": ids[edges], "about": pa.nulls(len(edges), rows.schema.field("about").type), "_context": np.add.reduceat(found, edges)})
+        return pa.concat_tables([rows, sums.cast(rows.schema)])
+
+    dealt = T.StructType([T.StructField("share", T.IntegerType()), T.StructField("_row", T.LongType()), T.StructField("about", about), T.StructField("tokens", T.BinaryType())])
+    scored = T.StructType([T.StructField("_row", T.LongType()), T.StructField("about", about), T.StructField("_context", T.DoubleType())])
+    rows = documents.withColumns({"_learn": F.coalesce(training, F.lit(False)), "_row": F.monotonically_increasing_id()})
+    rows = rows.mapInArrow(deal, dealt).groupBy("share").applyInArrow(score, scored)
+    rows = materialised(rows.groupBy("_row").agg(F.first("about", ignorenulls=True).alias("about"), F.sum("_context").alias("_context")).select("_row", "about.*", "_context"))
+
+    leaf = F.col("word").bitwiseAND(F.lit((1 << tree.bits) - 1).cast("long"))
+    leaves = vocabulary.where(F.col("n") < int(known_counts.min(initial=1 << 62))).groupBy(leaf.alias("leaf")).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("held"), (F.sum("n") + F.count(F.lit(1)) + 1).alias("all"))
+    rare = rows.select("_row", F.explode("_rare").alias("word")).withColumn("leaf", leaf).join(leaves, "leaf")
+    n = F.coalesce(F.try_element_at("held", "word"), F.lit(0))
+    rare = rare.select("_row", n.alias("n"), "all").groupBy("_row").agg(
+        F.count_if(F.col("n") > 0).alias("_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("_rare_counts"), F.sum(F.log10("all")).alias("_rare_all"))
+    rare_counts = F.coalesce("_rare_counts", F.lit(0.0))
+    return rows.drop("_rare").join(rare, "_row", "left").select(
         *[f.name for f in kept], "n_tokens", (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(n_train)).cast("long").alias("train_tokens"),
-        (counts - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"),
-        (counts + F.col("_context")).alias("score"),
+        (F.col("_counts") + rare_counts - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"),
+        (F.col("_context") + rare_counts - F.coalesce("_rare_all", F.lit(0.0))).alias("score"),
     )

@@ -295,10 +295,31 @@ def test_model_predicts_held_out_texts_better_than_counts(spark):
     assert model > 0.85 * base
 
 
-def test_class_probabilities_add_up_to_one():
-    model = language_model.ClassModel(np.random.default_rng(1).normal(size=(sum(language_model.ROWS) + 1, language_model.CLASSES)).astype(np.float32))
-    found = model.log_probabilities([np.arange(9)] * len(language_model.ROWS))
-    assert np.exp(found).sum(1) == pytest.approx(1, abs=1e-5)
+def test_words_of_one_class_are_told_apart_by_the_words_before(spark):
+    """Equally frequent words of the same ending, each of which always follows the same word."""
+    pairs = [(f"{x}{i}en", f"{x}{i}er") for i in range(10, 60) for x in "abcd"]
+    rows = [(i, " ".join(w for _ in range(20) for w in random.Random(f"{i}-{_}").choice(pairs))) for i in range(1500)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 != 2)
+    shares = {x["held_out"]: x["share"] for x in found.groupBy((F.col("doc_id") % 7 == 2).alias("held_out")).agg((F.sum("score") / F.sum("base_score")).alias("share")).collect()}
+    assert shares[True] < 0.7 and shares[False] < 0.7
+
+
+@pytest.mark.parametrize("rare", [0, 9])
+def test_word_probabilities_add_up_to_one(rare):
+    pick = np.random.default_rng(1)
+    tree = language_model.WordTree(np.arange(5, 25, dtype=np.uint64), pick.integers(1, 90, 20), pick.integers(0, 4, 20), 3 * rare, rare)
+    leaves = 20 + (1 << tree.bits)
+    number, before, skip = (np.concatenate([pick.integers(0, n, 3000), x]) for n, x in ((leaves, np.arange(leaves)), (4, np.full(leaves, 2)), (4, np.full(leaves, 1))))
+    learned = np.arange(len(number)) < 3000
+    found = language_model.log_probabilities(tree, number, before, skip, learned)[3000:]
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4) and found.std() > 0.1
+
+
+def test_shares_of_the_model_follow_the_corpus(spark, documents, monkeypatch):
+    whole = language_model.score_texts(documents, F.lit(True)).agg(F.sum("score"), F.sum("n_tokens")).first()
+    monkeypatch.setattr(language_model, "SHARE", 3000)
+    dealt = language_model.score_texts(documents, F.lit(True)).agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert dealt[1] == whole[1] and dealt[0] == pytest.approx(whole[0], rel=0.1)
 
 
 def test_pipeline_stages(spark, tmp_path, documents):
