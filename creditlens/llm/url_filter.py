@@ -33,14 +33,26 @@ def alias_key(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
+def resolved(source: Column, target: Column) -> Column:
+    """Full address of a link ``target`` on the page ``source``: with its scheme, host and folder where the link has none."""
+    path, query = F.regexp_extract(target, "(?s)^[^?#]*", 0), F.regexp_extract(target, "(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(source), "(?s)^/(.*/)?", 1))
+    path = F.when(path == "", url_path(source)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    up = lambda held: F.slice(held, 1, F.greatest(F.size(held) - 1, F.lit(1)))
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"),
+                        lambda held, x: F.when(x == "..", up(held)).when(x == ".", held).otherwise(F.concat(held, F.array(x))))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(source, "(?s)^(.*?:)//", 1), target))
+            .otherwise(F.concat(F.regexp_extract(source, "(?s)^.*?://[^/?#]*", 0), F.array_join(steps, "/"), query)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links (``source``, ``target``) that the ``html`` of ``pages`` declares."""
     declared = F.array(*[F.regexp_extract("html", x, 1) for x in (*_CANONICAL, _REFRESH)])
-    links = pages.where(F.col("html").contains("canonical") | F.col("html").rlike("(?i)refresh")).select(
+    links = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(
         F.col("url").alias("source"), F.explode(declared).alias("target")
     )
-    rooted = F.when(F.col("target").startswith("/"), F.concat(F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0), "target"))
-    return links.where("target <> ''").select("source", F.coalesce(rooted, "target").alias("target"))
+    return links.where("target <> ''").select("source", resolved(F.col("source"), F.col("target")).alias("target"))
 
 
 def rules_by_host(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -55,6 +67,14 @@ def rules_by_host(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return hosts.join(rules.where("rule_host is not null and rule_path is not null"), "rule_host").groupBy("host").agg(F.collect_set(told).alias("_rules"))
 
 
+def with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """``addresses`` with ``host``, ``path``, ``_alias`` and the rule that decides on the ``url`` itself (``_best``)."""
+    url = F.col("url")
+    addresses = addresses.withColumns({"host": url_host(url), "path": url_path(url), "_alias": alias_key(url)})
+    best = F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["path"])))
+    return addresses.join(rules_by_host(addresses, rules), "host", "left").withColumn("_best", best).drop("_rules")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Verdict on every page: its own rule's, else that of its aliases, else ``allow``.
 
@@ -63,21 +83,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     Pages without a rule are aliases if their addresses differ only in what ``alias_key`` leaves out, or if redirects or
     canonical links (``links`` with ``source`` and ``target`` urls) connect them over any number of steps. If a rule
-    allows any alias, all of them are allowed; else, if a rule blocks one, all are blocked.
+    allows any alias, all of them are allowed; else, if a rule blocks one, all are blocked. Ends of links count as aliases
+    also where they are no pages themselves.
 
     Returns the input columns with ``host``, ``path``, ``rule`` (null without one) and ``verdict``; input columns of these
     names are replaced. A null url, or one without ``://``, has an empty host and path, no rule and no alias.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    pages = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), alias_key(F.col("url")).alias("_alias"))
-    judged = pages.join(rules_by_host(pages, rules), "host", "left")
-    best = F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["path"])))
-    judged = judged.withColumn("_best", best).drop("_rules")
+    judged = with_rule(pages.select(*kept), rules)
+    linked = with_rule(links.select(F.explode(F.array("source", "target")).alias("url")).distinct(), rules)
 
     ends = links.select(alias_key(F.col("source")).alias("a"), alias_key(F.col("target")).alias("b"))
     groups = connected_components(ends).select(F.col("node").alias("_alias"), F.col("component").alias("_group"))
-    judged = judged.join(groups, "_alias", "left").withColumn("_group", F.coalesce("_group", "_alias"))
-    known = judged.where("_best is not null and _group is not null")
+    judged, linked = (x.join(groups, "_alias", "left").withColumn("_group", F.coalesce("_group", "_alias")) for x in (judged, linked))
+    known = judged.select("_group", "_best").unionAll(linked.select("_group", "_best")).where("_best is not null and _group is not null")
     known = known.groupBy("_group").agg(F.max("_best.allows").alias("_alias_allows"))
     judged = judged.join(known, "_group", "left")
     allows = F.coalesce("_best.allows", "_alias_allows", F.lit(True))

@@ -163,6 +163,22 @@ def test_urls_follow_rules_aliases_and_allow_first(spark, empty):
     assert all(found[i] == (None, "allow") for i in (8, 9, 10, 11))
 
 
+def test_pages_follow_addresses_that_are_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://old.org/a"), (2, "http://old.org/b"), (3, "http://old.org/c")], "page_id long, url string")
+    links = spark.createDataFrame([("http://old.org/a", "http://x.net/es/1"), ("http://old.org/b", "http://free.org/")], "source string, target string")
+    rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
+    assert {x["page_id"]: x["verdict"] for x in url_filter.judge_urls(pages, rules, links).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_link_targets_are_resolved(spark):
+    targets = {"//b.org/x": "https://b.org/x", "new": "https://a.org/d/new", "../up?q": "https://a.org/up?q", "./same/": "https://a.org/d/same/",
+               "?page=2": "https://a.org/d/old?page=2", "/top": "https://a.org/top", "HTTP://c.org/": "HTTP://c.org/"}
+    pages = spark.createDataFrame([("https://a.org/d/old?x=/y", f'<LINK REL="CANONICAL" HREF="{x}">') for x in targets], "url string, html string")
+    assert sorted(x["target"] for x in url_filter.page_links(pages).collect()) == sorted(targets.values())
+    bare = spark.createDataFrame([("https://a.org", '<link rel="canonical" href="new">')], "url string, html string")
+    assert url_filter.page_links(bare).first()["target"] == "https://a.org/new"
+
+
 def test_links_of_pages(spark):
     html = ["<link rel='canonical' href=\"/new\">", '<LINK href="http://b.org/x" rel="canonical"/>',
             '<meta http-equiv="refresh" content="0; url=http://c.org/">', "<p>canonical</p>", None]
