@@ -134,7 +134,7 @@ def training_passages(documents: DataFrame, per_language: int = 150, characters:
 
     This bounds what reaches the driver, whatever the size of the corpus and of its texts.
     """
-    usable = documents.where("lang is not null and text rlike '[A-Za-z]'")
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     shares = {x["lang"]: min(1.0, 1.2 * per_language / x["n"]) for x in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not shares:
         return [], []

@@ -276,6 +276,13 @@ def test_languages_of_held_out_texts(spark, empty):
     assert {x["lang_pred"] for x in language_id.identify_languages(documents, F.lit(False)).collect()} == {"und"}
 
 
+def test_languages_without_latin_letters_are_learned(spark):
+    sounds = {"one": ("the", "ing", "of"), "two": ("при", "ово", "ся", "не"), "three": ("και", "ους", "το")}
+    rows = [(i, " ".join(invented(60, i, sounds[x])), x) for i in range(60) for x in [list(sounds)[i % 3]]]
+    found = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 4 != 2).collect()
+    assert all(x["lang_pred"] == x["lang"] for x in found)
+
+
 def test_forward_backward_matches_all_paths():
     random_ = np.random.default_rng(0)
     scores, transitions = random_.normal(size=(1, 4, 2)), random_.normal(size=(2, 2))
