@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,16 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     """Encoder for a ``tokenizers`` file of byte-level BPE whose ids follow the order of its merges.
 
     Such files write each byte as one printable letter: printable Latin-1 bytes as themselves, the others in order from
-    U+0100. The encoder gives the ids of the ``tokenizers`` library at several times its speed.
+    U+0100. The encoder gives the ids of the ``tokenizers`` library at several times its speed. Encode with ``allowed_special="all"``, so that a token
+    that the file adds to the vocabulary gets its single id.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        ids = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    ids, added = content["model"]["vocab"], {x["content"]: x["id"] for x in content.get("added_tokens", [])}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-    ranks = {bytes(letters[x] for x in token): i for token, i in ids.items() if all(x in letters for x in token)}
-    special = {token for token in ids if token.startswith("<|")}
-    ranks = {token: i for token, i in ranks.items() if token.decode("latin-1") not in special}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(letters[x] for x in token): i for token, i in ids.items() if token not in added and all(x in letters for x in token)}
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenise(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -48,7 +48,7 @@ def tokenise(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(vocabulary).encode_ordinary
+        encode = partial(load_encoding(vocabulary).encode, allowed_special="all")
         for batch in chunks(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

@@ -222,7 +222,6 @@ def test_token_ids_and_sequences(documents, rows, empty):
 
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     pieces = packing.tokenise(documents, vocabulary, capacity=256)
     found = {}
     for x in sorted(pieces.collect(), key=lambda x: (x["doc_id"], x["piece"])):
@@ -237,17 +236,16 @@ def test_token_ids_and_sequences(documents, rows, empty):
     assert packing.pack(packing.tokenise(empty, vocabulary)).count() == 0
 
 
-def test_special_strings_and_odd_spaces_are_ordinary_text():
+def test_added_tokens_and_odd_spaces_get_the_ids_of_tokenizers():
     from tokenizers import Tokenizer
 
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     pick = random.Random(5)
     letters = ["<|endoftext|>", "'s", "'LL", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "é", "é", "١", "²", "😀", "漢", "‍", "a", "B", "9", "_", "\x00"]
     for _ in range(400):
         text = "".join(pick.choices(letters, k=12))
-        assert packing.load_encoding(vocabulary).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+        assert packing.load_encoding(vocabulary).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_fullest_combination_is_the_best_one():
