@@ -21,6 +21,7 @@ from creditlens.llm import (
     sharding,
     substring_dedup,
     url_filter,
+    vector_dedup,
 )
 from creditlens.sources.landing import table_dir
 
@@ -111,3 +112,8 @@ def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model score of every document, learned from six sevenths of them."""
     documents = read(spark, base_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(7))
     return language_model.score_texts(documents, ~F.col("held_out"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of close vectors, and group, of every embedding."""
+    return vector_dedup.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
