@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sheet numbers: digits with an optional sign, decimal point and exponent.
-_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Sheet numbers: digits with an optional sign, decimal point and exponent, in parentheses or not.
+_NUMBER_RE = r"^(?=\(.*\)$|[^()]*$)\(?([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\)?$"
 # Plain decimal text as typed in free-text ratio fields: digits, at most one '.'.
 _PLAIN_RE = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -57,12 +57,8 @@ def parse_number(c) -> Column:
     Thousands separators and spaces are removed, ``(x)`` means ``-x`` and
     anything that is still not a number (``#N/A``, ``-``, blank) is null.
     """
-    s = F.regexp_replace(_col(c), "[, ]", "")
-    inner = F.regexp_extract(s, r"^\((.*)\)$", 1)
-    negative = s.rlike(r"^\(.*\)$")
-    body = F.when(negative, inner).otherwise(s)
-    value = F.when(body.rlike(_NUMBER_RE), body.try_cast("double"))
-    return F.when(negative, -value).otherwise(value)
+    value = F.regexp_extract(F.regexp_replace(_col(c), "[, ]", ""), _NUMBER_RE, 1).try_cast("double")
+    return F.when(F.contains(_col(c), F.lit("(")), -1.0).otherwise(1.0) * value
 
 
 def plain_number(c) -> Column:

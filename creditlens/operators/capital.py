@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.columns import acct_key, blank_null, clean_code, null_sum, upper_code
 from creditlens.operators.tables import asc_last, number_within, pick_first
-from creditlens.sources.tables import EXPOSURE_KEY
+from creditlens.sources.tables import EXPOSURE_KEY, by_month
 
 # Regulatory asset class of each portfolio code (Basel II standardised classes).
 ASSET_CLASS_OF_PORT = {
@@ -74,9 +74,9 @@ def class_of_port(port: Column) -> Column:
 # ---------------------------------------------------------------- collateral
 
 def account_collateral(allocations: DataFrame) -> DataFrame:
-    """Per account across entities: position, allocated, residual, uncovered and CMV."""
+    """Per account across entities (and month): position, allocated, residual, uncovered and CMV."""
     a = allocations.withColumn("acct_key", acct_key("acct_id")).filter(F.col("acct_key").isNotNull())
-    g = a.groupBy("acct_key").agg(
+    g = a.groupBy("acct_key", *by_month(a)).agg(
         F.sum("pos_amt_hke").alias("pos_amt"),
         F.sum("allocated_cmv_hke").alias("allocated"),
         F.sum("residual_cmv_hke").alias("residual"),
@@ -112,19 +112,19 @@ def collateral_by_type(allocations: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- attributes
 
 def unique_details(details: DataFrame) -> DataFrame:
-    """One capital-detail row per eight-column key (null equal to null), lowest row id."""
-    return pick_first(details, EXPOSURE_KEY, [F.col("detail_row_id")], ["detail_row_id"] + DETAIL_ATTRIBUTES)
+    """One capital-detail row per eight-column key (null equal to null) and month, lowest row id."""
+    return pick_first(details, [*EXPOSURE_KEY, *by_month(details)], [F.col("detail_row_id")], ["detail_row_id"] + DETAIL_ATTRIBUTES)
 
 
 def attach_capital_attributes(exposures: DataFrame, details: DataFrame) -> DataFrame:
     """Exposures with the matched capital-detail attributes and a ``flag_icaap`` match flag."""
-    d = unique_details(details)
-    d = d.select(*[F.col(k).alias(f"_d_{k}") for k in EXPOSURE_KEY], "detail_row_id", *DETAIL_ATTRIBUTES)
-    cond = reduce(lambda a, b: a & b, [exposures[k].eqNullSafe(d[f"_d_{k}"]) for k in EXPOSURE_KEY])
+    d, keys = unique_details(details), [*EXPOSURE_KEY, *by_month(details)]
+    d = d.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "detail_row_id", *DETAIL_ATTRIBUTES)
+    cond = reduce(lambda a, b: a & b, [exposures[k].eqNullSafe(d[f"_d_{k}"]) for k in keys])
     drop = [c for c in DETAIL_ATTRIBUTES if c in exposures.columns]
     j = exposures.drop(*drop).join(d, cond, "left")
     return j.withColumn("flag_icaap", F.col("detail_row_id").isNotNull()).drop(
-        "detail_row_id", *[f"_d_{k}" for k in EXPOSURE_KEY]
+        "detail_row_id", *[f"_d_{k}" for k in keys]
     )
 
 

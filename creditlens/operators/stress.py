@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from creditlens.functions.columns import blank_null, clean_code, keyed_uniform, null_sum, plain_number, upper_code
 from creditlens.operators.capital import effective_class
 from creditlens.operators.tables import number_within
-from creditlens.sources.parameters import parameter_row, segment_parameters
+from creditlens.sources.parameters import parameter_row, segment_parameters, with_parameters
+from creditlens.sources.tables import by_month
 
 SEGMENT_OF_CLASS = [
     ("SOVEREIGN", ["01", "02", "03"]),
@@ -78,7 +79,7 @@ def growth_row(effective: DataFrame) -> DataFrame:
 
 def stress_cash(seg: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
     """Cash rows grow by the scenario's loan growth (on-balance, not consolidation entries)."""
-    rows = with_scenarios(seg.filter(F.col("segment") == "CASH")).join(growth_row(effective), "scenario")
+    rows = with_parameters(with_scenarios(seg.filter(F.col("segment") == "CASH")), growth_row(effective))
     grows = on_balance() & F.coalesce(clean_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
     f = F.when(grows, 1 + F.col("g")).otherwise(F.lit(1.0))
     crm = F.col("appl_crm_amt_hke")
@@ -88,12 +89,17 @@ def stress_cash(seg: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
 
 
 def stress_derivatives(seg: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
-    """Current exposure scaled by the multiplier, a non-performing share split out."""
+    """Current exposure scaled by the multiplier, a non-performing share split out.
+
+    Rows typed from sheets (``source`` other than the extract) have no current exposure and keep today's amounts.
+    """
     p = parameter_row(effective, {"k": ("DERIV", "CURR_EXP_MULTIPLIER"), "n": ("DERIV", "NPL")})
-    rows = with_scenarios(seg.filter(F.col("segment") == "DERIVATIVE")).join(p, "scenario")
+    rows = with_parameters(with_scenarios(seg.filter(F.col("segment") == "DERIVATIVE")), p)
     appl, orig = F.col("appl_crm_amt_hke"), F.col("orig_crm_amt_hke")
     mitigated = blank_null("coll_acct_id").isNotNull() & F.coalesce(appl != orig, F.lit(False))
     unchanged = (F.col("scenario") == 0) | F.coalesce(clean_code("port_cd") == "B18", F.lit(False)) | mitigated
+    if "source" in seg.columns:
+        unchanged |= F.col("source") != "EXTRACT"
     n = F.coalesce(F.col("n"), F.lit(0.0))
     t = null_sum(F.col("cur_exp_amt_hke") * F.col("k"), F.col("potent_exp_amt_hke")) - (orig - appl)
     crm = t * (1 - n)
@@ -135,7 +141,7 @@ def stress_other_loans(seg: DataFrame, effective: DataFrame, segment_of_bu=LOAN_
                                   "haircut": ("HK", "PROPERTY_COLL_HAIRCUT")})
     sp = segment_parameters(effective, {"npl": "NPL", "nplbase": "NPLBASE", "nplcov": "NPLCOV", "lgd": "LGD"},
                             base_only={"nplbase"}).withColumnRenamed("segment", "seg")
-    rows = rows.join(g, "scenario").join(sp, ["seg", "scenario"], "left")
+    rows = with_parameters(with_parameters(rows, g), sp, "seg")
     grown = F.col("appl_crm_amt_hke") * (1 + F.col("g"))
     n = F.col("nplbase") + F.col("npl")
     c = F.col("nplcov") * (1 + F.col("yoy")) * (1 - F.col("haircut"))
@@ -155,8 +161,8 @@ def stress_other_loans(seg: DataFrame, effective: DataFrame, segment_of_bu=LOAN_
 
 def mortgage_ltv(exposures: DataFrame, collateral: DataFrame) -> DataFrame:
     """Collateral value and current LTV per mortgage row; CMV imputed from the original LTV when missing."""
-    c = collateral.select(F.col("acct_key").alias("_ck"), F.col("cmv").alias("_cmv"))
-    j = exposures.join(c, exposures["acct_key"] == c["_ck"], "left")
+    c = collateral.select("acct_key", *by_month(collateral), F.col("cmv").alias("_cmv"))
+    j = exposures.join(c, ["acct_key", *by_month(collateral)], "left")
     crm = F.col("appl_crm_amt_hke")
     given = F.coalesce(F.col("_cmv") != 0, F.lit(False))
     imputed = F.when(F.coalesce(F.col("orig_ltv_ratio") != 0, F.lit(False)), crm / (F.col("orig_ltv_ratio") / 100.0))
@@ -164,7 +170,7 @@ def mortgage_ltv(exposures: DataFrame, collateral: DataFrame) -> DataFrame:
     j = j.withColumns({"crm": crm, "cmv": cmv, "cmv_imputed": ~given})
     ltv = F.when(F.coalesce(F.col("cmv") != 0, F.lit(False)), F.col("crm") / F.col("cmv") * 100.0).otherwise(
         F.col("cur_ltv_ratio"))
-    return j.withColumn("ltv", ltv).drop("_ck", "_cmv")
+    return j.withColumn("ltv", ltv).drop("_cmv")
 
 
 def stress_mortgages(mortgages: DataFrame, effective: DataFrame, keep=ROW) -> DataFrame:
@@ -181,12 +187,13 @@ def stress_mortgages(mortgages: DataFrame, effective: DataFrame, keep=ROW) -> Da
     u = clean_code("icaap_bus_unit")
     rows = with_scenarios(mortgages.withColumn("_cn", F.coalesce(u.isin("CBIC", "WBG-REF"), F.lit(False)))
                           .withColumn("_consol", F.coalesce(u == "CONSOL ADJ", F.lit(False)))
-                          .withColumnRenamed("ltv", "ltv0")).join(p, "scenario")
+                          .withColumnRenamed("ltv", "ltv0"))
+    rows = with_parameters(rows, p)
     d = F.when(F.col("_cn"), (1 + F.col("cn_yoy")) * (1 - F.col("cn_cut"))).otherwise(
         (1 + F.col("hk_yoy")) * (1 - F.col("hk_cut")))
     grown = F.col("appl_crm_amt_hke") * (1 + F.col("g"))
     rows = rows.withColumns({"_d": d, "_grown": grown})
-    ltv = F.col("ltv0") / F.col("_d")
+    ltv = F.try_divide("ltv0", "_d")
     ltv = F.when(F.coalesce(ltv != 0, F.lit(False)), ltv).otherwise(
         F.try_divide(F.col("_grown"), F.col("cmv") * (1 + F.col("g")) * F.col("_d")) * 100.0)
     rows = rows.withColumn("ltv", ltv)
@@ -216,7 +223,7 @@ def stress_unsecured(loans: DataFrame, effective: DataFrame) -> DataFrame:
     wanted = {"g": ("ALL", "LOAN_GROWTH")}
     wanted.update({f"n_{b}": ("PUL", t) for b, t in PUL_RATE_OF_BUCKET.items()})
     p = parameter_row(effective, wanted, severe_only={f"n_{b}" for b in PUL_RATE_OF_BUCKET})
-    rows = with_scenarios(loans.filter((clean_code("prod_typ") == "PIL") & (clean_code("book") == "PBG"))).join(p, "scenario")
+    rows = with_parameters(with_scenarios(loans.filter((clean_code("prod_typ") == "PIL") & (clean_code("book") == "PBG"))), p)
     bucket = clean_code("delq_bucket")
     n = F.lit(1.0)
     for b in reversed(list(PUL_RATE_OF_BUCKET)):
@@ -345,7 +352,7 @@ def stress_banks(rated_banks: DataFrame, effective: DataFrame, scale: DataFrame,
     """
     p = parameter_row(effective, {"shift": ("FI", "NOTCH"), "shift0": ("FI", "NOTCH"), "lgd": ("FI", "LGD")},
                       base_only={"shift0"})
-    rows = with_scenarios(rated_banks).join(p, "scenario")
+    rows = with_parameters(with_scenarios(rated_banks), p)
     notch0 = F.coalesce(F.col("notch").cast("double"), F.lit(0.0)) + F.coalesce(F.col("shift0"), F.lit(0.0))
     port = clean_code("port_cd")
     ivv = F.coalesce(port.isin("IV", "V"), F.lit(False)) & F.coalesce(upper_code("icaap_bus_unit") != "CONSOL ADJ", F.lit(True))
@@ -398,7 +405,7 @@ def stress_loan_book(loans: DataFrame, effective: DataFrame, keep=ROW) -> DataFr
     own = segment_parameters(effective, {"npl": "NPL", "nplbase": "NPLBASE", "nplcov": "NPLCOV", "lgd": "LGD"},
                              base_only={"nplbase"}).withColumnRenamed("segment", "_seg")
     rows = with_scenarios(loans.withColumn("_seg", F.try_element_at(groups, F.col("bu_group"))))
-    rows = rows.join(common, "scenario").join(own, ["_seg", "scenario"], "left")
+    rows = with_parameters(with_parameters(rows, common), own, "_seg")
     mainland = F.col("bu_group").isin(*MAINLAND_GROUPS)
     value = F.when(mainland, (1 + F.col("cn_yoy")) * (1 - F.col("cn_cut"))).otherwise((1 + F.col("hk_yoy")) * (1 - F.col("hk_cut")))
     crm0, rwa0, weight, f = F.col("appl_crm_amt_hke"), F.col("risk_weighted_amt_hke"), F.col("appl_risk_weight"), ccf_factor()

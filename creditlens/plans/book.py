@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.columns import acct_key, month_end
 from creditlens.operators import capital as cap
+from creditlens.operators import corrections as cor
 from creditlens.operators import stress as st
-from creditlens.sources import sheets
+from creditlens.sources import landing, sheets
 from creditlens.sources.parameters import effective_parameters
-from creditlens.sources.tables import DEFAULT_MONTH, MONTH_ROWS_SQL, month_details, month_exposures, read_table
+from creditlens.sources.tables import DEFAULT_MONTH, MONTH_ROWS_SQL, exposure_months, month_details, month_exposures, read_table
 
 #: Key of a row: the extract's row id, or the place in a sheet.
 BOOK_KEY = ["source", "extract_row_id", "upload_id", "line_no", "part"]
@@ -45,21 +46,51 @@ def sheet_exposure_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
         (~(branch & F.col("related_party"))).alias("in_consolidated"), F.coalesce(solo, F.lit(False)).alias("in_solo"))
 
 
-def capital_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+def manual_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rule table of manual corrections, as people entered it."""
+    return read_table(spark, base_dir, "supplements").where("correction is not null").select("entry_id", "correction.*")
+
+
+def corrected_exposures(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+    """The month's exposures after manual and standing corrections, with audit codes and before-values; stored for the month.
+
+    Manual rules of the first stage see the extract's own values, those of the last stage what the standing rules left.
+    """
+    rules = cor.rules_in_force(manual_corrections(spark, base_dir), month_end(month))
+    e = cor.apply_corrections(cor.start_corrections(month_exposures(spark, base_dir, month)), rules, cor.EXTRACT)
+    e = cor.apply_corrections(cap.reclassify(e), rules, cor.FINAL)
+    e = e.select("extract_row_id", "entry_id", "port_cd", F.col("appl_risk_weight").alias("risk_weight"), F.col("appl_crm_amt_hke").alias("crm"), "rwa",
+                 "adj_no", *cor.BEFORE)
+    return landing.write_month(spark, base_dir, "corrected_exposures", e, month, replace=True).drop("report_month")
+
+
+def capital_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, corrections: DataFrame | None = None) -> DataFrame:
     """All exposures of the month.
 
     Capital details are attached by the stored ports, then ports and weights are corrected, then classes, units and scopes
     derived; sheet exposures join as full members. ``risk_weighted_amt_hke`` holds the corrected amount and ``ccf`` the
     percentage that applies to off-balance ports.
+
+    ``corrections`` is a rule table such as ``manual_corrections``. Its rules apply before and after the standing ones; the
+    book then also has their audit codes (``adj_no``), the added rows (``entry_id``) and the values before.
+
+    Without a month, the book holds all months of the extract (``report_month``). Sheets carry no month and count in each.
     """
     e = cap.attach_capital_attributes(month_exposures(spark, base_dir, month), month_details(spark, base_dir, month))
+    if corrections is not None:
+        rules = cor.rules_in_force(corrections, month_end(month))
+        e = cor.apply_corrections(cor.start_corrections(e), rules, cor.EXTRACT)
     e = cap.correct_subsidiaries(cap.reclassify(e))
+    if corrections is not None:
+        e = cor.apply_corrections(e, rules, cor.FINAL)
     e = cap.reporting_scope(e, read_table(spark, base_dir, "group_companies"))
     e = cap.business_unit(cap.asset_class(e), read_table(spark, base_dir, "real_estate_facilities"))
     e = e.withColumns({"cls": cap.effective_class(), "source": F.lit("EXTRACT"), "risk_weighted_amt_hke": F.col("rwa"), "acct_key": acct_key("acct_id")})
     typed = sheet_exposure_attributes(spark, base_dir).withColumn("bu_group", cap.unit_group("unit")).withColumnsRenamed(
         {"unit": "ind_bus_unit", "risk_weight": "appl_risk_weight", "crm": "appl_crm_amt_hke", "rwa": "risk_weighted_amt_hke"})
     typed = typed.withColumns({"ccf": F.col("ccf_factor") * 100, "deleted": F.lit(False)}).drop("ccf_factor")
+    if month is None:
+        typed = typed.withColumn("report_month", F.explode(F.array(*map(F.lit, exposure_months(spark, base_dir)))))
     return e.drop("rwa").unionByName(typed, allowMissingColumns=True)
 
 

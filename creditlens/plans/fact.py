@@ -2,63 +2,25 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import clean_code, month_end
 from creditlens.operators import capital as cap
+from creditlens.operators import corrections as cor
 from creditlens.operators import ratings as rt
-from creditlens.plans.book import capital_book
+from creditlens.plans.book import capital_book, manual_corrections
 from creditlens.sources import landing
 from creditlens.sources.tables import DEFAULT_MONTH, month_allocations, month_exposures, read_table
 
 
-@dataclass(frozen=True)
-class Correction:
-    """One manual correction: an update (``mode='U'``) or an inserted row (``mode='I'``).
+def apply_corrections(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, rules: DataFrame | None = None) -> DataFrame:
+    """The month's extract with the manual corrections that apply before the standing rules: new values, added rows, audit codes.
 
-    ``condition`` and the ``assign`` values are Spark SQL expressions over the
-    extract's columns; the rule table is trusted configuration.
+    ``rules`` is a rule table; without one, the stored corrections are used.
     """
-
-    adj_no: str
-    mode: str
-    eff_from: _dt.date | None
-    eff_to: _dt.date | None
-    condition: str = "true"
-    assign: dict[str, str] = field(default_factory=dict)
-
-
-def apply_corrections_to(df: DataFrame, rules: Sequence[Correction], as_of: _dt.date) -> DataFrame:
-    """Apply the rules in force at ``as_of`` in order; keep before-values and the last rule's code."""
-    live = [r for r in rules if (r.eff_from is None or r.eff_from <= as_of) and (r.eff_to is not None and r.eff_to >= as_of)]
-    out = df.withColumn("flag_corr", F.lit(None).cast("string"))
-    touched = sorted({c for r in live if r.mode == "U" for c in r.assign})
-    out = out.withColumns({f"{c}_before": F.col(c) for c in touched})
-    for r in live:
-        if r.mode != "U":
-            continue
-        cond = F.coalesce(F.expr(r.condition), F.lit(False))
-        upd = {c: F.when(cond, F.expr(v).cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, v in r.assign.items()}
-        upd["flag_corr"] = F.when(cond, F.lit(r.adj_no)).otherwise(F.col("flag_corr"))
-        out = out.withColumns(upd)
-    inserts = [r for r in live if r.mode == "I"]
-    for r in inserts:
-        row = out.sparkSession.range(1).select(*[
-            F.expr(r.assign[c]).cast(f.dataType).alias(c) if c in r.assign else F.lit(None).cast(f.dataType).alias(c)
-            for c, f in ((f.name, f) for f in out.schema.fields)
-        ]).withColumn("flag_corr", F.lit(r.adj_no)).filter(F.col("appl_crm_amt_hke").isNotNull())
-        out = out.unionByName(row)
-    return out
-
-
-def apply_corrections(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, rules: Sequence[Correction] = ()) -> DataFrame:
-    """The month's extract with the caller's effective-dated corrections applied (audit code and before-values)."""
-    return apply_corrections_to(month_exposures(spark, base_dir, month), rules, month_end(month))
+    rules = cor.rules_in_force(manual_corrections(spark, base_dir) if rules is None else rules, month_end(month))
+    return cor.apply_corrections(cor.start_corrections(month_exposures(spark, base_dir, month)), rules, cor.EXTRACT)
 
 
 # Guarantor risk weight for the guaranteed slice.
@@ -129,10 +91,13 @@ def assign_rating(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Da
     return out.select("extract_row_id", "ccy_group", "notch", "notch_source", "ecai_rating")
 
 
-def exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """The month's exposure fact as a plan: the capital book with ratings, guarantors, collateral and amount splits."""
+def exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, corrections: DataFrame | None = None) -> DataFrame:
+    """The month's exposure fact as a plan: the capital book with ratings, guarantors, collateral and amount splits.
+
+    ``corrections`` is a rule table of manual corrections, as for the book.
+    """
     ratings, scale = read_table(spark, base_dir, "agency_ratings"), F.broadcast(read_table(spark, base_dir, "rating_scale"))
-    e = assign_rating_to(capital_book(spark, base_dir, month), rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale),
+    e = assign_rating_to(capital_book(spark, base_dir, month, corrections), rt.issuer_ratings(ratings, scale), rt.bond_ratings(ratings, scale),
                          read_table(spark, base_dir, "guarantors"), scale)
     coll = cap.account_collateral(month_allocations(spark, base_dir, month)).select(
         F.col("acct_key").alias("_ck"), F.col("cmv").alias("coll_cmv"))
@@ -140,6 +105,7 @@ def exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> Da
     return cap.flag_debt_securities(cap.allocate_pre_crm(e))
 
 
-def build_exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+def build_exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, corrections: DataFrame | None = None) -> DataFrame:
     """Build and store the month's exposure fact (partition report_month=M, replaced); return it."""
-    return landing.write_month(spark, base_dir, "exposure_fact", exposure_fact(spark, base_dir, month), month, replace=True)
+    rows = exposure_fact(spark, base_dir, month, corrections)
+    return landing.write_month(spark, base_dir, "exposure_fact", rows, month, replace=True)

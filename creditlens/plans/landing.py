@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.columns import clean_code, upper_code
 from creditlens.sources import landing
 from creditlens.sources.tables import (
-    DEFAULT_MONTH, EXPOSURE_SCHEMA, MONTH_ROWS_SQL, drop_redelivered, month_exposures, month_snapshot, read_exposures,
+    DEFAULT_MONTH, EXPOSURE_SCHEMA, MONTH_ROWS_SQL, drop_redelivered, exposure_months, month_exposures, month_snapshot, read_exposures,
 )
 
 # Portfolio codes accepted on an exposure row besides DUMMY and the off-balance/derivative B codes.
@@ -34,19 +34,17 @@ def land_exposure_month(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH,
 
 
 def exposure_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land every month of the extract that is not stored yet, in one pass over it, and return all months.
+    """Land every month of the extract that is not stored yet, each in a commit of its own, and return all months.
 
-    Only the list of months comes to the driver. All missing months are written together and count once the write is
-    committed, so a stop leaves no half month.
+    Only the list of months comes to the driver. A stop loses at most the month that was being written; the next run goes on
+    from there.
     """
     path = f"{landing.output_root(spark, base_dir)}/exposure_month"
-    dated = read_exposures(spark, base_dir).filter(F.col("as_of_dt").isNotNull()).withColumn("report_month", F.last_day(F.to_date("as_of_dt")))
-    months = {x["report_month"].isoformat() for x in dated.select("report_month").distinct().collect()}
-    missing = sorted(months - landing.stored_months(spark, path).keys())
-    if missing:
-        landing.write_months(drop_redelivered(dated.filter(F.col("report_month").cast("string").isin(missing))), path)
+    months = exposure_months(spark, base_dir)
+    for month in months:
+        land_exposure_month(spark, base_dir, month)
     held = landing.stored_months(spark, path)
-    return landing.read_months(spark, {x: held[x] for x in sorted(months)}, EXPOSURE_SCHEMA)
+    return landing.read_months(spark, {x.isoformat(): held[x.isoformat()] for x in months}, EXPOSURE_SCHEMA)
 
 
 def export_fact_csv(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:

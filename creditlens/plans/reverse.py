@@ -19,7 +19,7 @@ from creditlens.operators import stress as st
 from creditlens.plans import stress as stress_jobs
 from creditlens.plans.book import BOOK_KEY, scopes
 from creditlens.sources import landing, sheets
-from creditlens.sources.parameters import parameter_row, segment_parameters
+from creditlens.sources.parameters import parameter_row, segment_parameters, with_parameters
 from creditlens.sources.tables import DEFAULT_MONTH, month_exposures, read_table
 
 #: Lines of the industry list that stand for property investment and development.
@@ -80,9 +80,9 @@ def reverse_segment():
     )
 
 
-def _segmented(spark, base_dir, month):
+def _segmented(spark, base_dir, month, book=None):
     """The capital book, computed once, with its tags and reverse-stress segment."""
-    return _tagged(spark, base_dir, stress_jobs.segmented_book(spark, base_dir, month)).withColumn("rev_segment", reverse_segment())
+    return _tagged(spark, base_dir, book or stress_jobs.segmented_book(spark, base_dir, month)).withColumn("rev_segment", reverse_segment())
 
 
 def reverse_segments(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -106,7 +106,7 @@ def stress_reverse_mortgages(rows: DataFrame, p: DataFrame, collateral: DataFram
     """Mortgages with an absolute non-performing rate and coverage from the discounted collateral."""
     pr = parameter_row(p, {"g": ("HK_RML", "LOAN_GROWTH"), "n": ("HK_RML", "NPL"), "lgd": ("HK_RML", "LGD"),
                            "yoy": ("HK", "PROPERTY_PRICE_YOY"), "cut": ("HK", "PROPERTY_COLL_HAIRCUT")})
-    rows = st.with_scenarios(st.mortgage_ltv(rows, collateral).withColumnRenamed("ltv", "ltv0")).join(pr, "scenario")
+    rows = with_parameters(st.with_scenarios(st.mortgage_ltv(rows, collateral).withColumnRenamed("ltv", "ltv0")), pr)
     d, grown = (1 + F.col("yoy")) * (1 - F.col("cut")), F.col("appl_crm_amt_hke") * (1 + F.col("g"))
     known = F.try_divide(F.col("ltv0"), d)
     ltv = F.when(known != 0, known).otherwise(F.try_divide(grown, F.col("cmv") * (1 + F.col("g")) * d) * 100)
@@ -120,7 +120,7 @@ def stress_reverse_loans(rows: DataFrame, p: DataFrame, keep=st.ROW) -> DataFram
     names = F.create_map(*[F.lit(x) for pair in LOAN_SEGMENTS.items() for x in pair])
     own = segment_parameters(p, {"g": "LOAN_GROWTH", "n": "NPL", "c": "NPLCOV", "lgd": "LGD"}).withColumnRenamed("segment", "_key")
     rows = rows.withColumn("_key", F.try_element_at(names, F.col("rev_segment"))).filter("_key is not null")
-    rows = st.with_scenarios(rows).join(own, ["_key", "scenario"], "left")
+    rows = with_parameters(st.with_scenarios(rows), own, "_key")
     grown = F.col("appl_crm_amt_hke") * (1 + F.col("g"))
     hit = (F.col("scenario") > 0) & ~F.coalesce(upper_code("icaap_bus_unit").isin(GROW_ONLY_UNITS), F.lit(False))
     return rows.select(*keep, "scenario", *_measures(hit, grown, st.impairment(grown, F.col("n"), F.col("c"), F.col("lgd")), st.ccf_factor(True)))
@@ -140,9 +140,12 @@ def reverse_loans(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run:
 MEASURES = ["crm", "ead", "rwa", "crm_npl", "ia", "ead_npl", "rwa_npl", "el", "ead_npl_secured", "ead_npl_clean"]
 
 
-def reverse_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST") -> DataFrame:
-    """All segments of the tagged book under one run's parameters, long form, with the attributes of the reports."""
-    t, p = _segmented(spark, base_dir, month), stress_jobs.params(spark, base_dir, run, month)
+def reverse_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "RST", book: DataFrame | None = None) -> DataFrame:
+    """All segments of the tagged book under one run's parameters, long form, with the attributes of the reports.
+
+    ``book`` is the month's ``segmented_book``, if it is at hand.
+    """
+    t, p = _segmented(spark, base_dir, month, book), stress_jobs.params(spark, base_dir, run, month)
     keys = [*stress_jobs.MART_KEYS, "rev_segment"]
     rows = lambda name: t.filter(F.col("rev_segment") == name)
     banks, scale = stress_jobs.rated(spark, base_dir, rows("BANK"))

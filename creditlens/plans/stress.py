@@ -14,19 +14,20 @@ from creditlens.operators import ratings as rt
 from creditlens.operators import stress as st
 from creditlens.plans.book import BOOK_KEY, LOAN_CLASSES, capital_book, scopes, sheet_exposure_attributes
 from creditlens.sources import sheets
-from creditlens.sources.parameters import effective_parameters, parameter_row
+from creditlens.sources.parameters import effective_parameters, parameter_row, with_parameters
 from creditlens.sources.tables import (
-    DEFAULT_MONTH, MONTH_ROWS_SQL, month_allocations, month_details, month_exposures, month_of, read_table,
+    DEFAULT_MONTH, MONTH_ROWS_SQL, by_month, exposure_months, month_allocations, month_details, month_exposures, month_of, read_table,
 )
 
 
 def params(spark: SparkSession, base_dir: str, run: str = "ST", month=DEFAULT_MONTH) -> DataFrame:
-    """Parameters in force for the run at the month end.
+    """Parameters in force for the run at the month end, or at each month end of the extract (no month).
 
     The sheet has a few hundred lines at any size of the book, so they are read once and travel with the plan, in one
     partition: nothing that the segments derive from them needs a shuffle.
     """
-    found = effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, month_end(month))
+    days = month_end(month) if month else spark.createDataFrame([(x,) for x in exposure_months(spark, base_dir)], "report_month date")
+    found = effective_parameters(read_table(spark, base_dir, "scenario_parameters"), run, days)
     return spark.createDataFrame(found.collect(), found.schema).coalesce(1)
 
 
@@ -140,17 +141,20 @@ def segmented_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> D
     book = capital_book(spark, base_dir, month)
     book = book.withColumns({"icaap_bus_unit": F.col("ind_bus_unit"), "crm_actual": F.col("appl_crm_amt_hke"),
                              "rwa_actual": F.col("risk_weighted_amt_hke"), "segment": st.segment_of(F.col("cls"))})
-    return materialised(cap.flag_debt_securities(book).select(*BOOK_COLUMNS))
+    return materialised(cap.flag_debt_securities(book).select(*BOOK_COLUMNS, *by_month(book)))
 
 
-def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST", keep=()) -> DataFrame:
+def stress_mart(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST", keep=(), book: DataFrame | None = None) -> DataFrame:
     """All rows of the capital book x four scenarios in one long mart, with the attributes that reports use.
 
     The book is computed once; each segment then takes its rows, joins parameters and prices them without another shuffle
     of the book, and keeps its attributes, so nothing is joined back. Exception rows keep null measures.
+
+    Without a month, the mart holds all months of the extract, each under the parameters in force at its end. ``book`` is the
+    month's ``segmented_book``, if it is at hand.
     """
-    book, p = segmented_book(spark, base_dir, month), params(spark, base_dir, run, month)
-    keys = [*MART_KEYS, *keep]
+    book, p = book or segmented_book(spark, base_dir, month), params(spark, base_dir, run, month)
+    keys = [*MART_KEYS, *by_month(book), *keep]
     rows = lambda *names: book.filter(F.col("segment").isin(*names))
     banks, scale = rated(spark, base_dir, rows("BANK"))
     mortgages = st.mortgage_ltv(rows("MORTGAGE"), _collateral(spark, base_dir, month)).withColumn("_f", st.ccf_factor(True))
@@ -182,6 +186,14 @@ def report(mart: DataFrame, by=("cls", "bu_group")) -> DataFrame:
     return g.withColumn("rwa_total", F.coalesce("rwa", F.lit(0.0)) + F.coalesce("rwa_npl", F.lit(0.0)))
 
 
+def stress_trend(spark: SparkSession, base_dir: str, run: str = "ST") -> DataFrame:
+    """Today's and stressed amounts of every month of the book by scope, class and scenario, from one mart of all months."""
+    found = report(stress_mart(spark, base_dir, None, run), ("report_month", "cls"))
+    return found.select(
+        F.col("report_month").alias("month"), "scope", "cls", "scenario", F.col("crm_actual").alias("actual_crm"), F.col("rwa_actual").alias("actual_rwa"),
+        "crm", "ead", "ia", "rwa_total")
+
+
 def row_name():
     """One name for a row of the book: its row id, or its place in a sheet."""
     return F.concat_ws("-", "extract_row_id", "upload_id", "line_no", "part")
@@ -224,7 +236,7 @@ def stress_branch_view(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH)
     p = parameter_row(params(spark, base_dir, "ST", month), {
         "g": ("ALL", "LOAN_GROWTH"), "npl": ("IBG_SGP", "NPL"), "nplbase": ("IBG_SGP", "NPLBASE"), "nplcov": ("IBG_SGP", "NPLCOV"),
         "lgd": ("IBG_SGP", "LGD"), "yoy": ("HK", "PROPERTY_PRICE_YOY"), "cut": ("HK", "PROPERTY_COLL_HAIRCUT")}, base_only={"nplbase"})
-    rows, f = st.with_scenarios(branch).join(p, "scenario"), F.col("ccf_factor")
+    rows, f = with_parameters(st.with_scenarios(branch), p), F.col("ccf_factor")
     grown = F.col("crm") * (1 + F.col("g"))
     k = st.impairment(grown, F.col("nplbase") + F.col("npl"), F.col("nplcov") * (1 + F.col("yoy")) * (1 - F.col("cut")), F.col("lgd"))
     loan = F.col("cls").isin(*LOAN_CLASSES)

@@ -6,13 +6,18 @@ and never touches an older one, so results that still read a table stay
 valid while its months are replaced.  A version counts once it holds the
 committer's ``_SUCCESS`` marker: a job stopped at any point leaves nothing
 that is read, and is simply rerun.  For each month, the newest version that
-holds it is the stored one.
+holds it is the stored one.  A version also holds a folder for each month that
+it replaces by no rows.
+
+A table may keep several runs of a job side by side, each as a table of its own
+(``TABLE/run=R``).
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,16 +96,20 @@ def read_months(spark: SparkSession, months: dict[str, str], schema: T.StructTyp
     return out
 
 
-def write_months(rows: DataFrame, table_path: str) -> None:
-    """Store the months in ``rows`` (``report_month``) as a new version, in one pass."""
-    rows.write.partitionBy("report_month").parquet(f"{table_path}/{new_name('version')}")
+def write_months(rows: DataFrame, table_path: str, months: Iterable[str]) -> None:
+    """Store ``months`` (dates as text) as a new version; a month without ``rows`` (``report_month``) becomes empty."""
+    version = f"{table_path}/{new_name('version')}"
+    for month in months:
+        fs, path = _fs(rows.sparkSession, f"{version}/report_month={month}")
+        fs.mkdirs(path)
+    rows.write.mode("append").partitionBy("report_month").parquet(version)
 
 
 def write_month(spark: SparkSession, base_dir: str, table: str, rows: DataFrame, month, replace: bool = False) -> DataFrame:
     """Store one month of a table unless it is already stored (or ``replace``); return the stored month."""
     path, day = f"{output_root(spark, base_dir)}/{table}", month_end(month).isoformat()
     if replace or day not in stored_months(spark, path):
-        write_months(rows.withColumn("report_month", F.lit(month_end(month))), path)
+        write_months(rows.withColumn("report_month", F.lit(month_end(month))), path, [day])
     held = stored_months(spark, path)
     return read_months(spark, {day: held[day]} if day in held else {}, rows.schema)
 

@@ -69,6 +69,12 @@ def read_exposures(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "exposure_snapshots", EXPOSURE_SCHEMA)
 
 
+def exposure_months(spark: SparkSession, base_dir: str) -> list[_dt.date]:
+    """The month ends for which the extract has rows, in order."""
+    months = read_exposures(spark, base_dir).select(F.last_day(F.to_date("as_of_dt")).alias("month")).distinct().where("month is not null")
+    return sorted(x["month"] for x in months.collect())
+
+
 def in_month(ts_col: str, month=DEFAULT_MONTH):
     """Predicate: the timestamp (or date) falls in the calendar month.
 
@@ -92,9 +98,21 @@ def drop_redelivered(extract: DataFrame, row_id: str = "extract_row_id") -> Data
     return extract.dropDuplicates([row_id])
 
 
+def month_or_all(table: DataFrame, month) -> DataFrame:
+    """Rows of the month by ``as_of_dt``; without a month, all dated rows with their month end as ``report_month``."""
+    if month is not None:
+        return table.filter(in_month("as_of_dt", month))
+    return table.filter("as_of_dt is not null").withColumn("report_month", F.last_day(F.to_date("as_of_dt")))
+
+
+def by_month(table: DataFrame) -> list[str]:
+    """The month column of a table that holds several months; nothing for one month."""
+    return [x for x in table.columns if x == "report_month"]
+
+
 def month_exposures(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """The month's exposure rows, each extract row once."""
-    return drop_redelivered(month_snapshot(read_exposures(spark, base_dir), month))
+    """The exposure rows of a month, or of all months (``month_or_all``), each extract row once."""
+    return drop_redelivered(month_or_all(read_exposures(spark, base_dir), month))
 
 
 def month_of(table: DataFrame, month=DEFAULT_MONTH, col: str = "report_month") -> DataFrame:
@@ -103,13 +121,13 @@ def month_of(table: DataFrame, month=DEFAULT_MONTH, col: str = "report_month") -
 
 
 def month_details(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Capital-assessment detail rows of the month."""
-    return read_table(spark, base_dir, "capital_details").filter(in_month("as_of_dt", month))
+    """Capital-assessment detail rows of a month, or of all months."""
+    return month_or_all(read_table(spark, base_dir, "capital_details"), month)
 
 
 def month_allocations(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Collateral allocation rows of the month."""
-    return read_table(spark, base_dir, "collateral_allocations").filter(in_month("as_of_dt", month))
+    """Collateral allocation rows of a month, or of all months."""
+    return month_or_all(read_table(spark, base_dir, "collateral_allocations"), month)
 
 
 #: DuckDB: the exposure rows of December 2014, each once, as ``e``; starts the statements that tests compare queries with.
