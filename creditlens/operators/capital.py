@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import acct_key, blank_null, clean_code, null_sum, upper_code
@@ -259,6 +259,22 @@ def reporting_scope(exposures: DataFrame, companies: DataFrame) -> DataFrame:
     return e.withColumns({"in_consolidated": combined & ~F.col("elim_consolidated"), "in_solo": combined & own})
 
 
+def large_exposures(exposures: DataFrame, k: int) -> DataFrame:
+    """The ``k`` groups of connected customers with the highest exposure, ranked, with their share of all rows.
+
+    Customers are connected by ``group_name``; without one, a customer is a group of its own. ``weighted`` holds the
+    risk-weighted amount.
+    """
+    group, customer = F.upper(blank_null("group_name")), clean_code("cust_sec_id")
+    rows = exposures.select(F.when(group.isNotNull(), "GROUP").otherwise("CUSTOMER").alias("kind"), F.coalesce(group, customer).alias("name"),
+                            customer.alias("_customer"), "appl_crm_amt_hke", "weighted")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    groups = rows.groupBy("kind", "name").agg(F.count_distinct("_customer").alias("customers"), total("appl_crm_amt_hke").alias("crm"), total("weighted").alias("rwa"))
+    order = [F.desc("crm"), "kind", "name"]
+    top = groups.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top.select("rank", "kind", "name", "customers", "crm", "rwa", F.try_divide("crm", rows.agg(total("appl_crm_amt_hke")).scalar()).alias("share"))
+
+
 # ----------------------------------------------------- class and business unit
 
 def asset_class(exposures_with_detail: DataFrame) -> DataFrame:

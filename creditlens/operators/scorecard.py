@@ -11,24 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import app_key, blank_null, clean_code, null_sum, upper_code
+from creditlens.functions.lineage import materialised
 from creditlens.operators.tables import asc_first, asc_last, desc_first, frequency, pick_first
 
-# Code alignment of the older application system to the newer one's codes.
-OLD_MARITAL = {"1": "S", "2": "M", "3": "D", "4": "W"}
-OLD_NATIONALITY = {"01": "HK", "02": "CN", "99": "OT"}
-OLD_EDUCATION = {"2": "P", "3": "S", "4": "U", "5": "M"}
-PRODUCT_OF_CARD_TYPE = {"CC": "CARD", "PIL": "PLOAN", "PLC": "PLOAN"}
-
-
-def _map(col: Column, mapping: dict[str, str]) -> Column:
-    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.try_element_at(m, col)
-
-
 def _yes(col) -> Column:
     return F.coalesce(upper_code(col) == "Y", F.lit(False))
 
@@ -44,26 +33,36 @@ def decline_reason_list(apps: DataFrame) -> DataFrame:
     return r.select("napsref", F.array_join("_r", " ").alias("reasons"), F.size("_r").alias("reason_count"))
 
 
-def harmonise_applications(apps: DataFrame, keep=()) -> DataFrame:
-    """Both systems' applications in the newer system's codes, with decline reasons attached and columns to ``keep``."""
-    old = upper_code("app_system") == "OLD"
+def common_codes(mapping: DataFrame) -> Column:
+    """The code list of both application systems as one map, for ``common_code``.
+
+    The list is typed by people and has a few dozen rows. Of an entry that is restated, the last one (``entry_id``) counts.
+    """
+    key = F.concat_ws("|", *[upper_code(c) for c in ("app_system", "field", "code")])
+    entries = mapping.where(blank_null("code").isNotNull()).groupBy(key.alias("key")).agg(F.max(F.struct("entry_id", blank_null("common_code").alias("to"))).alias("last"))
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct("key", "last.to")))).scalar()
 
-    def aligned(col: str, mapping: dict[str, str]) -> Column:
-        code = blank_null(col)
-        return F.when(old, _map(code, mapping)).otherwise(F.upper(code))
+
+def harmonise_applications(apps: DataFrame, mapping: DataFrame, keep=()) -> DataFrame:
+    """Both systems' applications in common codes, with decline reasons attached and columns to ``keep``.
+
+    ``mapping`` says which common code each system's own code stands for, per field. A code without one becomes null.
+    """
+    apps = apps.withColumn("_codes", common_codes(mapping))
+
+    def common(field: str, col: str) -> Column:
+        return F.try_element_at("_codes", F.concat_ws("|", upper_code("app_system"), F.lit(field), F.coalesce(upper_code(col), F.lit("")))).alias(field.lower())
 
     reasons = kept_reasons()
     return apps.select(
         "napsref", app_key("napsref").alias("app"), upper_code("app_system").alias("app_system"),
         clean_code("ccardtyp").alias("ccardtyp"),
-        F.coalesce(_map(clean_code("ccardtyp"), PRODUCT_OF_CARD_TYPE), F.lit("OTHER")).alias("product"),
+        common("PRODUCT", "ccardtyp"),
         "dapp_rec", "dbirth", "kage",
-        upper_code("cresult").alias("decision"),
+        common("DECISION", "cresult"),
         upper_code("cclass").alias("cclass"),
         upper_code("cinctyp").alias("cinctyp"),
-        aligned("marital", OLD_MARITAL).alias("marital"),
-        aligned("nationality", OLD_NATIONALITY).alias("nationality"),
-        aligned("education", OLD_EDUCATION).alias("education"),
+        *[common(x.upper(), x) for x in ("marital", "nationality", "education")],
         _yes("nstaff").alias("staff"), _yes("fvip").alias("vip"), _yes("cfraud").alias("fraud"),
         _yes("cbankrupt").alias("bankrupt"), _yes("cincproof").alias("income_proof"),
         F.array_join(reasons, " ").alias("reasons"), F.size(reasons).alias("reason_count"),
@@ -293,3 +292,49 @@ def vintage_bad_rates(apps: DataFrame, panel: DataFrame) -> DataFrame:
     bad = F.when(F.col("first_bad") <= F.col("mob"), F.col("n")).otherwise(0)
     out = months.groupBy("vintage", "product", "mob").agg(F.sum("n").alias("accounts"), F.sum(bad).alias("bad"))
     return out.withColumn("bad_rate", F.col("bad") / F.col("accounts"))
+
+
+#: Predictors of the application system that are coarsened to their first character, and the codes that stay whole.
+COARSE, WHOLE = ["coccup", "cpost", "ccamp"], ["1B2", "2B3", "281"]
+
+
+def text_attributes(col: str) -> Column:
+    code = F.upper(blank_null(col))
+    return F.when(code.isin(WHOLE) if col == "cpost" else F.lit(False), code).otherwise(F.substring(code, 1, 1)) if col in COARSE else code
+
+
+def tenths(values: DataFrame) -> DataFrame:
+    """The tenth (0 to 9) of each number within its predictor, by the share of its values that are smaller.
+
+    ``values`` has one row per ``predictor`` and ``number`` with its count ``n``. Numbers are ranked in buckets between
+    approximate percentiles, whose sizes are then added up, so no task ranks a whole predictor; the ranks are exact.
+    """
+    edges = values.groupBy("predictor").agg(F.percentile_approx("number", F.array(*[F.lit(i / 100) for i in range(1, 100)])).alias("edges"))
+    placed = values.join(F.broadcast(edges), "predictor").withColumn("bucket", F.size(F.filter("edges", lambda x: x < F.col("number")))).drop("edges")
+    buckets = placed.groupBy("predictor", "bucket").agg(F.sum("n").alias("size"))
+    whole = Window.partitionBy("predictor")
+    before = F.sum("size").over(whole.orderBy("bucket")) - F.col("size")
+    buckets = buckets.select("predictor", "bucket", before.alias("before"), F.sum("size").over(whole).alias("total"))
+    own = F.sum("n").over(Window.partitionBy("predictor", "bucket").orderBy("number")) - F.col("n")
+    ranked = placed.withColumn("own", own).join(F.broadcast(buckets), ["predictor", "bucket"])
+    return ranked.select("predictor", "number", F.floor(10 * (F.col("before") + F.col("own")) / F.col("total")).cast("string").alias("attribute"))
+
+
+def characteristic_analysis(sample: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
+    """Goods, bads and weight of evidence of every predictor's attributes, with the predictor's information value.
+
+    ``sample`` has ``bad`` (true or false) and the predictors. Attributes are codes, or tenths of numbers, or MISSING.
+    """
+    entries = [F.struct(F.lit(c).alias("predictor"), text_attributes(c).alias("text"), F.lit(None).cast("double").alias("number")) for c in texts]
+    entries += [F.struct(F.lit(c).alias("predictor"), F.lit(None).cast("string").alias("text"), F.col(c).cast("double").alias("number")) for c in numbers]
+    sample = materialised(sample.select("bad", *texts, *numbers))
+    rows = sample.select("bad", F.inline(F.array(*entries))).groupBy("predictor", "text", "number").agg(
+        F.count_if(~F.col("bad")).alias("goods"), F.count_if("bad").alias("bads"))
+    placed = tenths(rows.where("number is not null").select("predictor", "number", (F.col("goods") + F.col("bads")).alias("n")))
+    rows = rows.join(placed, ["predictor", "number"], "left").withColumn("attribute", F.coalesce("text", "attribute", F.lit("MISSING")))
+    rows = rows.groupBy("predictor", "attribute").agg(F.sum("goods").alias("goods"), F.sum("bads").alias("bads"))
+    whole = Window.partitionBy("predictor")  # a predictor has few attributes
+    good, bad = (F.try_divide(F.col(c), F.sum(c).over(whole)) for c in ("goods", "bads"))
+    rows = rows.withColumns({"_good": good, "_bad": bad}).withColumn("woe", F.when((F.col("goods") > 0) & (F.col("bads") > 0), F.ln(F.col("_good") / F.col("_bad"))))
+    value = F.sum(F.coalesce((F.col("_good") - F.col("_bad")) * F.col("woe"), F.lit(0.0))).over(whole)
+    return rows.select("predictor", "attribute", "goods", "bads", "woe", value.alias("information_value"))

@@ -101,3 +101,21 @@ def frequency(df: DataFrame, col: str, count_name: str = "row_count") -> DataFra
     running = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
     pct = F.col(count_name) / F.sum(count_name).over(whole) * 100.0
     return counts.withColumn("pct", pct).withColumn("cum_pct", F.sum("pct").over(running))
+
+
+def crosstab(df: DataFrame, by: tuple[str, Sequence[str]], row: tuple[str, Sequence[str]], column: tuple[str, dict[str, str]], value: str) -> DataFrame:
+    """Sums of ``value`` with the values of ``row`` down and those of ``column`` across, for each value of ``by``.
+
+    All values are given (those of ``column`` with the names of their result columns), so the layout doesn't depend on the
+    data: every row is there, empty cells are 0, and a row ``TOTAL`` and a column ``total`` add up the rest. A value outside
+    the layout would be missing from the totals, so it stops the job instead.
+    """
+    (group, groups), (down, rows), (across, columns) = by, row, column
+    outside = F.concat(F.lit("outside the layout: "), F.concat_ws(", ", group, down, across))
+    listed = F.coalesce(F.col(group).isin(*groups) & F.col(down).isin(*rows) & F.col(across).isin(*columns), F.lit(False))
+    cells = df.select(group, F.when(listed, F.col(down)).otherwise(F.raise_error(outside)).alias(down), across, value)
+    frame = df.sparkSession.createDataFrame([(g, r) for g in groups for r in rows], f"{group} string, {down} string")
+    cells = cells.unionByName(frame, allowMissingColumns=True).withColumn(down, F.explode(F.array(down, F.lit("TOTAL"))))
+    total = lambda x, name: F.coalesce(F.sum(x), F.lit(0.0)).alias(name)
+    return cells.groupBy(group, down).agg(
+        *[total(F.when(F.col(across) == x, F.col(value)), name) for x, name in columns.items()], total(F.col(value), "total"))

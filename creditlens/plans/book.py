@@ -9,6 +9,7 @@ from creditlens.functions.columns import acct_key, month_end
 from creditlens.operators import capital as cap
 from creditlens.operators import corrections as cor
 from creditlens.operators import stress as st
+from creditlens.operators.tables import crosstab
 from creditlens.sources import landing, sheets
 from creditlens.sources.parameters import effective_parameters
 from creditlens.sources.tables import DEFAULT_MONTH, MONTH_ROWS_SQL, exposure_months, month_details, month_exposures, read_table
@@ -107,6 +108,21 @@ def capital_by_unit(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) ->
         F.coalesce(F.sum("risk_weighted_amt_hke"), F.lit(0.0)).alias("rwa"))
 
 
+def capital_matrix(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, measure: str = "rwa") -> DataFrame:
+    """A measure of the capital report with asset classes down and unit groups across, consolidated and solo, with totals."""
+    classes = [*sorted(cap.ASSET_CLASS_OF_PORT), "99"]
+    units = {x: x.lower().replace("-", "_") for x in [*dict.fromkeys(cap.BU_GROUP.values()), "OTHER"]}
+    found = crosstab(capital_by_unit(spark, base_dir, month), ("scope", ["CONSOLIDATED", "SOLO"]), ("cls", classes), ("bu_group", units), measure)
+    return found.select("scope", "cls", "wbg", "wbg_ref", "ibg", "ibg_sgp", "cbic", "pbg", "pbg_bb", "ctu", "other", "total")
+
+
+def large_exposures(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, k: int = 20) -> DataFrame:
+    """The ``k`` largest groups of connected customers by consolidated exposure, with their share of the book."""
+    rows = cap.reclassify(month_exposures(spark, base_dir, month)).withColumn("weighted", F.col("rwa"))
+    rows = cap.reporting_scope(cap.correct_subsidiaries(rows), read_table(spark, base_dir, "group_companies"))
+    return cap.large_exposures(rows.filter("in_consolidated"), k)
+
+
 def stress_loan_book(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, run: str = "ST") -> DataFrame:
     """Other loans of the whole book under the parameters of their unit group, per scenario."""
     loans = capital_book(spark, base_dir, month).where(F.col("cls").isin(*LOAN_CLASSES))
@@ -124,3 +140,10 @@ f AS (SELECT extract_row_id, entity, coalesce(entity = 'SZ' AND port IN ('B10','
     coalesce(port = 'VI', false) AND EXISTS (SELECT 1 FROM g WHERE g.entity = c.entity AND level = 'COMBINED' AND contains(name, part)) AS m,
     coalesce(port LIKE 'IV%', false) AND EXISTS (SELECT 1 FROM g WHERE g.entity = c.entity AND level = 'CONSOLIDATED' AND contains(name, part)) AS o FROM c)
 SELECT extract_row_id, d, m, o, NOT (d OR m OR o), NOT (d OR m) AND entity IN ('KW', 'VC') FROM f"""
+
+
+LARGE_EXPOSURES_SQL = REPORTING_SCOPE_SQL.rpartition("SELECT extract_row_id, d, m, o")[0] + """,
+r AS (SELECT e.*, coalesce(nullif(upper(trim(group_name)), ''), trim(cust_sec_id)) AS name, CASE WHEN trim(group_name) <> '' THEN 'GROUP' ELSE 'CUSTOMER' END AS kind
+      FROM e JOIN f USING (extract_row_id) WHERE NOT (d OR m OR o)),
+t AS (SELECT kind, name, count(DISTINCT trim(cust_sec_id)) AS customers, coalesce(sum(appl_crm_amt_hke), 0) AS crm FROM r GROUP BY kind, name)
+SELECT row_number() OVER (ORDER BY crm DESC, kind, name) AS rank, kind, name, customers, crm, crm / (SELECT sum(crm) FROM t) AS share FROM t ORDER BY rank LIMIT 20"""

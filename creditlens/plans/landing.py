@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.columns import clean_code, upper_code
 from creditlens.sources import landing
+from creditlens.sources.extracts import read_extract
 from creditlens.sources.tables import (
     DEFAULT_MONTH, EXPOSURE_SCHEMA, MONTH_ROWS_SQL, drop_redelivered, exposure_months, month_exposures, month_snapshot, read_exposures,
 )
@@ -52,6 +53,13 @@ def export_fact_csv(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) ->
     return landing.write_csv(spark, base_dir, "fact_csv", month_exposures(spark, base_dir, month), month)
 
 
+def reload_fact_export(spark: SparkSession, base_dir: str, path: str, month=DEFAULT_MONTH) -> DataFrame:
+    """Read an exported month back from the text files in ``path``; lines that don't fit are stored apart, with their reason."""
+    rows, bad = read_extract(spark, path, EXPOSURE_SCHEMA)
+    landing.write_month(spark, base_dir, "fact_csv_rejects", bad, month, replace=True)
+    return rows
+
+
 def quarantine_reason():
     ent = upper_code("entity")
     port = clean_code("port_cd")

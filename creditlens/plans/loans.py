@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import acct_key, upper_code
+from creditlens.functions.columns import acct_key, month_end, upper_code
 from creditlens.operators import capital as cap
 from creditlens.operators import loans as ln
+from creditlens.operators.affordability import current_affordability as current
 from creditlens.sources.landing import write_month
 from creditlens.sources.tables import DEFAULT_MONTH, month_allocations, month_of, read_exposures, read_table
 
@@ -61,6 +62,13 @@ def loan_affordability(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH)
     return ln.loan_affordability(_loans(spark, base_dir, month), read_table(spark, base_dir, "card_applications"))
 
 
+def current_affordability(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
+    """Affordability of each card and personal-loan account from its application, credit line and manual overrides."""
+    entries = read_table(spark, base_dir, "supplements")
+    kind = lambda name: entries.where(F.col(name).isNotNull()).select("entry_id", f"{name}.*")
+    return current(_loans(spark, base_dir, month), loan_affordability(spark, base_dir, month), kind("predictors"), kind("affordability"), month_end(month))
+
+
 def account_month_gaps_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months present and missing per loan account across the whole book."""
     l = read_table(spark, base_dir, "loan_accounts").withColumn("acct_key", acct_key("acct_id")).filter(
@@ -113,3 +121,21 @@ WITH l AS (SELECT trim(cust_sec_id) AS c, nullif(regexp_replace(acct_id, '[ -]',
 SELECT list_row_id, cust_sec_id, acct_id, name, loan_class_cd, orig_bu_new FROM watchlist w
 WHERE report_month = DATE '2014-12-31' AND (trim(cust_sec_id) <> '' OR trim(acct_id) <> '')
 AND NOT EXISTS (SELECT 1 FROM l WHERE l.c = trim(w.cust_sec_id) AND l.c <> '') AND NOT EXISTS (SELECT 1 FROM l WHERE l.k = nullif(regexp_replace(w.acct_id, '[ -]', '', 'g'), ''))"""
+
+
+CURRENT_AFFORDABILITY_SQL = """
+WITH l AS (SELECT loan_row_id, nullif(regexp_replace(acct_id, '[ -]', '', 'g'), '') AS k, ltrim(trim(napsref), '0') AS app,
+                  CASE WHEN regexp_full_match(trim(dsr_text), '([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN trim(dsr_text)::DOUBLE END AS dsr
+           FROM loan_accounts WHERE report_month = DATE '2014-12-31' AND trim(napsref) <> ''),
+a AS (SELECT ltrim(trim(napsref), '0') AS app, coalesce(apr_inc, ade_inc) AS income, bureau_score FROM card_applications
+      QUALIFY row_number() OVER (PARTITION BY ltrim(trim(napsref), '0') ORDER BY napsref) = 1),
+p AS (SELECT ltrim(trim(predictors.napsref), '0') AS app, predictors.tenor AS tenor FROM supplements WHERE predictors IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY ltrim(trim(predictors.napsref), '0') ORDER BY entry_id DESC) = 1),
+u AS (SELECT nullif(regexp_replace(affordability.acct_id, '[ -]', '', 'g'), '') AS k, upper(trim(affordability."source")) AS s, affordability AS f FROM supplements
+      WHERE affordability.entered_on <= DATE '2014-12-31'
+      QUALIFY row_number() OVER (PARTITION BY k, s ORDER BY affordability.entered_on DESC, entry_id DESC) = 1),
+j AS (SELECT l.loan_row_id, l.dsr, p.tenor, a.income, a.bureau_score, c.k IS NOT NULL AS credit, c.f AS c, m.f AS m FROM l LEFT JOIN a ON a.app = l.app
+      LEFT JOIN p ON p.app = l.app LEFT JOIN u c ON c.k = l.k AND c.s = 'CREDIT_LINE' LEFT JOIN u m ON m.k = l.k AND m.s = 'MANUAL')
+SELECT loan_row_id, coalesce(m.dsr, CASE WHEN credit THEN c.dsr ELSE dsr END) AS d, coalesce(m.tenor, CASE WHEN credit THEN c.tenor ELSE tenor END),
+       coalesce(m.income, CASE WHEN credit THEN c.income ELSE income END), coalesce(m.bureau_score, CASE WHEN credit THEN c.bureau_score ELSE bureau_score END),
+       CASE WHEN d IS NULL THEN NULL WHEN m.dsr IS NOT NULL THEN 'MANUAL' WHEN credit THEN 'CREDIT_LINE' ELSE 'APPLICATION' END FROM j"""

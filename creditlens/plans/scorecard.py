@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditlens.functions.columns import app_key
 from creditlens.operators import scorecard as sc
+from creditlens.operators.tables import pick_first
 from creditlens.sources.tables import read_table
 
 SAMPLE_START = _dt.date(2008, 12, 31)
@@ -17,6 +21,11 @@ def _apps(spark, base_dir):
     return read_table(spark, base_dir, "card_applications")
 
 
+def _mapping(spark, base_dir):
+    """The code list of both application systems."""
+    return read_table(spark, base_dir, "supplements").where("code_mapping is not null").select("entry_id", "code_mapping.*")
+
+
 def _flags(spark, base_dir):
     return sc.performance_flags(read_table(spark, base_dir, "card_performance"))
 
@@ -40,7 +49,7 @@ def decline_reason_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harmonise_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applications of both systems in one code set."""
-    return sc.harmonise_applications(_apps(spark, base_dir))
+    return sc.harmonise_applications(_apps(spark, base_dir), _mapping(spark, base_dir))
 
 
 def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +114,7 @@ def model_matrix(spark: SparkSession, base_dir: str, start=SAMPLE_START, end=SAM
     """Model input: renamed predictors and debt ratios of accepted sample applications."""
     apps = _apps(spark, base_dir)
     raw = ("cresult", "decline_reasons", "nstaff", "fvip", "cfraud", "cbankrupt", "cincproof")
-    feats = sc.application_exclusions(sc.application_features(sc.harmonise_applications(apps, raw).drop("decision", "app")))
+    feats = sc.application_exclusions(sc.application_features(sc.harmonise_applications(apps, _mapping(spark, base_dir), raw).drop("decision", "app")))
     outcomes = sc.application_outcomes(apps, _panel(spark, base_dir))
     return sc.model_matrix(sc.development_sample(feats, outcomes, start, end))
 
@@ -115,6 +124,30 @@ def build_scorecard_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_matrix(spark, base_dir)
 
 
+def characteristic_analysis(spark: SparkSession, base_dir: str, start=_dt.date(2005, 9, 1), end=_dt.date(2011, 9, 1)) -> DataFrame:
+    """How well each predictor separates good from bad personal-loan applications received between the dates.
+
+    Accepted applications without a policy exclusion count. Bad ones went bad within twelve months; indeterminate ones and
+    those with an excluded account are left out.
+    """
+    apps = _apps(spark, base_dir)
+    flags = [~F.coalesce(F.upper(F.trim(c)) == "Y", F.lit(False)) for c in ("nstaff", "fvip", "cfraud", "cbankrupt")]
+    clean = reduce(lambda a, b: a & b, flags) & ~F.coalesce(F.upper(F.trim("cclass")).isin("S", "V", "P"), F.lit(False))
+    sample = sc.application_features(apps).where(
+        (F.trim("ccardtyp") == "PIL") & (F.col("dapp_rec") > F.lit(start)) & (F.col("dapp_rec") < F.lit(end)) & F.col("age").between(18, 65)
+        & (F.col("decision") == "A") & clean).drop("education", "marital").withColumn("app", app_key("napsref"))
+    outcomes = sc.application_outcomes(apps, _panel(spark, base_dir)).where("status = 'BOTH'").withColumn("bad", F.coalesce(F.col("first_bad") <= 12, F.lit(False)))
+    outcomes = outcomes.where(F.col("bad") | ~(F.coalesce(F.col("first_ind") <= 12, F.lit(False)) | F.col("ever_excluded"))).select("app", "bad")
+    entries = read_table(spark, base_dir, "supplements").where("predictors is not null").select("entry_id", "predictors.*").withColumn("app", app_key("napsref"))
+    supplied = [f for f in entries.schema.fields if f.name not in ("entry_id", "napsref", "app")]
+    latest = pick_first(entries, ["app"], [-F.col("entry_id")], [f.name for f in supplied])
+    codes = sc.harmonise_applications(apps, _mapping(spark, base_dir)).select("napsref", "education", "marital").dropDuplicates(["napsref"])
+    rows = sample.join(outcomes, "app").join(codes, "napsref", "left").join(latest, "app", "left")
+    texts = ["education", "marital", *[f.name for f in supplied if f.dataType.typeName() == "string"]]
+    numbers = ["dti", "debt", "kage", "bureau_score", "apr_inc", "ade_inc", "amthinst", "aother_inc", "acrtlmt", "areqlnamt", "xtotcr1", "xtotused1", "xtotinst1"]
+    return sc.characteristic_analysis(rows, texts, numbers + [f.name for f in supplied if f.dataType.typeName() != "string"])
+
+
 def vintage_bad_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bad rate of each quarter's accepted applications by month on book."""
     return sc.vintage_bad_rates(_apps(spark, base_dir), _panel(spark, base_dir))

@@ -114,13 +114,29 @@ def write_month(spark: SparkSession, base_dir: str, table: str, rows: DataFrame,
     return read_months(spark, {day: held[day]} if day in held else {}, rows.schema)
 
 
+def csv_options() -> dict:
+    """How months are exported: headed files, fields quoted where needed, nulls as empty fields, outer white space kept."""
+    return {"header": True, "nullValue": "", "escape": '"', "timestampNTZFormat": CSV_TIMESTAMP,
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+
+
+def current_csv(spark: SparkSession, base_dir: str, name: str, month) -> str | None:
+    """Folder of the month's latest complete export."""
+    path, day = f"{output_root(spark, base_dir)}/{name}", f"report_month={month_end(month).isoformat()}"
+    done = [f"{path}/{x}/{day}" for x in folders(spark, path, "version=") if complete(spark, f"{path}/{x}/{day}")]
+    return done[-1] if done else None
+
+
 def write_csv(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, month) -> DataFrame:
     """Write one month of ``rows`` to a new version folder of headed CSV files and read it back with its types.
 
-    Fields are quoted where needed, nulls are empty fields, and white space at the ends of a text stays.
+    ``current/report_month=M`` holds the path of the month's latest export, for users without Spark.
     """
-    path = f"{output_root(spark, base_dir)}/{name}/{new_name('version')}/report_month={month_end(month).isoformat()}"
-    options = {"header": True, "nullValue": "", "escape": '"', "timestampNTZFormat": CSV_TIMESTAMP,
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+    root, day = f"{output_root(spark, base_dir)}/{name}", f"report_month={month_end(month).isoformat()}"
+    path, options = f"{root}/{new_name('version')}/{day}", csv_options()
     rows.write.options(**options, emptyValue='""').csv(path)
+    fs, pointer = _fs(spark, f"{root}/current/{day}")
+    out = fs.create(pointer, True)
+    out.write(bytearray(path.encode()))
+    out.close()
     return spark.read.schema(rows.schema).options(**options).csv(path)

@@ -21,32 +21,50 @@ def cell(i: int, col: str = "cells") -> Column:
     return F.try_element_at(F.col(col), F.lit(i))
 
 
-def header_index(name: str) -> Column:
-    """1-based position of a header cell (trimmed, case ignored) in the upload's header; 0 if absent."""
-    return F.array_position(F.transform(F.col("_hcells"), lambda x: F.lower(F.trim(x))), name.lower())
-
-
-def named_cell(name: str) -> Column:
-    idx = header_index(name)
-    return F.when(idx > 0, F.try_element_at(F.col("cells"), idx.cast("int")))
-
-
-def sheet_body(rows: DataFrame, header_first_cell: str, sheet: str | None = None) -> DataFrame:
+def sheet_body(rows: DataFrame, *first_cells: str) -> DataFrame:
     """Lines after each upload's header line, with the header cells as ``_hcells``.
 
     The header is the first line (lowest ``line_no``) whose first cell,
-    trimmed and case ignored, equals ``header_first_cell``.
+    trimmed and case ignored, is one of ``first_cells``.
     """
-    if sheet is not None:
-        rows = rows.filter(F.col("sheet") == sheet)
     rows = rows.dropDuplicates(["upload_id", "line_no"])
     first = F.lower(F.trim(cell(1)))
     headers = pick_first(
-        rows.filter(first == header_first_cell.lower()), ["upload_id"], [F.col("line_no")], ["line_no", "cells"]
+        rows.filter(first.isin([x.lower() for x in first_cells])), ["upload_id"], [F.col("line_no")], ["line_no", "cells"]
     ).select("upload_id", F.col("line_no").alias("_hline"), F.col("cells").alias("_hcells"))
     return rows.join(headers, "upload_id").filter(F.col("line_no") > F.col("_hline"))
 
 
+#: First cells of the header lines of all known sheets, and the columns that hold dates.
+HEADERS = ["PortCdRW", "Item", "Counterparty", "LicNo", "Acct_ID"]
+DATE_COLUMNS = ["VALUEDATE", "MAT_DATE", "STARTDATE", "ENDDATE", "DUE_DATE"]
+
+
+def parse_date(c: Column) -> Column:
+    """Read sheet text as a date: eight digits are ``yyyymmdd``, fewer are a spreadsheet's day number; else null."""
+    text = F.trim(c)
+    written = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)).try_cast("date")
+    counted = F.date_add(F.lit("1899-12-30").cast("date"), text.try_cast("int"))
+    return F.when(text.rlike("^[0-9]{8}$"), written).when(text.rlike("^[0-9]{1,7}$"), counted)
+
+
+def typed_cells(rows: DataFrame) -> DataFrame:
+    """Every filled cell below the header of any known sheet, with its column's name and its text, number or date.
+
+    Columns are named by the header, in upper case with ``_`` for runs of spaces. Columns of dates have no numbers.
+    """
+    body = sheet_body(rows, *HEADERS)
+    cells = body.select("upload_id", "line_no", "sheet", "_hcells", F.posexplode("cells").alias("_place", "_cell"))
+    name = F.upper(F.trim(F.try_element_at("_hcells", F.col("_place") + 1)))
+    cells = cells.select("upload_id", "line_no", (F.col("_place") + 1).cast("int").alias("position"), "sheet",
+                         F.regexp_replace(name, " +", "_").alias("column_name"), F.trim("_cell").alias("text_value"))
+    dated = F.col("column_name").isin(DATE_COLUMNS)
+    plain = F.regexp_replace(F.regexp_replace("text_value", "[, ]", ""), r"^\((.*)\)$", "-$1")
+    number = F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), plain.try_cast("double"))
+    return cells.filter("column_name <> '' and text_value <> ''").withColumns({
+        "number_value": F.when(~dated, number), "date_value": F.when(dated, parse_date(F.col("text_value")))})
+
+
 def branch_loan_exposures(rows: DataFrame) -> DataFrame:
     """Branch loan returns: code ``<port>[_Y][_RP]_<rw>`` decoded into an exposure row."""
     body = sheet_body(rows, "PortCdRW")
@@ -129,31 +147,31 @@ def derivative_adjustments(rows: DataFrame, scale: float = 1000.0) -> DataFrame:
     )
 
 
+def lines(cells: DataFrame, header: str, texts: dict[str, str], numbers: dict[str, str]) -> DataFrame:
+    """Typed cells of one kind of sheet laid out as lines again, with the named columns; ``header`` is its first column.
+
+    Lines without a value in the first column are left out.
+    """
+    pick = lambda column, kind: F.max(F.when(F.col("column_name") == column, F.col(kind)))
+    found = cells.groupBy("upload_id", "line_no").agg(
+        pick(header, "text_value").alias("_first"), *[pick(c, "text_value").alias(name) for name, c in texts.items()],
+        *[pick(c, "number_value").alias(name) for name, c in numbers.items()])
+    return found.filter("_first is not null").drop("_first")
+
+
 def taxi_shock_table(rows: DataFrame) -> DataFrame:
     """Taxi licence shocks: one row per licence (latest upload and line wins)."""
-    body = sheet_body(rows, "LicNo")
-    lic = F.trim(named_cell("LicNo"))
-    typed = body.filter(lic.isNotNull() & (lic != "")).select(
-        "upload_id", "line_no",
-        lic.alias("licence_no"),
-        F.upper(blank_null(named_cell("Cust1"))).alias("borrower_type"),
-        *[parse_number(named_cell(n)).alias(n.lower()) for n in (
-            "UNS_0", "UNS_20", "UNS_50", "DSR_N", "DSR_UP1", "DSR_UP2DN2", "DSR_UP3DN2")],
-    )
-    cols = ["borrower_type", "uns_0", "uns_20", "uns_50", "dsr_n", "dsr_up1", "dsr_up2dn2", "dsr_up3dn2"]
-    return pick_first(typed, ["licence_no"], [desc_first("upload_id"), desc_first("line_no")], cols)
+    numbers = {x.lower(): x for x in ("UNS_0", "UNS_20", "UNS_50", "DSR_N", "DSR_UP1", "DSR_UP2DN2", "DSR_UP3DN2")}
+    typed = lines(typed_cells(rows), "LICNO", {"licence_no": "LICNO", "borrower_type": "CUST1"}, numbers)
+    typed = typed.withColumn("borrower_type", F.upper("borrower_type"))
+    return pick_first(typed, ["licence_no"], [desc_first("upload_id"), desc_first("line_no")], ["borrower_type", *numbers])
 
 
 def mainland_list(rows: DataFrame) -> DataFrame:
     """Non-bank mainland exposure list: one row per account, first listing kept."""
-    body = sheet_body(rows, "Acct_ID", sheet="nbmce_list")
-    typed = body.select(
-        acct_key(cell(1)).alias("acct_key"),
-        F.coalesce(F.upper(F.trim(cell(2))) == "Y", F.lit(False)).alias("nbmce"),
-        parse_number(cell(3)).alias("on_exp"),
-        parse_number(cell(4)).alias("off_exp"),
-        "upload_id", "line_no",
-    ).filter(F.col("acct_key").isNotNull())
+    cells = typed_cells(rows.filter(F.col("sheet") == "nbmce_list"))
+    typed = lines(cells, "ACCT_ID", {"account": "ACCT_ID", "_listed": "NBMCE_IND"}, {"on_exp": "ON_EXP", "off_exp": "OFF_EXP"})
+    typed = typed.withColumns({"acct_key": acct_key("account"), "nbmce": F.coalesce(F.upper("_listed") == "Y", F.lit(False))}).filter("acct_key is not null")
     return pick_first(typed, ["acct_key"], [asc_first("upload_id"), asc_first("line_no")],
                       ["nbmce", "on_exp", "off_exp", "upload_id", "line_no"])
 
