@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,16 +80,16 @@ def npl_ratios(fact: DataFrame) -> DataFrame:
     )
 
 
-def npl_report(fact: DataFrame, collateral: DataFrame) -> DataFrame:
-    """Principal, collateral and deposit collateral by BU x classified, with BU and overall totals."""
+def npl_report(fact: DataFrame, collateral: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Principal, collateral and deposit collateral by BU x classified, with BU and overall totals, for each value of ``by``."""
     live = fact.filter(~F.col("deleted"))
     c = collateral.select(F.col("acct_key").alias("_ck"), "total_all", "total_dp")
     j = live.join(c, live["acct_key"] == c["_ck"], "left").select(
-        "bu", F.when(F.col("classified"), "Y").otherwise("N").alias("_cls"), "prin_hke",
+        *by, "bu", F.when(F.col("classified"), "Y").otherwise("N").alias("_cls"), "prin_hke",
         F.coalesce("total_all", F.lit(0.0)).alias("_coll"), F.coalesce("total_dp", F.lit(0.0)).alias("_dep"),
     )
-    cube = j.cube("bu", "_cls").agg(
-        F.grouping_id().alias("_gid"),
+    cube = j.groupingSets([[*by, "bu", "_cls"], [*by, "bu"], [*by, "_cls"], [*by]], *by, "bu", "_cls").agg(
+        (2 * F.grouping("bu") + F.grouping("_cls")).alias("_gid"),
         F.count(F.lit(1)).alias("accounts"),
         F.sum("prin_hke").alias("principal"),
         F.sum("_coll").alias("collateral"),
@@ -95,10 +97,29 @@ def npl_report(fact: DataFrame, collateral: DataFrame) -> DataFrame:
     )
     bu = F.when(F.col("_gid").isin(2, 3), F.lit("TOTAL")).otherwise(F.col("bu"))
     cls = F.when(F.col("_gid").isin(1, 3), F.lit("ALL")).otherwise(F.col("_cls"))
-    return cube.select(bu.alias("bu"), cls.alias("classified"), "accounts", "principal", "collateral",
+    return cube.select(*by, bu.alias("bu"), cls.alias("classified"), "accounts", "principal", "collateral",
                        "deposit_collateral")
 
 
+#: Retail units of the mainland branches and of the finance subsidiary.
+MAINLAND_UNITS, FINANCE_UNITS = ["BJ", "SH", "SZ"], ["HKCBF"]
+
+
+def npl_views(fact: DataFrame, collateral: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """``npl_report`` for the whole book and for parts of it, in one pass, with the part as ``view``.
+
+    The parts are the wholesale and the retail book, the wholesale book without the customers in ``apart``, and the retail
+    book without the mainland branches, and without them and the finance subsidiary.
+    """
+    retail, unit = F.coalesce(clean_code("book") == "PBG", F.lit(False)), F.coalesce(clean_code("bu"), F.lit(""))
+    parts = {
+        "ALL": F.lit(True), "WHOLESALE": ~retail, "WHOLESALE_REST": ~retail & ~F.coalesce(clean_code("cust_sec_id").isin(*apart), F.lit(False)),
+        "RETAIL": retail, "RETAIL_LOCAL": retail & ~unit.isin(MAINLAND_UNITS), "RETAIL_BANK": retail & ~unit.isin(MAINLAND_UNITS + FINANCE_UNITS),
+    }
+    found = F.filter(F.array(*[F.when(x, F.lit(name)) for name, x in parts.items()]), lambda x: x.isNotNull())
+    return npl_report(fact.withColumn("view", F.explode(found)), collateral, ["view"])
+
+
 def wholesale_watch_match(loans: DataFrame, watch: DataFrame) -> DataFrame:
     """How each non-retail loan matches the watch list: CUSTOMER, ACCOUNT or NONE."""
     l = loans.filter(clean_code("book") != "PBG").select(

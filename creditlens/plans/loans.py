@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,15 @@ def npl_report(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataF
     return ln.npl_report(loan_fact(spark, base_dir, month), coll)
 
 
+def npl_report_views(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, apart: Sequence[str] = ()) -> DataFrame:
+    """The report on non-performing loans for the whole book and for its wholesale and retail parts.
+
+    ``apart`` lists customers that one wholesale view leaves out.
+    """
+    coll = cap.collateral_by_type(month_allocations(spark, base_dir, month))
+    return ln.npl_views(loan_fact(spark, base_dir, month), coll, apart)
+
+
 def wholesale_watch_match(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """Watch-list match of each non-retail loan of the month."""
     return ln.wholesale_watch_match(_loans(spark, base_dir, month), _watch(spark, base_dir, month))
