@@ -113,7 +113,7 @@ def test_securities_extract_holds_the_mild_scenario(spark, data_dir):
     found = {x.extract_row_id: x for x in reverse.securities_extract(spark, base).collect()}
     counted = {x[0] for x in book.reporting_scope(spark, base).where("in_consolidated").select("extract_row_id").collect()}
     securities = {x[0] for x in capital.flag_debt_securities(spark, base).where("is_afs").select("extract_row_id").collect()}
-    assert securities & counted == {i for i, x in found.items() if i is not None and x.port_cd not in ("B16", "B17")} | (securities & counted & found.keys())
-    assert found.keys() - {None} <= counted
+    assert securities & counted <= found.keys() and found.keys() - {None} <= counted
+    assert {i for i, x in found.items() if i is not None and x.port_cd not in ("B16", "B17")} <= securities
     for x in found.values():
         assert x.rw_mild is None or x.rwa_mild == pytest.approx(x.crm_mild * x.rw_mild / 100)
