@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from creditlens.functions.lineage import materialised
 from creditlens.llm.numbering import number_within_key
@@ -38,6 +39,22 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary)
+
+
+def encode(text: str, vocabulary: str) -> list[int]:
+    """Token ids of a text.
+
+    The fast encoder's pattern gives up on about a million blanks in a row; such a text goes to the slower library.
+    """
+    try:
+        return load_encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def tokenise(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
@@ -48,11 +65,10 @@ def tokenise(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoding(vocabulary).encode, allowed_special="all")
         for batch in chunks(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), end_id], "<u4")
+                ids = np.array([*encode(text or "", vocabulary), end_id], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             names = ("doc_id", "piece", "start", "length", "ids")
