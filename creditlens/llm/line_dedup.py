@@ -40,19 +40,34 @@ def dedup_lines(documents: DataFrame, min_chars: int = 10, min_documents: int =
     """
     documents = documents.drop("n_lines", "n_dropped")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    keys = F.filter(F.transform(lines, line_key), lambda key: F.char_length(key) >= min_chars)
-    held = documents.where("doc_id is not null").select("doc_id", F.explode(F.array_distinct(F.transform(keys, _hash))).alias("line"))
-    held = materialised(held)  # 16 bytes for each line; taking the texts apart costs more than reading these again
-    if min_documents <= 2:  # at least two documents hold a line if its smallest and largest doc_id differ
-        shared = held.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
-    else:
-        shared = held.distinct().groupBy("line").agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n"))
-        shared = shared.where(F.col("n") >= min_documents)
-    gone = held.join(shared.select("line", "keeper"), "line").where("doc_id > keeper")
-    gone = gone.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    split = documents.join(gone, "doc_id", "left").withColumn("_lines", lines)
-    left = F.filter("_lines", lambda line: ~F.array_contains("_gone", _hash(line_key(line))))
-    split = split.withColumn("_kept", F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(left))
-    n_lines, n_kept = F.size("_lines").cast("long"), F.size("_kept").cast("long")
-    out = split.withColumns({"text": F.array_join("_kept", "\n"), "n_lines": n_lines, "n_dropped": n_lines - n_kept})
+    keys = F.transform(lines, lambda line, place: F.struct(line_key(line).alias("key"), place.alias("place")))
+    keys = F.transform(F.filter(keys, lambda x: F.char_length(x["key"]) >= min_chars), lambda x: F.struct(_hash(x["key"]).alias("line"), x["place"].alias("place")))
+    held = documents.where("doc_id is not null").select("doc_id", F.inline(keys))
+    held = materialised(held)  # 20 bytes for each line; taking the texts apart costs more than reading these again
+    found = held.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
+    shared = found.where("keeper < last")  # at least two documents hold the line
+    if min_documents > 2:
+        enough = held.select("line", "doc_id").distinct().groupBy("line").count().where(F.col("count") >= min_documents)
+        shared = shared.join(enough.select("line"), "line", "left_semi")
+    shared = materialised(shared.select("line", "keeper", "n"))
+
+    # A line with more than this many rows is looked up by broadcast: there are fewer than 100,000 such lines.
+    many = max(1000, held.count() // 100_000)
+    common = F.broadcast(shared.where(F.col("n") > many))
+    gone = held.join(common, "line").unionByName(held.join(common.select("line"), "line", "left_anti").join(shared.where(F.col("n") <= many), "line"))
+    _gone, _lines, _kept = unused_names(documents, "gone", "lines", "kept")
+    gone = gone.where("doc_id > keeper").groupBy("doc_id").agg(F.collect_list("place").alias(_gone))
+
+    split = documents.join(gone, "doc_id", "left").withColumn(_lines, lines)
+    places = F.array_except(F.sequence(F.lit(0), F.size(_lines) - 1), _gone)
+    left = F.transform(places, lambda place: F.get(_lines, place))
+    split = split.withColumn(_kept, F.when(F.col(_gone).isNull(), F.col(_lines)).otherwise(left))
+    n_lines, n_kept = F.size(_lines).cast("long"), F.size(_kept).cast("long")
+    out = split.withColumns({"text": F.array_join(_kept, "\n"), "n_lines": n_lines, "n_dropped": n_lines - n_kept})
     return out.select(*documents.columns, "n_lines", "n_dropped")
+
+
+def unused_names(rows: DataFrame, *names: str) -> list[str]:
+    """The names with as many underscores in front as keep them apart from all columns of ``rows``."""
+    front = "_" * (1 + max([len(c) for c in rows.columns], default=0))
+    return [front + name for name in names]
