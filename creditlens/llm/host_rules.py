@@ -57,16 +57,22 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def host_rates(judged: DataFrame, broadcast_hosts: int = 1_000_000) -> DataFrame:
     """Share of each ``source`` that ``failed``, shrunk towards the share that is usual among hosts (``host_rate``).
 
-    The prior is a beta distribution with the mean and variance of the hosts' own rates, so a host with few documents is
-    judged by it and one with many by its own. Where hosts do not differ, or there is one only, its strength is that of
-    a hundred documents. Up to ``broadcast_hosts`` hosts are marked for broadcasting, at some 50 bytes each.
+    The prior is a beta distribution with the hosts' common mean. Its strength follows from how much their rates differ beyond
+    what chance does to hosts of their sizes (moments of the beta-binomial distribution), so a host with few documents is
+    judged by the prior and one with many by its own. It lies between that of ten documents, so that one failure alone
+    condemns no host, and of a hundred, and is a hundred where nothing can be told apart from chance, as with hosts of one document each. Up to ``broadcast_hosts``
+    hosts are marked for broadcasting, at some 50 bytes each.
     """
     hosts = judged.where("source is not null").groupBy("source").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")
     )
-    count, mean, spread = hosts.agg(F.count(F.lit(1)), F.sum("bad") / F.sum("n"), F.var_pop(F.col("bad") / F.col("n"))).first()
-    mean = mean or 0.0
-    strength = min(100.0, max(1.0, mean * (1 - mean) / spread - 1)) if spread else 100.0
+    count, n, bad, squares, spread = hosts.agg(
+        F.count(F.lit(1)), F.sum("n"), F.sum("bad"), F.sum(F.col("n").cast("double") ** 2), F.sum(F.col("bad") * F.col("bad") / F.col("n"))).first()
+    mean = bad / n if n else 0.0
+    chance = mean * (1 - mean)
+    room = n - squares / n - (count - 1) if n else 0.0
+    alike = ((spread - bad * mean) / chance - (count - 1)) / room if chance and room > 1e-9 * n else 0.0
+    strength = min(100.0, max(10.0, 1 / alike - 1)) if alike > 0 else 100.0
     rates = hosts.select("source", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
     return F.broadcast(rates) if count <= broadcast_hosts else rates
 

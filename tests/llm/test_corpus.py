@@ -365,3 +365,31 @@ def test_queries_report_checksums(spark, tmp_path, documents, rows):
     kept = {doc_id: text for doc_id, (_, _, text) in plain.dedup_lines(rows).items()}
     for x in queries.dedup_lines(spark, str(tmp_path)).collect():
         assert x["kept_sha256"] == hashlib.sha256(kept[x["doc_id"]].encode()).hexdigest()
+
+
+def test_one_soft_failure_does_not_cost_a_small_host_its_document(spark):
+    """Hosts of one document each, a few of which repeat a line; one large host does little else."""
+    good, soft = " ".join(invented(60, 7)), "\n".join(["x"] * 9 + [" ".join(invented(40, 8))])
+    rows = [(i, soft if i % 20 == 0 else good, f"host{i}") for i in range(300)]
+    found = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert found.where("not kept").count() == 0
+    rows += [(1000 + i, good if i % 10 == 0 else soft, "bad") for i in range(200)]
+    found = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {x.source for x in found.where("not kept").collect()} == {"bad"} and found.where("source = 'bad' and kept").count() == 0
+
+
+def test_long_runs_of_blanks_are_tokenised(spark):
+    texts = [f"ab{blank * 1_500_000}cd" for blank in (" ", "\t", "\n")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = packing.tokenise(rows, vocabulary).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    plain_ids = packing.load_tokenizer(vocabulary).encode
+    assert {x.doc_id: x.n for x in found} == {i: len(plain_ids(x, add_special_tokens=False).ids) + 1 for i, x in enumerate(texts)}
+
+
+def test_documents_that_share_very_many_lines(spark):
+    lines = [f"line number {i} of many" for i in range(200_000)]
+    rows = spark.createDataFrame([(2, "\n".join([*lines, "own line of the second"]), "a"), (1, "\n".join(lines), "b")], "doc_id long, text string, _gone string")
+    found = {x.doc_id: x for x in line_dedup.dedup_lines(rows).collect()}
+    assert found[1].n_dropped == 0 and found[1].text == "\n".join(lines)
+    assert (found[2].n_dropped, found[2].text, found[2]._gone) == (200_000, "own line of the second", "a")
