@@ -69,3 +69,20 @@ def measures(text):
     again = {j for i in range(len(w) - 7) if windows[tuple(w[i : i + 8])] > 1 for j in range(i, i + 8)}
     lines = [x for x in (text or "").split("\n") if words(x)]
     return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again)
+
+
+def find_leaks(documents, items, similarity=0.75, size=5):
+    """Best similarity of each document and item, over all passages of the item's size."""
+    shingles = lambda text: [tuple(w[i : i + size]) for w in [words(text, lower=True)] for i in range(len(w) - size + 1)]
+    out = {}
+    for doc_id, text in documents:
+        own = shingles(text)
+        for item_id, item in items:
+            other = Counter(shingles(item))
+            width = min(other.total(), len(own))
+            for i in range(len(own) - width + 1) if width else ():
+                both = (Counter(own[i : i + width]) & other).total()
+                alike = both / (width + other.total() - both)
+                if alike >= similarity and alike > out.get((doc_id, item_id), (0,))[0]:
+                    out[doc_id, item_id] = (alike, i)
+    return out

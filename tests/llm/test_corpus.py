@@ -393,3 +393,19 @@ def test_documents_that_share_very_many_lines(spark):
     found = {x.doc_id: x for x in line_dedup.dedup_lines(rows).collect()}
     assert found[1].n_dropped == 0 and found[1].text == "\n".join(lines)
     assert (found[2].n_dropped, found[2].text, found[2]._gone) == (200_000, "own line of the second", "a")
+
+
+def test_leaks_match_a_plain_version(spark):
+    """Items of all sizes, some alike, in texts that hold them whole, edited, cut short, twice, or next to each other."""
+    prompt = invented(12, 1)
+    items = [(i, " ".join(prompt * (i % 3 == 0) + invented(5 + 3 * i, 100 + i))) for i in range(25)] + [(90, " ".join(["again"] * 30)), (91, None), (92, "a b c")]
+    texts = []
+    for i, item in items[:25]:
+        own = item.split()
+        texts += [item.upper(), " ".join(invented(40, i) + edited(own, 9, i) + invented(40, i + 50) + own), " ".join(own[: len(own) * 4 // 5])]
+    texts += [" ".join(x for _, x in items[:26]), " ".join(["again"] * 200), " ".join(prompt * 50), None, ""]
+    documents = list(enumerate(texts))
+    found = decontamination.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(x.doc_id, x.item_id): (x.similarity, x.first_word) for x in found.collect()}
+    expected = plain.find_leaks(documents, [x for x in items if x[1]])
+    assert len(expected) > 60 and found == expected
