@@ -60,8 +60,8 @@ def host_rates(judged: DataFrame, broadcast_hosts: int = 1_000_000) -> DataFrame
     The prior is a beta distribution with the hosts' common mean. Its strength follows from how much their rates differ beyond
     what chance does to hosts of their sizes (moments of the beta-binomial distribution), so a host with few documents is
     judged by the prior and one with many by its own. It lies between that of ten documents, so that one failure alone
-    condemns no host, and of a hundred, and is a hundred where nothing can be told apart from chance, as with hosts of one document each. Up to ``broadcast_hosts``
-    hosts are marked for broadcasting, at some 50 bytes each.
+    condemns no host, and of a hundred, and is a hundred where nothing can be told apart from chance, as with hosts of one
+    document each. Up to ``broadcast_hosts`` hosts are marked for broadcasting, at some 50 bytes each.
     """
     hosts = judged.where("source is not null").groupBy("source").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad")
