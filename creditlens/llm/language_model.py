@@ -1,9 +1,11 @@
 """Scores of texts under a maximum-entropy language model.
 
-The vocabulary is a tree of nested classes: each class splits into two until single words are left, and the probability of a
-token is that of all choices on the way to its word. Every choice, down to the last, depends on hashed features of the words
-before. Tokens are dealt out by the word before them, and each share learns and applies its own weights, so that classes,
-weights and what is gathered grow with the corpus, while no machine holds more than one share of them.
+Words are sorted into classes within classes, and the probability of a token is that of each class on its way, given the
+words before it and the class around, times its share of the last one by count. Each step is a softmax over a few classes
+whose scores add up hashed weights: one for the word before, one for the word before that (a skip), and one for the classes
+of both. The levels of classes and the rows of weights follow the square root of the corpus: a table of two megabytes for
+0.1 GB of text, and of two to four gigabytes for 100 TB, so every machine can hold it. Counts of rare words stay in a
+distributed table.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,14 +23,16 @@ from pyspark.sql import types as T
 from creditlens.functions.lineage import materialised
 from creditlens.llm.words import chunks, hash_bytes, lists, mix, split_words, with_arrays
 
-#: Groups of words by their ending; they are neighbours in the tree.
+#: Groups of words by their ending; they are neighbours in the classes.
 ENDINGS = 1024
-#: Words whose counts travel with the tree; the counts of all others are joined.
+#: Classes within a class.
+BRANCHES = 16
+#: Last classes, and rows of weights, for the square root of the number of tokens that are learned from; both at most.
+CLASSES, ROWS = 4, 16
+#: Words whose counts travel with the model; the counts of all others are joined.
 CACHED = 1 << 18
-#: Tokens that learn together, about.
-SHARE = 1_000_000
-#: Observations, as expected before, that are added to those of each weight.
-PRIOR = 2.0
+#: Most tokens in a gradient step; small corpora take shorter steps.
+BATCH = 16384
 
 END = np.uint64(0x5DEECE66D)
 
@@ -59,139 +63,93 @@ def read_tokens(texts: pa.Array, endings: bool = False) -> Tokens:
     return Tokens(word, np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts), ending, counts)
 
 
-class WordTree:
-    """Nested classes of words, each split where half of its tokens are on either side.
+class WordClasses:
+    """Last class of each word, numbered so that neighbours share the classes around them.
 
-    The frequent words are leaves of their own, numbered by their place. All others share the last leaf, below which the
-    bits of their hash tell them apart, as many as they need: such a word has the number of that leaf plus those bits.
+    Frequent words stand in the order of their endings and are cut into classes of equally many tokens; a word with more
+    tokens than that has its class to itself. All other words are dealt by hash to the classes that remain.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, rare_tokens: int, rare_words: int) -> None:
-        order = np.lexsort((words, endings))
-        self.place = np.empty(len(words), np.int64)
-        self.place[order] = np.arange(len(words))
+    def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, rare_tokens: int, levels: int) -> None:
+        self.levels, self.size = levels, BRANCHES**levels
+        order, known = np.lexsort((words, endings)), int(counts.sum())
+        self.first_rare = min(self.size - 1, max(1, self.size * known // (known + rare_tokens + 1))) if known else 0
+        middle = np.cumsum(counts[order]) - counts[order] / 2
+        place = np.empty(len(words), np.int64)
+        place[order] = middle / max(known, 1) * self.first_rare
         by_hash = np.argsort(words)
-        self.words, self.place, self.counts = words[by_hash], self.place[by_hash], counts[by_hash]
-        self.bits = max(0, int(rare_words).bit_length() - 1)
-        total = np.concatenate([[0], np.cumsum(np.append(counts[order], rare_tokens + 1.0))])
-        low, high, self.levels = np.zeros(len(words) + 1, np.int64), np.full(len(words) + 1, len(words) + 1), []
-        self.odds = np.zeros(len(words) + 1, np.float32)
-        while (open_ := high - low > 1).any():
-            middle = np.clip(np.searchsorted(total, (total[low] + total[high]) / 2), low + 1, np.maximum(high - 1, low + 1))
-            right = np.arange(len(low)) >= middle
-            at = middle[open_]
-            self.odds[at] = np.log((total[high[open_]] - total[at]) / (total[at] - total[low[open_]]))
-            self.levels.append(np.where(open_, middle * 2 + right, 0).astype(np.int32))
-            low, high = np.where(open_ & right, middle, low), np.where(open_ & ~right, middle, high)
+        self.words, self.place, self.counts = words[by_hash], place[by_hash], counts[by_hash]
 
     def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number of each word, whether it is a frequent one, and where its count is then."""
-        rare = len(self.words) + (word & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+        """Last class of each word, whether it is a frequent one, and where its count is then."""
+        rare = self.first_rare + np.mod(word.view(np.int64), self.size - self.first_rare)
         if not len(self.words):
             return rare, np.zeros(len(word), bool), np.zeros(len(word), np.int64)
         at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
         cached = self.words[at] == word
         return np.where(cached, self.place[at], rare), cached, at
 
-    def choices(self, number: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level: the tokens that still have a choice, its class, the side taken, and the log odds of the right one."""
-        n, at = len(self.words), np.arange(len(number))
-        leaf = np.minimum(number, n)
-        for level in self.levels:
-            step = level[leaf[at]]
-            at, step = at[step > 0], step[step > 0]
-            yield at, (step >> 1).astype(np.int64), (step & 1).astype(bool), self.odds[step >> 1]
-        at = np.flatnonzero(number >= n)
-        bits = number[at] - n
-        for i in reversed(range(self.bits)):
-            yield at, n + 1 + (bits >> i + 1) + (1 << self.bits - 1 - i), (bits >> i & 1).astype(bool), np.zeros(len(at), np.float32)
 
+def contexts(tokens: Tokens, place: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each feature of the words before a token; the start of a text counts as zeros before it."""
 
-def spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The indices of several spans, one after the other."""
-    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+    def before(values: np.ndarray, n: int) -> np.ndarray:
+        moved = np.concatenate([np.zeros(n, np.uint64), values[:-n]])[: len(values)]
+        return np.where(tokens.place >= n, moved, np.uint64(0))
 
+    groups = (place // max(1, size // BRANCHES**2) + 1).astype(np.uint64)
+    both = before(groups, 1) << np.uint64(16) | before(groups, 2) | np.uint64(1 << 60)
+    return np.stack([mix(before(tokens.word, 1) + np.uint64(1)), mix(before(tokens.word, 2) + np.uint64(2)), mix(both)])
 
-def cuts(context: np.ndarray, tokens: int = 2048) -> Iterator[tuple[int, int]]:
-    """Ranges of about ``tokens`` of a sorted column that keep equal values together."""
-    starts = np.flatnonzero(np.diff(context, prepend=-1))
-    edges = np.unique(np.append(starts[np.searchsorted(starts, np.arange(0, starts[-1] + 1, tokens))], len(context)))
-    return zip(edges[:-1].tolist(), edges[1:].tolist())
 
+class ClassModel:
+    """Softmax over the classes within each class.
 
-def learn(odds: np.ndarray, node: np.ndarray, right: np.ndarray, learned: np.ndarray, context: np.ndarray, size: np.ndarray) -> None:
-    """Move the log odds of choices by the weights of one feature, learned from those where ``learned`` is 1.
-
-    Tokens of equal ``context`` stand together, each with ``size`` choices. A context has as many weights as its tokens
-    have choices, and the class is hashed into them. A weight moves the expected number of right turns of the choices that
-    share it to the observed one (iterative scaling). A token that is learned from has no part in its own weights, so that
-    no text vouches for itself.
-    """
-    starts = np.flatnonzero(np.diff(context, prepend=-1))
-    first = (np.cumsum(size) - size)[starts]
-    weights, tokens = np.diff(first, append=len(odds)), np.diff(starts, append=len(context))
-    use = np.flatnonzero(np.repeat(tokens > 1, weights))
-    if not len(use):
-        return
-    first, weights = (np.repeat(x[tokens > 1], weights[tokens > 1]) for x in (first, weights))
-    row, old, known = first + (node[use] * weights >> 32), odds[use], learned[use]
-    turned, chance = known * right[use], known / (1 + np.exp(-old))
-    seen, turns, expected = (np.bincount(row, x)[row] - x for x in (known, turned, chance))
-    mean = np.clip(expected / np.maximum(seen, 1), 1e-6, 1 - 1e-6)
-    now = np.where(seen > 0, (turns + PRIOR * mean) / (seen + PRIOR), mean)
-    odds[use] = np.clip(old + np.log((now * (1 - mean) / ((1 - now) * mean)).astype(np.float32)), -15, 15)
-
-
-def log_probabilities(tree: WordTree, number: np.ndarray, before: np.ndarray, skip: np.ndarray, learned: np.ndarray) -> np.ndarray:
-    """Log probability of each token after the word ``before`` it and the one before that (``skip``).
-
-    The features are the skipped word, the word before, and both. Tokens of a context are worked on together, so that
-    their weights stay in the processor's cache.
+    A row of ``weights`` has one for each branch. The first rows are shared by hash among the features, each together with
+    the class that splits; the last ones belong to the classes themselves, whatever the words before.
     """
-    words, which = np.unique(number, return_inverse=True)
-    steps = [x for x in tree.choices(words) if len(x[0])]
-    found = np.zeros(len(number))
-    if not steps:
+
+    def __init__(self, levels: int, rows: int, weights: np.ndarray | None = None) -> None:
+        self.levels, self.rows = levels, rows
+        shape = rows + (BRANCHES**levels - 1) // (BRANCHES - 1), BRANCHES
+        self.weights = np.zeros(shape, np.float32) if weights is None else weights
+
+    def steps(self, features: np.ndarray, place: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """From the widest class to the last: rows of weights, the branch taken, and the unscaled chances of all branches."""
+        shift, first = np.uint64(65 - self.rows.bit_length()), 0
+        for level in range(self.levels):
+            within = BRANCHES ** (self.levels - level - 1)
+            node = first + place // (within * BRANCHES)
+            salt = (node.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+            rows = [*(((features ^ salt) * np.uint64(0xD1342543DE82EF95)) >> shift).astype(np.int64), self.rows + node]
+            scores = self.weights.take(rows[0], axis=0)
+            for x in rows[1:]:
+                scores += self.weights.take(x, axis=0)
+            yield rows, place // within % BRANCHES, np.exp(np.clip(scores, -80, 80, out=scores), out=scores)
+            first += BRANCHES**level
+
+    def log_probabilities(self, features: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Log probability of the last class ``place`` of each token."""
+        found, at, ones = np.zeros(len(place)), np.arange(len(place)), np.ones(BRANCHES, np.float32)
+        for _, branch, chances in self.steps(features, place):
+            found += np.log(np.maximum(chances[at, branch], 1e-35) / (chances @ ones))
         return found
-    at, node, right, prior = (np.concatenate(x) for x in zip(*steps))
-    order = np.argsort(at, kind="stable")
-    node, right, prior = node[order] * 0x9E3779B1 & 0xFFFFFFFF, right[order], prior[order]
-    size = np.bincount(at, minlength=len(words))
-    begin, size = (np.cumsum(size) - size)[which], size[which]
-    held, place, filled = np.empty(size.sum(), np.float32), np.empty(len(number), np.int64), 0
-    learned = learned.astype(np.float64)
-
-    order = np.argsort(skip, kind="stable")
-    for a, b in cuts(skip[order]):
-        tokens = order[a:b]
-        n = size[tokens]
-        path = spans(begin[tokens], n)
-        odds = prior[path]
-        learn(odds, node[path], right[path], np.repeat(learned[tokens], n), skip[tokens], n)
-        place[tokens] = filled + np.cumsum(n) - n
-        held[filled : filled + len(odds)] = odds
-        filled += len(odds)
-
-    both = before << 32 | skip
-    order = np.argsort(both, kind="stable")
-    for a, b in cuts(before[order]):
-        tokens = order[a:b]
-        n = size[tokens]
-        path, odds = spans(begin[tokens], n), held[spans(place[tokens], n)]
-        classes, turns, known = node[path], right[path], np.repeat(learned[tokens], n)
-        for context in (before, both):
-            learn(odds, classes, turns, known, context[tokens], n)
-        found[tokens] = np.add.reduceat(-np.log1p(np.exp(np.where(turns, -odds, odds))), np.cumsum(n) - n)
-    return found
-
-
-def pack(columns: list[np.ndarray]) -> bytes:
-    """Equally long columns of integers below 2**32, bytes of the same weight together, which compress well."""
-    return np.ascontiguousarray(np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)).tobytes()
-
-
-def unpack(data: bytes, columns: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0]
+
+    def learn(self, features: np.ndarray, place: np.ndarray, slopes: np.ndarray, uses: np.ndarray, rate: float = 0.6) -> None:
+        """One gradient step on the likelihood of the classes.
+
+        ``slopes`` gathers the squared slopes of each row, by which its later steps get shorter (AdaGrad), and ``uses`` its tokens.
+        """
+        at, ones = np.arange(len(place)), np.ones(BRANCHES, np.float32)
+        for rows, branch, gap in self.steps(features, place):
+            gap /= -(gap @ ones)[:, None]
+            gap[at, branch] += 1
+            used, row = np.unique(np.concatenate(rows), return_inverse=True)
+            slope = np.stack([np.bincount(row, np.tile(x, len(rows))) for x in gap.T.astype(np.float64)]).astype(np.float32)
+            slopes[used] += np.einsum("ij,ij->j", slope, slope)
+            uses[used] += np.bincount(row)
+            slope *= rate / np.sqrt(slopes[used])
+            self.weights[used] = self.weights.take(used, axis=0) + slope.T
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -230,6 +188,53 @@ def frequent_words(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.where(level >= least)
 
 
+def fit(documents: DataFrame, classes: WordClasses, n_tokens: int, rounds: int = 2) -> ClassModel:
+    """Fit the class model to all ``documents`` by distributed gradient steps.
+
+    Each round takes its own share of the documents. Every task starts from the same weights, follows the gradient over
+    its texts, and returns how far it moved. The mean of the moves, each row's weighted by the tokens that used it, starts
+    the next round. Tasks are few enough that their moves take less room than the texts.
+    """
+    model, slices = ClassModel(classes.levels, 1 << int(np.log2(ROWS * max(1, n_tokens) ** 0.5))), 16
+    step = min(BATCH, max(256, model.rows // 2))
+    tasks = max(1, 6 * n_tokens // (2 * rounds * model.weights.nbytes))
+    schema = "slice int, part int, uses binary, move binary"
+
+    def total(group: pa.Table) -> pa.Table:
+        uses, move = (np.sum([np.frombuffer(x.as_py(), np.float32) for x in group.column(c)], axis=0, dtype=np.float32).tobytes() for c in ("uses", "move"))
+        return pa.table({"slice": group.column("slice")[:1], "part": pa.array([0], pa.int32()), "uses": pa.array([uses], pa.binary()), "move": pa.array([move], pa.binary())})
+
+    for turn in range(rounds):
+        start = model.weights
+
+        def follow(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
+            own = ClassModel(model.levels, model.rows, start.copy())
+            slopes, uses = np.ones(len(start), np.float32), np.zeros(len(start), np.float32)
+            for batch in chunks(batches):
+                tokens = read_tokens(batch.column("text"))
+                place = classes.find(tokens.word)[0]
+                features = contexts(tokens, place, classes.size)
+                for at in range(0, len(place), step):
+                    own.learn(features[:, at : at + step], place[at : at + step], slopes, uses)
+            if uses.any():
+                own.weights -= start
+                own.weights *= uses[:, None]
+                part = TaskContext.get().partitionId() % 64
+                for i, (u, m) in enumerate(zip(np.array_split(uses, slices), np.array_split(own.weights, slices))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i], pa.int32()), pa.array([part], pa.int32()), pa.array([u.tobytes()], pa.binary()), pa.array([m.tobytes()], pa.binary())],
+                        names=["slice", "part", "uses", "move"],
+                    )
+
+        share = documents.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text").coalesce(tasks)
+        moves = share.mapInArrow(follow, schema).groupBy("slice", "part").applyInArrow(total, schema).groupBy("slice").applyInArrow(total, schema)
+        rows = sorted(moves.collect(), key=lambda x: x["slice"])
+        if rows:
+            uses, move = (np.concatenate([np.frombuffer(x[c], np.float32) for x in rows]) for c in ("uses", "move"))
+            model = ClassModel(model.levels, model.rows, start + move.reshape(start.shape) / np.maximum(uses, 1)[:, None])
+    return model
+
+
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every whole text, under the model and under plain word counts.
 
@@ -237,87 +242,55 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     Returns the columns of ``documents`` but ``text``, with ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (each token's count plus one, over all tokens, different words and one) and ``score``
     (the model's). Input columns of these names are replaced. A null text is an empty one: its only token is the end.
+    Repeated rows are scored, and learned from, as often as they occur.
     """
-    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    documents = documents.drop(*new)
-    vocabulary = materialised(count_words(documents.where(training)))
+    documents = documents.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    kept = [f for f in documents.schema.fields if f.name != "text"]
+    rows = documents.select(F.struct(*[f.name for f in kept]).alias("about") if kept else F.struct(F.lit(0).alias("none")).alias("about"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
+    learned = rows.where("learn").select("text")
+    vocabulary = materialised(count_words(learned))
     n_train, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = frequent_words(vocabulary).toArrow()
     known, known_counts, endings = (top.column(c).to_numpy() for c in ("word", "n", "ending"))
-    tree = WordTree(known.view(np.uint64), known_counts, endings, n_train - int(known_counts.sum()), n_words - len(known))
-    shares = max(1, round(n_train / SHARE))
-    parts = np.ones(len(known) + 1, np.uint64)  # a word before more tokens than a part of a share has its tokens dealt out again
-    parts[tree.place] = -(-tree.counts // max(1, SHARE // 20))
-    log_counts = np.log10(tree.counts + 1.0)
-    kept = [T.StructField(f.name, f.dataType) for f in documents.schema.fields if f.name != "text"]
-    own = [T.StructField("n_tokens", T.LongType()), T.StructField("_known", T.LongType()), T.StructField("_counts", T.DoubleType()), T.StructField("_rare", T.ArrayType(T.LongType()))]
-    about = T.StructType([*kept, *own])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row about each text, and one for each share with its tokens of several texts."""
+    levels = max(1, int(np.log(CLASSES * max(1, n_train) ** 0.5) / np.log(BRANCHES)))
+    classes = WordClasses(known.view(np.uint64), known_counts, endings, n_train - int(known_counts.sum()), levels)
+    model = fit(learned, classes, n_train)
+
+    totals = np.bincount(classes.place, classes.counts + 1.0, classes.size)
+    totals[classes.first_rare :] += 1  # for all words that training lacks
+    rare_class = F.pmod("word", F.lit(classes.size - classes.first_rare).cast("long"))
+    rare_words = vocabulary.where(F.col("n") < int(known_counts.min(initial=1 << 62)))
+    for x in rare_words.groupBy(rare_class.alias("place")).agg((F.sum("n") + F.count(F.lit(1))).alias("n")).collect():
+        totals[classes.first_rare + x["place"]] += x["n"]
+    log_totals, log_counts = np.log10(np.maximum(totals, 1)), np.log10(classes.counts + 1.0)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             tokens = read_tokens(batch.column("text"))
-            number, cached, at = tree.find(tokens.word)
-            start = tree.find(np.array([END]))[0][0]
-            before, skip = (np.where(tokens.place >= n, np.concatenate([np.full(n, start), number])[: len(number)], start) for n in (1, 2))
-            text = np.repeat(np.arange(len(batch)), tokens.counts)
-            ids = batch.column("_row").to_numpy()
-            split, twice = (parts[np.minimum(x, len(known))] for x in (before, skip))
-            part = mix(skip.astype(np.uint64) + (twice > 1) * mix(ids.astype(np.uint64) + np.uint64(1))[text]) % split
-            share = (mix(before.astype(np.uint64) + (part << np.uint64(32)) + np.uint64(1)) % np.uint64(shares)).astype(np.uint16 if shares < 1 << 16 else np.int64)
-            order = np.argsort(share, kind="stable")
-            edges = np.searchsorted(share[order], np.arange(shares + 1))
-            learn = batch.column("_learn").to_numpy(zero_copy_only=False)[text]
-            columns = [x[order] for x in (number, before, skip, text * 2 + learn)]
-            used = np.flatnonzero(np.diff(edges))
-            packed = [pack([x[edges[i] : edges[i + 1]] for x in columns]) for i in used]
-
+            place, cached, at = classes.find(tokens.word)
+            features, context = contexts(tokens, place, classes.size), -log_totals[place]
+            for i in range(0, len(place), BATCH):
+                context[i : i + BATCH] += model.log_probabilities(features[:, i : i + BATCH], place[i : i + BATCH]) / np.log(10)
             begins = np.cumsum(tokens.counts) - tokens.counts
             of = lambda values: np.add.reduceat(values, begins)
             out = with_arrays(batch, {
-                "n_tokens": pa.array(tokens.counts), "_known": pa.array(of(cached * 1)),
-                "_counts": pa.array(of(np.where(cached, log_counts[at], 0.0) if len(known) else np.zeros(len(at)))),
-                "_rare": lists(tokens.word[~cached].view(np.int64), of(~cached * 1), pa.int64()),
+                "n_tokens": pa.array(tokens.counts), "known": pa.array(of(cached * 1)),
+                "counts": pa.array(of(np.where(cached, log_counts[at], 0.0) if len(known) else np.zeros(len(at)))),
+                "context": pa.array(of(context)), "rare": lists(tokens.word[~cached].view(np.int64), of(~cached * 1), pa.int64()),
             })
-            rows = pa.StructArray.from_arrays([out.column(f.name) for f in about.fields], names=[f.name for f in about.fields])
-            yield pa.RecordBatch.from_arrays([pa.array(ids % shares, pa.int32()), pa.array(ids), rows, pa.nulls(len(ids), pa.binary())], names=dealt.names)
-            if len(used):
-                first = np.full(len(used), ids[0])
-                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(first), pa.nulls(len(used), rows.type), pa.array(packed, pa.binary())], names=dealt.names)
-
-    def score(group: pa.Table) -> pa.Table:
-        rows = group.filter(pc.is_valid(group.column("about"))).select(["_row", "about"])
-        rows = rows.append_column("_context", pa.array(np.zeros(len(rows))))
-        group = group.filter(pc.is_valid(group.column("tokens"))).select(["_row", "tokens"])
-        if not len(group):
-            return rows
-        blocks = [unpack(x.as_py(), 4) for x in group.column("tokens")]
-        ids = np.repeat(group.column("_row").to_numpy(), [x.shape[1] for x in blocks])
-        number, before, skip, text = np.concatenate(blocks, axis=1).astype(np.int64)
-        del blocks, group
-        found = log_probabilities(tree, number, before, skip, text & 1) / np.log(10)
-        ids += text >> 1
-        edges = np.flatnonzero(np.diff(ids, prepend=-1))
-        sums = pa.table({"_row": ids[edges], "about": pa.nulls(len(edges), rows.schema.field("about").type), "_context": np.add.reduceat(found, edges)})
-        return pa.concat_tables([rows, sums.cast(rows.schema)])
-
-    dealt = T.StructType([T.StructField("share", T.IntegerType()), T.StructField("_row", T.LongType()), T.StructField("about", about), T.StructField("tokens", T.BinaryType())])
-    scored = T.StructType([T.StructField("_row", T.LongType()), T.StructField("about", about), T.StructField("_context", T.DoubleType())])
-    rows = documents.withColumns({"_learn": F.coalesce(training, F.lit(False)), "_row": F.monotonically_increasing_id()})
-    rows = rows.mapInArrow(deal, dealt).groupBy("share").applyInArrow(score, scored)
-    rows = materialised(rows.groupBy("_row").agg(F.first("about", ignorenulls=True).alias("about"), F.sum("_context").alias("_context")).select("_row", "about.*", "_context"))
-
-    leaf = F.col("word").bitwiseAND(F.lit((1 << tree.bits) - 1).cast("long"))
-    leaves = vocabulary.where(F.col("n") < int(known_counts.min(initial=1 << 62))).groupBy(leaf.alias("leaf")).agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("held"), (F.sum("n") + F.count(F.lit(1)) + 1).alias("all"))
-    rare = rows.select("_row", F.explode("_rare").alias("word")).withColumn("leaf", leaf).join(leaves, "leaf")
-    n = F.coalesce(F.try_element_at("held", "word"), F.lit(0))
-    rare = rare.select("_row", n.alias("n"), "all").groupBy("_row").agg(
-        F.count_if(F.col("n") > 0).alias("_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("_rare_counts"), F.sum(F.log10("all")).alias("_rare_all"))
-    rare_counts = F.coalesce("_rare_counts", F.lit(0.0))
-    return rows.drop("_rare").join(rare, "_row", "left").select(
-        *[f.name for f in kept], "n_tokens", (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
+            yield out.select(schema.names)
+
+    schema = T.StructType([
+        rows.schema["about"], T.StructField("row", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
+        T.StructField("counts", T.DoubleType()), T.StructField("context", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType())),
+    ])
+    scored = materialised(rows.select("about", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(score, schema))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(rare_words.select("word", "n"), "word")
+    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
+    counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        *[F.col("about")[f.name].alias(f.name) for f in kept], "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(n_train)).cast("long").alias("train_tokens"),
-        (F.col("_counts") + rare_counts - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"),
-        (F.col("_context") + rare_counts - F.coalesce("_rare_all", F.lit(0.0))).alias("score"),
+        (counts - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"),
+        (counts + F.col("context")).alias("score"),
     )

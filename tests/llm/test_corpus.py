@@ -325,22 +325,32 @@ def test_words_of_one_class_are_told_apart_by_the_words_before(spark):
     assert shares[True] < 0.7 and shares[False] < 0.7
 
 
-@pytest.mark.parametrize("rare", [0, 9])
-def test_word_probabilities_add_up_to_one(rare):
+def test_class_probabilities_are_learned_and_add_up_to_one():
     pick = np.random.default_rng(1)
-    tree = language_model.WordTree(np.arange(5, 25, dtype=np.uint64), pick.integers(1, 90, 20), pick.integers(0, 4, 20), 3 * rare, rare)
-    leaves = 20 + (1 << tree.bits)
-    number, before, skip = (np.concatenate([pick.integers(0, n, 3000), x]) for n, x in ((leaves, np.arange(leaves)), (4, np.full(leaves, 2)), (4, np.full(leaves, 1))))
-    learned = np.arange(len(number)) < 3000
-    found = language_model.log_probabilities(tree, number, before, skip, learned)[3000:]
-    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4) and found.std() > 0.1
-
-
-def test_shares_of_the_model_follow_the_corpus(spark, documents, monkeypatch):
-    whole = language_model.score_texts(documents, F.lit(True)).agg(F.sum("score"), F.sum("n_tokens")).first()
-    monkeypatch.setattr(language_model, "SHARE", 3000)
-    dealt = language_model.score_texts(documents, F.lit(True)).agg(F.sum("score"), F.sum("n_tokens")).first()
-    assert dealt[1] == whole[1] and dealt[0] == pytest.approx(whole[0], rel=0.1)
+    model = language_model.ClassModel(2, 1024)
+    features, place = np.repeat(language_model.mix(np.arange(12, dtype=np.uint64).reshape(3, 4)), 500, axis=1), np.repeat([3, 77, 140, 255], 500)
+    slopes, uses = np.ones(len(model.weights), np.float32), np.zeros(len(model.weights), np.float32)
+    for _ in range(30):
+        order = pick.permutation(2000)
+        model.learn(features[:, order], place[order], slopes, uses)
+    found = np.exp(model.log_probabilities(np.repeat(features[:, ::500], 256, axis=1), np.tile(np.arange(256), 4))).reshape(4, 256)
+    assert found.sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert found.argmax(axis=1).tolist() == [3, 77, 140, 255] and found.max(axis=1).min() > 0.9
+
+
+def test_model_grows_with_the_corpus():
+    words = np.arange(100, dtype=np.uint64)
+    for levels in (1, 2, 3):
+        classes = language_model.WordClasses(words, np.arange(1, 101), words % 7, 900, levels)
+        place, cached, _ = classes.find(np.arange(300, dtype=np.uint64))
+        assert cached.sum() == 100 and place[:100].max() < classes.first_rare <= place[100:].min() and place.max() < 16**levels
+
+
+def test_texts_are_scored_without_known_words(spark):
+    rows = [(1, None, 7), (2, "one two", 8), (2, "one two", 8), (3, "", None)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, known long"), F.lit(False)).orderBy("doc_id").collect()
+    assert [(x["doc_id"], x["n_tokens"], x["n_known"], x["train_tokens"], x["known"]) for x in found] == [(1, 1, 0, 0, 7), (2, 3, 0, 0, 8), (2, 3, 0, 0, 8), (3, 1, 0, 0, None)]
+    assert all(np.isfinite(x["score"]) for x in found)
 
 
 def test_pipeline_stages(spark, tmp_path, documents):
