@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.llm.words import Words, chunks, hash_bytes, mix, split_words, with_arrays
+from creditlens.llm.words import CHUNK_BYTES, Words, chunks, hash_bytes, mix, split_words, with_arrays
 
 #: Features are hashed into so many rows of weights.
 FEATURES = 1 << 17
@@ -161,7 +161,7 @@ def identify_languages(documents: DataFrame, training: Column, per_language: int
     model = fit(passages, languages) if passages else None
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES // 4):
             words = split_words(batch.column("text"), letters=True)
             names, scores = ["und"] * len(batch), np.zeros(len(batch))
             if model is not None and len(words.hash):
