@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import blank_null, clean_code
+from creditlens.functions.columns import blank_null, clean_code, spread_key
 
 AGENCY_COLUMN = {"MOODY_S": "moody_s", "S_P": "s_p", "FITCH": "fitch"}
 
@@ -68,13 +68,12 @@ def currency_group(curr="curr_cd", country="country_cd"):
 def attach_notch(exposures: DataFrame, issuers: DataFrame, bonds: DataFrame) -> DataFrame:
     """Bond notch by ``exp_ref``, else the customer's issuer notch for its currency group.
 
-    Most exposures have no reference; a made-up one spreads them over the tasks of the join, and matches no bond.
+    Most exposures have no reference, and those from sheets have no customer.
     """
-    no_bond = F.concat(F.lit("no bond "), F.pmod(F.xxhash64("extract_row_id"), F.lit(1 << 20)))
-    e = exposures.withColumns({"ccy_group": currency_group(), "_ref": F.coalesce(blank_null("exp_ref"), no_bond)})
+    e = exposures.withColumns({"ccy_group": currency_group(), "_ref": spread_key(blank_null("exp_ref"), exposures)})
     b = bonds.select(F.col("bond_key").alias("_bk"), F.col("notch").alias("_bond_notch"))
     i = issuers.select(F.col("rm_cust_id").alias("_ic"), F.col("ccy_group").alias("_ig"),
                        F.col("notch").alias("_iss_notch"))
     e = e.join(b, e["_ref"] == b["_bk"], "left").drop("_ref")
-    e = e.join(i, (clean_code(e["cust_sec_id"]) == i["_ic"]) & (e["ccy_group"] == i["_ig"]), "left")
+    e = e.join(i, (spread_key(clean_code("cust_sec_id"), e) == i["_ic"]) & (e["ccy_group"] == i["_ig"]), "left")
     return e.withColumn("notch", F.coalesce("_bond_notch", "_iss_notch")).drop("_bk", "_ic", "_ig")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.columns import clean_code, month_end
+from creditlens.functions.columns import clean_code, month_end, spread_key
 from creditlens.operators import capital as cap
 from creditlens.operators import corrections as cor
 from creditlens.operators import ratings as rt
@@ -62,7 +62,7 @@ def assign_rating_to(e: DataFrame, issuers: DataFrame, bonds: DataFrame, guarant
     rated = rt.attach_notch(e, issuers, bonds).withColumnRenamed("notch", "_own")
     g = cap.attach_guarantors(rated, guarantors)
     gi = issuers.select(F.col("rm_cust_id").alias("_gc"), F.col("ccy_group").alias("_gg"), F.col("notch").alias("_gn"))
-    g = g.join(gi, (F.trim(g["guarantor_id"]) == gi["_gc"]) & (g["ccy_group"] == gi["_gg"]), "left")
+    g = g.join(gi, (spread_key(F.trim("guarantor_id"), g) == gi["_gc"]) & (g["ccy_group"] == gi["_gg"]), "left")
     port = clean_code("port_cd")
     ivv = F.coalesce(port.isin("IV", "V"), F.lit(False))
     short = F.coalesce(clean_code("short_term_claim_ind") == "Y", F.lit(False))
@@ -101,7 +101,7 @@ def exposure_fact(spark: SparkSession, base_dir: str, month=DEFAULT_MONTH, corre
                          read_table(spark, base_dir, "guarantors"), scale)
     coll = cap.account_collateral(month_allocations(spark, base_dir, month)).select(
         F.col("acct_key").alias("_ck"), F.col("cmv").alias("coll_cmv"))
-    e = e.join(coll, e["acct_key"] == coll["_ck"], "left").drop("_ck")
+    e = e.join(coll, spread_key("acct_key", e) == coll["_ck"], "left").drop("_ck")
     return cap.flag_debt_securities(cap.allocate_pre_crm(e))
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.operators import capital as capital_operators
 from creditlens.operators import loans as ln
 from creditlens.operators import monitoring as mon
 from creditlens.operators import ratings as rt
@@ -42,6 +43,27 @@ def test_ratings_come_from_bond_customer_guarantor_or_proxy(spark):
     assert {x.extract_row_id: (x.notch, x.notch_source) for x in found.collect()} == {i: (n, s) for i, (_, n, s) in enumerate(rows)}
 
 
+def test_exposures_without_guarantor_or_customer_spread_over_the_tasks(spark):
+    scale = spark.createDataFrame(SCALE_ROWS, SCALE)
+    issuers = spark.createDataFrame([("C1", "LOC", 3)], "rm_cust_id string, ccy_group string, notch int")
+    bonds = spark.createDataFrame([("B", 3)], "bond_key string, notch int")
+    guarantors = spark.createDataFrame([("CA", 1, 1, "F", "G1", "Guarantor", None)], "coll_acct_id string, rec_nbr int, chg_pri_nbr int, fac_ref string, "
+                                       "guartor_cust_sec_id string, guartor_name_1 string, guartor_name_2 string")
+    rows = exposures(spark, [{}] * 400, curr_cd="HKD", country_cd="HK").withColumns({"upload_id": F.col("extract_row_id"), "extract_row_id": F.lit(None).cast("long")})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rated = fact.assign_rating_to(rows, issuers, bonds, guarantors, scale)
+        for found in (rated, capital_operators.allocate_pre_crm(rated)):
+            sizes = [x["count"] for x in found.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+            assert sum(sizes) == 400 and max(sizes) < 100
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_partly_guaranteed_rows_are_split(spark):
     rows = [{"orig_risk_weight": 100.0, "appl_risk_weight": 60.0, "appl_crm_amt_hke": 200.0}, {"orig_risk_weight": 20.0, "appl_risk_weight": 10.0, "appl_crm_amt_hke": 1.0},
             {"orig_risk_weight": 100.0, "appl_risk_weight": 10.0, "appl_crm_amt_hke": 50.0}, {"orig_risk_weight": 100.0, "appl_risk_weight": 60.0}]
