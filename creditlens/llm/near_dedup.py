@@ -38,6 +38,17 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return document[first], hashes[first]
 
 
+def table_shingles(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``shingles`` of a table's ``text``, taken apart in pieces: long texts of few distinct shingles need no more memory."""
+    found, n = [], 0
+    for piece in chunks(texts.to_batches()):
+        document, hashes = shingles(split_words(piece.column("text"), lower=True))
+        found.append((document + n, hashes))
+        n += len(piece)
+    document, hashes = (np.concatenate(x) for x in zip(*found))
+    return document, hashes
+
+
 def bands(document: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     """Band keys of documents 0 to n-1 from one permutation of their shingles.
 
@@ -165,7 +176,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
-        document, hashes = shingles(split_words(group.column("text").combine_chunks(), lower=True))
+        document, hashes = table_shingles(group)
         label = linked_groups(document, hashes, len(ids), percent)
         _, place = np.unique(label, return_inverse=True)
         smallest = np.full(len(ids), np.iinfo(np.int64).max)

@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ import corpus_pipeline
 from creditlens.llm import decontamination, host_rules, language_id, language_model, line_dedup, near_dedup, packing
 from creditlens.llm import queries, sharding, substring_dedup, url_filter
 from creditlens.llm.components import connected_components
+from creditlens.llm.words import split_words
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -81,6 +84,20 @@ def test_line_dedup_threshold_and_odd_rows(spark, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_shingles_of_long_repetitive_texts_need_little_memory():
+    texts = [" ".join(invented(20, seed=i) * 1000) for i in range(60)]  # made up
+    size = sum(map(len, texts))
+    table = pa.table({"text": texts})
+    tracemalloc.start()
+    try:
+        document, hashes = near_dedup.table_shingles(table)
+        assert tracemalloc.get_traced_memory()[1] < 10 * size
+    finally:
+        tracemalloc.stop()
+    whole = near_dedup.shingles(split_words(table.column("text").combine_chunks(), lower=True))
+    assert sorted(zip(document.tolist(), hashes.tolist())) == sorted(zip(*(x.tolist() for x in whole)))
+
+
 @pytest.mark.parametrize("compared", [near_dedup.COMPARED, 300])
 def test_near_duplicates_match_plain_version(documents, rows, monkeypatch, compared):
     monkeypatch.setattr(near_dedup, "COMPARED", compared)
